@@ -47,6 +47,9 @@ def small_dir() -> str:
     return f"{data_root()}/sf0.01"
 
 
-@pytest.fixture(scope="session", params=["odd", "sf0.01"])
+SCALES = ["odd", "sf0.01"] + (["sf0.1"] if os.environ.get("FLYBY_TEST_LARGE") else [])
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables_dir(request) -> str:
     return f"{data_root()}/{request.param}"
