@@ -24,13 +24,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    checkpoint = tempfile.mkdtemp(prefix="flyby-test-")
+    scratch = tempfile.mkdtemp(prefix="flyby-test-")
     session = build_session("local[4]", "flyby-tests", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": checkpoint,
-        "spark.sql.warehouse.dir": f"{checkpoint}/warehouse",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
