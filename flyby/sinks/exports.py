@@ -33,10 +33,17 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, an unquoted empty field is NULL and a quoted one ("") is the empty
+# string; the NULL marker below never occurs in data, so "" is not mistaken
+# for it.
+_READ_NULL_MARKER = "\u0000NULL\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared schema."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("emptyValue", "").schema(schema).csv(path))
+            .option("emptyValue", "").option("nullValue", _READ_NULL_MARKER)
+            .schema(schema).csv(path))
 
 
 def export_parquet(df: DataFrame, path: str) -> None:

@@ -87,13 +87,22 @@ def upsert_rows(candidates: DataFrame, name: str, new_path: str) -> tuple[DataFr
             .groupBy("id")
             .agg(F.min_by(F.struct(*values), newest_first_order()).alias("v"))
             .select("id", *[F.col("v")[c].alias(c) for c in values]))
-    # Names held after the merge by rows that stay as stored.
-    staying = stored.join(kept.select("id"), "id", "left_anti").select(
-        F.col("id").alias("holder"), "name").where(F.col("name").isNotNull())
-    new_names = kept.where(F.col("name").isNotNull()).select(F.col("id").alias("holder"), "name")
-    holders = staying.unionByName(new_names).groupBy("name").agg(
-        F.count_distinct("holder").alias("n_holders"))
-    conflicted = kept.join(holders.where(F.col("n_holders") > 1), "name", "left_semi")
+    # A stored name stays with its owner when the owner gets no new row or
+    # its new row keeps the name; any other id claiming it conflicts.  A name
+    # no owner keeps may be taken by exactly one id.
+    owners = stored.where(F.col("name").isNotNull()).select(F.col("id").alias("owner"), "name")
+    kept_names = kept.where(F.col("name").isNotNull()).select("id", "name")
+    keeping = (owners.join(kept_names.withColumnRenamed("name", "new_name"),
+                           F.col("owner") == F.col("id"), "left")
+               .where(F.col("id").isNull() | (F.col("new_name") == F.col("name")))
+               .select("name", "owner"))
+    claims = kept_names.join(keeping, "name", "left")
+    taken = claims.where(F.col("owner").isNotNull() & (F.col("owner") != F.col("id"))).select("id")
+    contested = (claims.where(F.col("owner").isNull())
+                 .groupBy("name").agg(F.count_distinct("id").alias("n_claims"))
+                 .where(F.col("n_claims") > 1).select("name"))
+    rivals = kept_names.join(contested, "name", "left_semi").select("id")
+    conflicted = kept.join(taken.unionByName(rivals).distinct(), "id", "left_semi")
     applied = kept.join(conflicted.select("id"), "id", "left_anti")
     merged = (stored.join(applied.select("id"), "id", "left_anti")
               .unionByName(applied.select(*RELATIONAL_COLUMNS)))
