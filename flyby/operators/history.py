@@ -10,11 +10,12 @@ reordering documents cannot change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyby.functions import strict_date
 from flyby.operators import feed, layers
+from flyby.operators.sequence import neighbors
 
 CURRENT_COLUMNS = (
     "id", "close_approach_date", "asteroid_name", "absolute_magnitude", "avg_diameter_km",
@@ -87,30 +88,41 @@ def _same(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
+def fetch_day() -> Column:
+    """Bucket of the document order (fetch time, payload id): the fetch day."""
+    return F.to_date("fetched_at")
+
+
 def object_attribute_scd2(listed: DataFrame) -> DataFrame:
     """Versioned history (type-2) of each object's name, magnitude, diameter, flag.
 
     A version starts at an id's first document and whenever the attribute
     tuple differs from the previous document's (NULL equals NULL, numbers
-    exactly).  Documents are ordered by fetch time, then payload id.  The
-    per-id series is first reduced to one row per document, so the window
-    sees documents, never listings.
+    exactly).  Documents are ordered by fetch time, then payload id.  Listings
+    are first reduced to one row per (id, document); the previous document of
+    each id is then found per (id, fetch day), so a hot object is spread over
+    many tasks.
     """
-    per_doc = per_document_attributes(listed).withColumn("cur", F.struct(*ATTRIBUTES))
-    by_time = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
-    flagged = per_doc.withColumn("prev", F.lag("cur").over(by_time))
-    starts = flagged.where(F.col("prev").isNull() | ~_same(list(ATTRIBUTES), "prev", "cur"))
-    return (starts.withColumn("valid_to", F.lead("fetched_at").over(by_time))
-            .select("id", F.col("fetched_at").alias("valid_from"), "valid_to", *ATTRIBUTES,
-                    F.col("valid_to").isNull().alias("is_current")))
+    per_doc = per_document_attributes(listed)
+    order = ["fetched_at", "payload_id"]
+    with_prev = neighbors(per_doc, ["id"], order, fetch_day(), list(ATTRIBUTES))
+    cur = F.struct(*ATTRIBUTES)
+    starts = with_prev.withColumn("cur", cur).where(
+        F.col("prev").isNull() | ~_same(list(ATTRIBUTES), "prev", "cur")).drop("prev", "next", "cur")
+    versions = neighbors(starts, ["id"], order, fetch_day(), ["fetched_at"])
+    return versions.select(
+        "id", F.col("fetched_at").alias("valid_from"),
+        F.col("next.fetched_at").alias("valid_to"), *ATTRIBUTES,
+        F.col("next").isNull().alias("is_current"))
 
 
 def hazard_flag_flips(listed: DataFrame) -> DataFrame:
     """Every change of an object's non-NULL hazard flag between its documents."""
     per_doc = per_document_attributes(listed, ("is_hazardous",)).where(
         F.col("is_hazardous").isNotNull())
-    w = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
-    return (per_doc.withColumn("from_flag", F.lag("is_hazardous").over(w))
+    flagged = neighbors(per_doc, ["id"], ["fetched_at", "payload_id"], fetch_day(),
+                        ["is_hazardous"])
+    return (flagged.withColumn("from_flag", F.col("prev.is_hazardous"))
             .where(F.col("from_flag").isNotNull() & (F.col("from_flag") != F.col("is_hazardous")))
             .select("id", "payload_id", "fetched_at", "from_flag",
                     F.col("is_hazardous").alias("to_flag")))
@@ -120,19 +132,22 @@ def snapshot_diff(listed: DataFrame, docs: DataFrame) -> DataFrame:
     """Approaches added, removed or changed versus the previous snapshot of a window.
 
     The predecessor of each document is found over document metadata only
-    (one row per document); the approach sets are then matched with a full
-    outer join on (predecessor, id, date), so record data is shuffled once.
+    (one row per document, bucketed by fetch day so a window fetched again
+    and again is not one task); the approach sets are then matched with a
+    full outer join on (predecessor, id, date), so record data is shuffled
+    once.
     """
     silver = list(layers.SILVER_COLUMNS)
     value_cols = [c for c in silver if c not in ("id", "close_approach_date")]
     keyed = (listed.where(F.col("id").isNotNull() & F.col("close_approach_date").isNotNull())
              .groupBy("payload_id", "id", "close_approach_date")
              .agg(F.min_by(F.struct(*value_cols), document_order()).alias("v")))
-    w = Window.partitionBy("start_date", "end_date").orderBy("fetched_at", "payload_id")
-    pairs = (docs.select("payload_id", "start_date", "end_date", "fetched_at")
-             .withColumn("prev_payload_id", F.lag("payload_id").over(w))
-             .where(F.col("prev_payload_id").isNotNull())
-             .select("start_date", "end_date", "payload_id", "prev_payload_id"))
+    meta = docs.select("payload_id", "start_date", "end_date", "fetched_at")
+    pairs = (neighbors(meta, ["start_date", "end_date"], ["fetched_at", "payload_id"],
+                       fetch_day(), ["payload_id"])
+             .where(F.col("prev").isNotNull())
+             .select("start_date", "end_date", "payload_id",
+                     F.col("prev.payload_id").alias("prev_payload_id")))
     cur = keyed.join(pairs, "payload_id").alias("cur")
     old = (keyed.withColumnRenamed("payload_id", "prev_payload_id")
            .join(pairs, "prev_payload_id").alias("old"))
