@@ -103,7 +103,11 @@ def object_attribute_scd2(listed: DataFrame) -> DataFrame:
     each id is then found per (id, fetch day), so a hot object is spread over
     many tasks.
     """
-    per_doc = per_document_attributes(listed)
+    return versions_from_observations(per_document_attributes(listed))
+
+
+def versions_from_observations(per_doc: DataFrame) -> DataFrame:
+    """Type-2 versions from one attribute row per (id, document)."""
     order = ["fetched_at", "payload_id"]
     with_prev = neighbors(per_doc, ["id"], order, fetch_day(), list(ATTRIBUTES))
     cur = F.struct(*ATTRIBUTES)

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from flyby.functions import month_of
 
-# Largest target table (groups x percentiles) sent to every task.
-TARGET_BROADCAST_LIMIT = 1_000_000
-
-
 def finite_values(df: DataFrame, group: str, value: str) -> DataFrame:
     v = F.col(value)
     return (df.select(F.col(group).alias("g"), v.alias("v"))
@@ -54,9 +50,10 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
              .where((F.col("k") > F.col("offset")) & (F.col("k") <= F.col("offset") + F.col("n_blk")))
              .select("g", "part", F.col("w.name").alias("name"), "n",
                      (F.col("first_local") + F.col("k") - F.col("offset") - 1).alias("local")))
-    n_targets = ranks.count()
-    targets = F.broadcast(ranks) if n_targets <= TARGET_BROADCAST_LIMIT else ranks
-    picked = numbered.join(targets, ["g", "part", "local"])
+    # One query plan: the range exchange is computed once and read by both
+    # branches, and adaptive execution broadcasts the rank targets only when
+    # their measured size is small.
+    picked = numbered.join(ranks, ["g", "part", "local"])
     out = (picked.groupBy("g", "n").pivot("name", list(percents)).agg(F.first("v")))
     return out.select(F.col("g").alias(group), F.col("n").alias("n_values"), *list(percents))
 

@@ -21,6 +21,7 @@ from flyby.schemas import PROCESSED, RELATIONAL
 from flyby.sinks import exports, landing, relational
 from flyby.sinks import tables as table_sinks
 from flyby.sinks.history import merge_into_history
+from flyby.sinks.versions import merge_versions
 from flyby.sources import tables
 
 
@@ -238,12 +239,13 @@ def _newest_batch_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relational_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the newest good document's records all-or-nothing; return the table."""
-    name, _ = _stored_table(spark, tables_dir)
+    name, base = _stored_table(spark, tables_dir)
     batch = layers.to_relational(layers.to_processed(feed.listings(_newest_batch_docs(spark, tables_dir))))
     try:
         relational.append_rows(batch, name)
-    except relational.BatchRejected:
-        pass
+    except relational.BatchRejected as rejected:
+        report = spark.createDataFrame(rejected.violations, "violation string, key string, n_rows bigint")
+        report.write.parquet(f"{base}/rejected-batch")
     return spark.table(name)
 
 
@@ -253,7 +255,8 @@ def relational_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = feed.listings(_docs(spark, tables_dir), keep=("payload_id", "fetched_at"))
     keep = ("payload_id", "fetched_at", "feed_date", "pos")
     candidates = layers.to_relational(layers.to_processed(listed, keep=keep), keep=keep)
-    table, _ = relational.upsert_rows(candidates, name, relational.new_version_path(base))
+    table, quarantined = relational.upsert_rows(candidates, name, relational.new_version_path(base))
+    quarantined.write.parquet(f"{base}/quarantine")
     return table
 
 
@@ -353,7 +356,9 @@ def approach_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def object_attribute_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.object_attribute_scd2(_silver_listed(spark, tables_dir))
+    """Merge every landed snapshot into a stored versions table; return it read back."""
+    root = new_work_dir(spark, "versions")
+    return merge_versions(_silver_listed(spark, tables_dir), root, unique_table_name("object_versions"))
 
 
 def hazard_flag_flips(spark: SparkSession, tables_dir: str) -> DataFrame:

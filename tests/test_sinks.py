@@ -166,3 +166,23 @@ def test_history_merge_is_order_independent(spark):
     assert_same_rows(rows_of(out), expected)
     mags = {r["id"]: r["absolute_magnitude"] for r in out.collect()}
     assert mags["1001"] == 30.0
+
+
+def test_versions_merge_incrementally(spark):
+    from flyby.sinks.versions import merge_versions
+
+    second, third = g.golden(), g.golden()
+    g.record(second, "1001")["absolute_magnitude_h"] = 30.0
+    g.record(third, "1001")["is_potentially_hazardous_asteroid"] = False
+    rows = [g.payload(1, g.golden(), fetched="2026-04-22 02:00:00"),
+            g.payload(2, second, fetched="2026-04-23 02:00:00"),
+            g.payload(3, third, fetched="2026-04-24 02:00:00")]
+    whole = history.object_attribute_scd2(
+        history.silver_listings(feed.good_documents(g.payload_frame(spark, rows))))
+    expected = rows_of(whole)
+    name, root = unique_table_name("versions"), new_work_dir(spark, "versions")
+    for i in (2, 0, 0, 1):
+        one = g.payload_frame(spark, [rows[i]])
+        out = merge_versions(history.silver_listings(feed.good_documents(one)), root, name)
+    assert_same_rows(rows_of(out), expected)
+    assert len([r for r in expected if r[0] == "1001"]) == 3
