@@ -67,21 +67,27 @@ def parse_body(body: Column | str = "body") -> Column:
 
 
 def parse_documents(payloads: DataFrame, landed_only: bool = False,
-                    keep_body: bool = False) -> DataFrame:
+                    keep_body: bool = False, dedupe: bool = False) -> DataFrame:
     """Payloads with status 200 (and landed, if asked), body parsed.
 
     Adds ``element_count`` and ``neo`` (the date-keyed map, NULL when the body
-    is not a good document) and drops the body.  Filters on status and landing
-    come before the parse so they reach the Parquet scan.
+    is not a good document) and drops the body unless ``keep_body``.  Filters
+    on status and landing come before the parse so they reach the Parquet
+    scan; ``dedupe`` drops payload copies before the parse, so each body is
+    parsed once.
     """
     cond = F.col("http_status") == 200
     if landed_only:
         cond = cond & F.col("landed_at").isNotNull()
-    meta = [c for c in PAYLOAD_META if c in payloads.columns] + (["body"] if keep_body else [])
+    meta = [c for c in PAYLOAD_META if c in payloads.columns]
+    rows = payloads.where(cond).select(*meta, "body")
+    if dedupe:
+        rows = distinct_payloads(rows)
+    out = meta + (["body"] if keep_body else [])
     # The parse sits inside a one-element generator so that later filters on
     # its result cannot be pushed below it and re-run the parse.
-    parsed = payloads.where(cond).select(*meta, F.explode(F.array(parse_body("body"))).alias("doc"))
-    return parsed.select(*meta, F.col("doc.element_count").alias("element_count"),
+    parsed = rows.select(*out, F.explode(F.array(parse_body("body"))).alias("doc"))
+    return parsed.select(*out, F.col("doc.element_count").alias("element_count"),
                          F.col("doc.near_earth_objects").alias("neo"))
 
 
@@ -92,9 +98,9 @@ def good_documents(payloads: DataFrame, landed_only: bool = True,
     ``landed_only`` keeps documents whose body was stored (``landed_at`` set),
     as the published layers require.  ``dedupe`` drops copies of a payload.
     """
-    docs = (parse_documents(payloads, landed_only=landed_only, keep_body=keep_body)
+    return (parse_documents(payloads, landed_only=landed_only, keep_body=keep_body,
+                            dedupe=dedupe)
             .where(F.col("neo").isNotNull()))
-    return distinct_payloads(docs) if dedupe else docs
 
 
 def date_lists(docs: DataFrame, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
@@ -145,14 +151,18 @@ def quarantine_reason() -> Column:
             .otherwise(F.lit("bad_record_shape")))
 
 
-def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Every payload row with ``neo`` parsed (status 200 only) and ``reason``.
+def classify_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Every payload with ``neo`` parsed (status 200 only) and ``reason``.
 
     ``reason`` is NULL for good documents; landing is not considered.  The raw
     body is kept so that rejected responses can be stored for inspection.
+    ``dedupe`` keeps one row per payload id, removed before the parse.
     """
     meta = [c for c in PAYLOAD_META if c in payloads.columns]
-    parsed = payloads.select(
+    rows = payloads.select(*meta, "body")
+    if dedupe:
+        rows = distinct_payloads(rows)
+    parsed = rows.select(
         *meta, "body",
         F.explode(F.array(F.when(F.col("http_status") == 200, parse_body("body")))).alias("doc"))
     parsed = parsed.select(*meta, "body", F.col("doc.near_earth_objects").alias("neo"))
@@ -161,5 +171,5 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 
 def quarantine_bad_documents(payloads: DataFrame) -> DataFrame:
     """``payload_id, reason, body`` for each payload that cannot yield records."""
-    classified = classify_payloads(payloads).where(F.col("reason").isNotNull())
-    return distinct_payloads(classified.select("payload_id", "reason", "body"))
+    return (classify_payloads(payloads).where(F.col("reason").isNotNull())
+            .select("payload_id", "reason", "body"))

@@ -293,8 +293,7 @@ def api_key_leak_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_attempt_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = feed.distinct_payloads(feed.classify_payloads(_payloads(spark, tables_dir))
-                                        .drop("body", "neo"))
+    classified = feed.classify_payloads(_payloads(spark, tables_dir)).drop("body", "neo")
     return audits.fetch_attempt_audit(classified)
 
 

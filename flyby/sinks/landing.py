@@ -33,8 +33,7 @@ def land_raw(payloads: DataFrame, root: str) -> DataFrame:
     """
     spark = payloads.sparkSession
     classified = feed.classify_payloads(payloads)
-    refused = feed.distinct_payloads(
-        classified.where(F.col("reason").isNotNull()).select("payload_id", "reason"))
+    refused = classified.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     good = classified.where(F.col("reason").isNull()).select(
         "payload_id", "run_date", "fetched_at", "body")
     chosen = newest_per_run_date(good)

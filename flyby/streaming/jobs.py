@@ -44,7 +44,7 @@ def incremental_bronze_append(stream: DataFrame, out_root: str, checkpoint: str)
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_payloads(batch, f"{out_root}/payloads", batch_id)
-        classified = feed.classify_payloads(fresh).drop("body").persist()
+        classified = feed.classify_payloads(fresh, dedupe=False).drop("body").persist()
         try:
             good = classified.where(F.col("reason").isNull())
             rows = layers.to_bronze(feed.listings(good), keep=("payload_id", "feed_date", "pos"))
