@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flyby.config import apply_required_conf
 from flyby.schemas import DOCUMENT_DDL
 
 # Parser options: keep partial results, and treat the text "NaN" in a numeric
@@ -76,6 +77,7 @@ def parse_documents(payloads: DataFrame, landed_only: bool = False,
     scan; ``dedupe`` drops payload copies before the parse, so each body is
     parsed once.
     """
+    apply_required_conf(payloads.sparkSession)
     cond = F.col("http_status") == 200
     if landed_only:
         cond = cond & F.col("landed_at").isNotNull()
@@ -158,6 +160,7 @@ def classify_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     body is kept so that rejected responses can be stored for inspection.
     ``dedupe`` keeps one row per payload id, removed before the parse.
     """
+    apply_required_conf(payloads.sparkSession)
     meta = [c for c in PAYLOAD_META if c in payloads.columns]
     rows = payloads.select(*meta, "body")
     if dedupe:

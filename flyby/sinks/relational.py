@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.config import shared_root
 from flyby.operators.history import newest_first_order
 from flyby.operators.layers import RELATIONAL_COLUMNS
 from flyby.operators.quality import check_keys
@@ -78,6 +79,7 @@ def upsert_rows(candidates: DataFrame, name: str, new_path: str) -> tuple[DataFr
     Returns ``(table, quarantined)``.
     """
     spark = candidates.sparkSession
+    shared_root(spark)
     stored = spark.table(name)
     bad = (candidates.where((F.size("cast_errors") > 0) | F.col("id").isNull())
            .withColumn("reason", F.when(F.col("id").isNull(), F.lit("null_id"))
@@ -86,7 +88,8 @@ def upsert_rows(candidates: DataFrame, name: str, new_path: str) -> tuple[DataFr
     kept = (candidates.where((F.size("cast_errors") == 0) & F.col("id").isNotNull())
             .groupBy("id")
             .agg(F.min_by(F.struct(*values), newest_first_order()).alias("v"))
-            .select("id", *[F.col("v")[c].alias(c) for c in values]))
+            .select("id", *[F.col("v")[c].alias(c) for c in values])
+            .checkpoint())
     # A stored name stays with its owner when the owner gets no new row or
     # its new row keeps the name; any other id claiming it conflicts.  A name
     # no owner keeps may be taken by exactly one id.

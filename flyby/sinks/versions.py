@@ -22,9 +22,13 @@ def merge_versions(listed: DataFrame, root: str, name: str) -> DataFrame:
     """Merge silver listings into the versions table ``name``; return it read back."""
     spark = listed.sparkSession
     obs_name = f"{name}_observations"
-    new_obs = history.per_document_attributes(listed)
     tag = uuid.uuid4().hex[:12]
     root = root.rstrip("/")
+    # The new observations are written once and read back, so the snapshots
+    # are parsed once however many times the steps below use them.
+    incoming = f"{root}/incoming-{tag}"
+    history.per_document_attributes(listed).write.parquet(incoming)
+    new_obs = spark.read.parquet(incoming)
     if spark.catalog.tableExists(name):
         all_obs = (spark.table(obs_name).unionByName(new_obs)
                    .dropDuplicates(["id", "payload_id"]))
