@@ -34,13 +34,22 @@ def hazard_features(current: DataFrame) -> DataFrame:
         _positive_log("miss_distance_km").alias("f_log_miss"))
 
 
-def hazard_classifier(current: DataFrame, seed: int = 7) -> DataFrame:
+def hazard_classifier(current: DataFrame) -> DataFrame:
     """Train on approaches with a known flag; score every approach.
 
     Returns ``id, close_approach_date, is_hazardous, hazard_probability,
     predicted_hazardous``.
     """
     feats = hazard_features(current)
+    scored = _fit(feats).transform(feats)
+    return scored.select(
+        "id", "close_approach_date", "is_hazardous",
+        vector_to_array("probability")[1].alias("hazard_probability"),
+        (F.col("prediction") == 1.0).alias("predicted_hazardous"))
+
+
+def _fit(feats: DataFrame):
+    """Fit imputation, scaling and logistic regression on rows with a known flag."""
     imputer = Imputer(inputCols=list(FEATURES), outputCols=[f"{c}_i" for c in FEATURES],
                       strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_i" for c in FEATURES], outputCol="raw",
@@ -49,9 +58,29 @@ def hazard_classifier(current: DataFrame, seed: int = 7) -> DataFrame:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     train = (feats.where(F.col("is_hazardous").isNotNull())
              .withColumn("label", F.col("is_hazardous").cast("double")))
-    model = Pipeline(stages=[imputer, assembler, scaler, lr]).fit(train)
-    scored = model.transform(feats)
-    return scored.select(
-        "id", "close_approach_date", "is_hazardous",
-        vector_to_array("probability")[1].alias("hazard_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_hazardous"))
+    return Pipeline(stages=[imputer, assembler, scaler, lr]).fit(train)
+
+
+def held_out_quality(current: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> dict:
+    """Train on part of the approaches with a known flag and score the rest.
+
+    Returns the held-out area under the ROC curve, accuracy, the accuracy of
+    always predicting the majority flag, and the number of held-out rows.
+    The split hashes the approach key, so it does not depend on partitioning.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    labelled = current.where(F.col("is_hazardous").isNotNull())
+    bucket = F.abs(F.xxhash64("id", "close_approach_date", F.lit(seed))) % 10_000
+    cut = int(test_fraction * 10_000)
+    train = labelled.where(bucket >= cut)
+    test = labelled.where(bucket < cut)
+    model = _fit(hazard_features(train))
+    scored = model.transform(hazard_features(test)).withColumn(
+        "label", F.col("is_hazardous").cast("double"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                        metricName="areaUnderROC").evaluate(scored)
+    stats = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+                       F.avg("label").alias("rate"), F.count(F.lit(1)).alias("n")).first()
+    return {"auc": auc, "accuracy": stats["acc"],
+            "majority_accuracy": max(stats["rate"], 1 - stats["rate"]), "n_test": stats["n"]}

@@ -2,7 +2,7 @@
 
 The feed is never schema-inferred: each date key becomes data (a map key), and
 only the declared record fields are parsed, so undeclared fields cost nothing
-downstream.  Column order of the output tables is part of their contract.
+downstream.  Column order of the output tables is part of their definition.
 """
 
 from __future__ import annotations

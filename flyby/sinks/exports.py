@@ -1,4 +1,4 @@
-"""File exports of the processed rows and reports (local export contract).
+"""File exports of the processed rows and reports of the local export job.
 
 CSV is written with a header and read back with the declared schema.  Quotes
 escape quotes, quoted fields may span lines, surrounding spaces are kept,
