@@ -203,8 +203,8 @@ def schema_drift(docs: DataFrame) -> DataFrame:
     """
     raw = F.from_json(F.col("body"), "struct<near_earth_objects:map<string,array<map<string,string>>>>",
                       feed.FEED_JSON_OPTIONS)
-    recs = (docs.select("payload_id", F.explode(F.array(raw)).alias("doc"))
-            .select("payload_id", F.explode("doc.near_earth_objects").alias("feed_date", "lst"))
+    recs = (docs.select("payload_id", F.explode(F.array(raw)).alias("_raw"))
+            .select("payload_id", F.explode("_raw.near_earth_objects").alias("feed_date", "lst"))
             .select("payload_id", F.posexplode("lst").alias("pos", "r"))
             .where(F.col("r").isNotNull()))
 

@@ -88,9 +88,9 @@ def parse_documents(payloads: DataFrame, landed_only: bool = False,
     out = meta + (["body"] if keep_body else [])
     # The parse sits inside a one-element generator so that later filters on
     # its result cannot be pushed below it and re-run the parse.
-    parsed = rows.select(*out, F.explode(F.array(parse_body("body"))).alias("doc"))
-    return parsed.select(*out, F.col("doc.element_count").alias("element_count"),
-                         F.col("doc.near_earth_objects").alias("neo"))
+    parsed = rows.select(*out, F.explode(F.array(parse_body("body"))).alias("_parsed"))
+    return parsed.select(*out, F.col("_parsed.element_count").alias("element_count"),
+                         F.col("_parsed.near_earth_objects").alias("neo"))
 
 
 def good_documents(payloads: DataFrame, landed_only: bool = True,
@@ -167,8 +167,8 @@ def classify_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         rows = distinct_payloads(rows)
     parsed = rows.select(
         *meta, "body",
-        F.explode(F.array(F.when(F.col("http_status") == 200, parse_body("body")))).alias("doc"))
-    parsed = parsed.select(*meta, "body", F.col("doc.near_earth_objects").alias("neo"))
+        F.explode(F.array(F.when(F.col("http_status") == 200, parse_body("body")))).alias("_parsed"))
+    parsed = parsed.select(*meta, "body", F.col("_parsed.near_earth_objects").alias("neo"))
     return parsed.withColumn("reason", quarantine_reason())
 
 

@@ -42,10 +42,10 @@ def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, D
     """
     raw = read_documents(spark, path, layout)
     keep = [c for c in raw.columns if c != "body"]
-    parsed = (raw.select(*keep, "body", F.explode(F.array(feed.parse_body("body"))).alias("doc"))
+    parsed = (raw.select(*keep, "body", F.explode(F.array(feed.parse_body("body"))).alias("_parsed"))
               .select(*keep, "body", F.lit(200).alias("http_status"),
-                      F.col("doc.element_count").alias("element_count"),
-                      F.col("doc.near_earth_objects").alias("neo")))
+                      F.col("_parsed.element_count").alias("element_count"),
+                      F.col("_parsed.near_earth_objects").alias("neo")))
     docs = parsed.where(F.col("neo").isNotNull()).drop("body", "http_status")
     bad = (parsed.where(F.col("neo").isNull())
            .withColumn("reason", feed.quarantine_reason()).select(*keep, "reason"))
