@@ -241,3 +241,25 @@ def schema_drift(docs: DataFrame) -> DataFrame:
     return per_record.groupBy("field_path").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("payload_id").alias("n_documents"))
+
+
+def landing_latency(payloads: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per fetch month: responses fetched, landed, never landed, and landing delay.
+
+    Delays are seconds from ``fetched_at`` to ``landed_at`` over landed
+    payloads; the median and 90th percentile use a mergeable quantile sketch.
+    """
+    rows = feed.distinct_payloads(
+        payloads.select("payload_id", "fetched_at", "landed_at", "http_status"))
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(delay, [0.5, 0.9], accuracy)
+    return (rows.withColumn("fetch_month", F.date_format("fetched_at", "yyyy-MM"))
+            .groupBy("fetch_month")
+            .agg(F.count(F.lit(1)).alias("n_fetched"),
+                 F.count("landed_at").alias("n_landed"),
+                 F.count(F.when((F.col("http_status") == 200) & F.col("landed_at").isNull(), 1))
+                 .alias("n_ok_never_landed"),
+                 q.alias("q"), F.max(delay).alias("max_delay_s"))
+            .select("fetch_month", "n_fetched", "n_landed", "n_ok_never_landed",
+                    F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"),
+                    "max_delay_s"))

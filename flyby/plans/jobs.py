@@ -297,6 +297,11 @@ def fetch_attempt_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.fetch_attempt_audit(classified)
 
 
+def landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch month: responses fetched, landed, never landed, landing delay."""
+    return audits.landing_latency(_payloads(spark, tables_dir))
+
+
 def window_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = _payloads(spark, tables_dir)
     return audits.window_coverage_gaps(payloads, feed.good_documents(payloads))
@@ -451,5 +456,13 @@ def hazard_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.hazard_classifier(_current(spark, tables_dir))
 
 
+def hazard_classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC and accuracy of the hazard classifier (one row)."""
+    quality = ml.held_out_quality(_current(spark, tables_dir))
+    return spark.createDataFrame(
+        [(quality["auc"], quality["accuracy"], quality["majority_accuracy"], quality["n_test"])],
+        "auc double, accuracy double, majority_accuracy double, n_test bigint")
+
+
 def object_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.object_identity_components(_bronze(spark, tables_dir))

@@ -328,3 +328,18 @@ def test_check_keys(spark, tables_dir):
         if k in stored_names:
             expected.append(("existing_name", k, len(g)))
     assert_same_rows(rows_of(jobs.check_keys(spark, tables_dir)), expected)
+
+
+def test_landing_latency(spark, tables_dir):
+    rows = m.distinct_by_payload(_payloads(tables_dir))
+    got = {r["fetch_month"]: r for r in jobs.landing_latency(spark, tables_dir).collect()}
+    for month, g in m.group(rows, lambda r: r["fetched_at"].strftime("%Y-%m")).items():
+        r = got[month]
+        delays = sorted((x["landed_at"] - x["fetched_at"]).total_seconds() for x in g if x["landed_at"])
+        assert r["n_fetched"] == len(g) and r["n_landed"] == len(delays)
+        assert r["n_ok_never_landed"] == sum(1 for x in g if x["http_status"] == 200
+                                             and x["landed_at"] is None)
+        if delays:
+            assert abs(r["max_delay_s"] - delays[-1]) < 1e-6
+            assert delays[0] <= r["p50_delay_s"] <= r["p90_delay_s"] <= delays[-1]
+    assert len(got) == len({r["fetched_at"].strftime("%Y-%m") for r in rows})
