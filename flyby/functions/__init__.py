@@ -6,6 +6,7 @@ from flyby.functions.columns import (
     mean_diameter,
     month_of,
     null_if_nan,
+    size_or_null,
     strict_date,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "mean_diameter",
     "month_of",
     "null_if_nan",
+    "size_or_null",
     "strict_date",
 ]

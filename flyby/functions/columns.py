@@ -53,3 +53,9 @@ def null_if_nan(c: Column | str) -> Column:
 def month_of(date_text: Column | str) -> Column:
     """The yyyy-MM prefix of a date string."""
     return F.substring(_col(date_text), 1, 7)
+
+
+def size_or_null(c: Column | str) -> Column:
+    """Number of elements; NULL for a NULL array whatever the size-of-NULL setting."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.size(c))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyby.functions import strict_date
+from flyby.functions import size_or_null, strict_date
 from flyby.operators import feed
 
 # An exposed credential: the query parameter name and the key's characters.
@@ -21,7 +21,7 @@ def element_count_check(docs: DataFrame) -> DataFrame:
     """Declared ``element_count`` versus the number of list elements per document."""
     n_listed = F.aggregate(
         F.map_values("neo"), F.lit(0).cast("bigint"),
-        lambda acc, lst: acc + F.coalesce(F.size(lst), F.lit(0)).cast("bigint"))
+        lambda acc, lst: acc + F.coalesce(size_or_null(lst), F.lit(0)).cast("bigint"))
     return docs.select(
         "payload_id", F.col("element_count").cast("bigint").alias("element_count"),
         n_listed.alias("n_listed")).withColumn(

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyby.config import apply_required_conf
+from flyby.functions import size_or_null
 from flyby.schemas import DOCUMENT_DDL
 
 # Parser options: keep partial results, and treat the text "NaN" in a numeric
@@ -126,9 +127,7 @@ def date_list_inventory(docs: DataFrame) -> DataFrame:
     NULL elements count; an empty list gives 0 and a NULL value gives NULL.
     """
     return (date_lists(docs)
-            .select("payload_id", "feed_date",
-                    F.when(F.col("records").isNotNull(), F.size("records"))
-                    .cast("int").alias("n_listed")))
+            .select("payload_id", "feed_date", size_or_null("records").cast("int").alias("n_listed")))
 
 
 def quarantine_reason() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.config import apply_required_conf, new_work_dir, unique_table_name
+from flyby.functions import size_or_null
 from flyby.operators import (audits, feed, history, identity, layers, ml, quality, requests,
                              stats, summaries)
 from flyby.plans import local_export, medallion
@@ -74,7 +75,7 @@ def explode_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _listed_raw(spark, tables_dir).select(
         "payload_id", "feed_date", F.col("pos").cast("int").alias("pos"),
         rec.getField("id").alias("id"),
-        F.size(rec.getField("close_approach_data")).cast("int").alias("n_approaches"))
+        size_or_null(rec.getField("close_approach_data")).cast("int").alias("n_approaches"))
 
 
 def all_approaches_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
