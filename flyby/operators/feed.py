@@ -106,19 +106,29 @@ def good_documents(payloads: DataFrame, landed_only: bool = True,
             .where(F.col("neo").isNotNull()))
 
 
-def date_lists(docs: DataFrame, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
-    """One row per document and date key: ``feed_date`` and its ``records`` list."""
-    return docs.select(*keep, F.explode("neo").alias("feed_date", "records"))
+def date_lists(docs: DataFrame, keep: tuple[str, ...] = ("payload_id",),
+               outer: bool = False) -> DataFrame:
+    """One row per document and date key: ``feed_date`` and its ``records`` list.
+
+    With ``outer``, a document with an empty map keeps one row (NULL key).
+    """
+    explode = F.explode_outer if outer else F.explode
+    return docs.select(*keep, explode("neo").alias("feed_date", "records"))
 
 
-def listings(docs: DataFrame, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
+def listings(docs: DataFrame, keep: tuple[str, ...] = ("payload_id",),
+             outer: bool = False) -> DataFrame:
     """One row per list element: ``feed_date``, 0-based ``pos`` and ``rec``.
 
     NULL and empty lists give no rows; a NULL element gives a row whose
-    ``rec`` is NULL; a record listed twice gives two rows.
+    ``rec`` is NULL; a record listed twice gives two rows.  With ``outer``,
+    every document and date key also keeps a placeholder row (``pos`` NULL)
+    where it lists nothing, so per-document results can come from the same
+    single pass over the records.
     """
-    return (date_lists(docs, keep)
-            .select(*keep, "feed_date", F.posexplode("records").alias("pos", "rec")))
+    explode = F.posexplode_outer if outer else F.posexplode
+    return (date_lists(docs, keep, outer)
+            .select(*keep, "feed_date", explode("records").alias("pos", "rec")))
 
 
 def date_list_inventory(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flyby.config import shared_root
 from flyby.functions import strict_date
 from flyby.operators import feed, layers
 from flyby.operators.sequence import neighbors
@@ -36,14 +37,16 @@ def document_order() -> Column:
     return F.struct(F.col("feed_date").alias("d"), F.col("pos").alias("i"))
 
 
-def silver_listings(docs: DataFrame) -> DataFrame:
+def silver_listings(docs: DataFrame, outer: bool = False) -> DataFrame:
     """Silver rows of good documents, with document metadata and list place.
 
     Columns: payload_id, fetched_at, landed_at, run_date, start_date, end_date,
     feed_date, pos, the silver columns, and orbiting_body of the first approach.
+    With ``outer``, documents and date keys listing nothing keep a placeholder
+    row (``pos`` NULL, silver columns NULL).
     """
     keep = ("payload_id", "fetched_at", "landed_at", "run_date", "start_date", "end_date")
-    rows = feed.listings(docs, keep=keep)
+    rows = feed.listings(docs, keep=keep, outer=outer)
     bronze = rows.select(*keep, "feed_date", "pos", *layers.bronze_columns("rec"),
                          layers.first_approach("rec").getField("orbiting_body").alias("orbiting_body"))
     return layers.to_silver(bronze)
@@ -103,7 +106,10 @@ def object_attribute_scd2(listed: DataFrame) -> DataFrame:
     each id is then found per (id, fetch day), so a hot object is spread over
     many tasks.
     """
-    return versions_from_observations(per_document_attributes(listed))
+    shared_root(listed.sparkSession)
+    # One row per (id, document), checkpointed: the version search reads it
+    # several times and must not parse the bodies again each time.
+    return versions_from_observations(per_document_attributes(listed).checkpoint())
 
 
 def versions_from_observations(per_doc: DataFrame) -> DataFrame:
@@ -122,8 +128,9 @@ def versions_from_observations(per_doc: DataFrame) -> DataFrame:
 
 def hazard_flag_flips(listed: DataFrame) -> DataFrame:
     """Every change of an object's non-NULL hazard flag between its documents."""
-    per_doc = per_document_attributes(listed, ("is_hazardous",)).where(
-        F.col("is_hazardous").isNotNull())
+    shared_root(listed.sparkSession)
+    per_doc = (per_document_attributes(listed, ("is_hazardous",))
+               .where(F.col("is_hazardous").isNotNull()).checkpoint())
     flagged = neighbors(per_doc, ["id"], ["fetched_at", "payload_id"], fetch_day(),
                         ["is_hazardous"])
     return (flagged.withColumn("from_flag", F.col("prev.is_hazardous"))
@@ -132,28 +139,36 @@ def hazard_flag_flips(listed: DataFrame) -> DataFrame:
                     F.col("is_hazardous").alias("to_flag")))
 
 
-def snapshot_diff(listed: DataFrame, docs: DataFrame) -> DataFrame:
+def snapshot_diff(listed: DataFrame) -> DataFrame:
     """Approaches added, removed or changed versus the previous snapshot of a window.
 
-    The predecessor of each document is found over document metadata only
-    (one row per document, bucketed by fetch day so a window fetched again
-    and again is not one task); the approach sets are then matched with a
-    full outer join on (predecessor, id, date), so record data is shuffled
-    once.
+    ``listed`` holds outer silver listings (placeholders for documents that
+    list nothing) with ``payload_id, start_date, end_date, fetched_at``.  One
+    aggregation keys every document's approaches; the document sequence of
+    each window is read from that same aggregate (one row per document,
+    bucketed by fetch day so a window fetched again and again is not one
+    task), and the approach sets are matched with a full outer join on
+    (predecessor, id, date).
     """
     silver = list(layers.SILVER_COLUMNS)
     value_cols = [c for c in silver if c not in ("id", "close_approach_date")]
-    keyed = (listed.where(F.col("id").isNotNull() & F.col("close_approach_date").isNotNull())
-             .groupBy("payload_id", "id", "close_approach_date")
-             .agg(F.min_by(F.struct(*value_cols), document_order()).alias("v")))
-    meta = docs.select("payload_id", "start_date", "end_date", "fetched_at")
+    doc_cols = ["payload_id", "start_date", "end_date", "fetched_at"]
+    shared_root(listed.sparkSession)
+    # The keyed approaches feed four branches below; checkpointing them to
+    # the shared folder parses the bodies once and cuts the lineage.
+    keyed = (listed.groupBy(*doc_cols, "id", "close_approach_date")
+             .agg(F.min_by(F.struct(*value_cols), document_order()).alias("v"))
+             .checkpoint())
+    meta = keyed.select(*doc_cols).distinct()
     pairs = (neighbors(meta, ["start_date", "end_date"], ["fetched_at", "payload_id"],
                        fetch_day(), ["payload_id"])
              .where(F.col("prev").isNotNull())
              .select("start_date", "end_date", "payload_id",
                      F.col("prev.payload_id").alias("prev_payload_id")))
-    cur = keyed.join(pairs, "payload_id").alias("cur")
-    old = (keyed.withColumnRenamed("payload_id", "prev_payload_id")
+    approaches = (keyed.where(F.col("id").isNotNull() & F.col("close_approach_date").isNotNull())
+                  .select("payload_id", "id", "close_approach_date", "v"))
+    cur = approaches.join(pairs, "payload_id").alias("cur")
+    old = (approaches.withColumnRenamed("payload_id", "prev_payload_id")
            .join(pairs, "prev_payload_id").alias("old"))
     keys = ["payload_id", "prev_payload_id", "start_date", "end_date", "id", "close_approach_date"]
     joined = cur.join(old, keys, "full_outer")
@@ -168,43 +183,80 @@ def snapshot_diff(listed: DataFrame, docs: DataFrame) -> DataFrame:
                     "close_approach_date", "change"))
 
 
-def latest_snapshot_per_window(docs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Newest good snapshot of each (start_date, end_date) and its size."""
-    latest = (docs.groupBy("start_date", "end_date")
-              .agg(F.max_by(F.struct("payload_id", "fetched_at"),
-                             F.struct("fetched_at", "payload_id")).alias("d"))
-              .select("start_date", "end_date", "d.payload_id", "d.fetched_at"))
-    sizes = (bronze.groupBy("payload_id")
-             .agg(F.count(F.lit(1)).alias("n_records"), F.countDistinct("id").alias("n_objects")))
-    return (latest.join(sizes, "payload_id", "left")
-            .select("start_date", "end_date", "payload_id", "fetched_at",
-                    F.coalesce("n_records", F.lit(0)).alias("n_records"),
-                    F.coalesce("n_objects", F.lit(0)).alias("n_objects")))
-
-
-def daily_trends_history(docs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per calendar date, the count from the newest snapshot whose window covers it."""
-    windows = (docs.select("payload_id", "fetched_at",
-                           strict_date("start_date").alias("s"), strict_date("end_date").alias("e"))
+def latest_snapshot_per_window(listed: DataFrame) -> DataFrame:
+    """Newest good snapshot of each (start_date, end_date) and its size.
+
+    ``listed`` holds outer listings (placeholders for documents that list
+    nothing) with ``payload_id, start_date, end_date, fetched_at``; documents
+    and their sizes come from one aggregation over them.
+    """
+    per_doc = (listed.groupBy("payload_id", "start_date", "end_date", "fetched_at")
+               .agg(F.count("pos").alias("n_records"),
+                    F.countDistinct(F.col("rec.id")).alias("n_objects")))
+    return (per_doc.groupBy("start_date", "end_date")
+            .agg(F.max_by(F.struct("payload_id", "fetched_at", "n_records", "n_objects"),
+                          F.struct("fetched_at", "payload_id")).alias("d"))
+            .select("start_date", "end_date", "d.payload_id", "d.fetched_at",
+                    "d.n_records", "d.n_objects"))
+
+
+def daily_trends_history(listed: DataFrame) -> DataFrame:
+    """Per calendar date, the count from the newest snapshot whose window covers it.
+
+    ``listed`` holds outer listings with ``payload_id, fetched_at, start_date,
+    end_date``.  Each document is first reduced to one row carrying its
+    per-date counts (a short array, at most one entry per approach date it
+    lists); each row is then sent to every date of its window and the newest
+    document wins per date.  One pass over the records, no join, and a busy
+    date is merged map-side.
+    """
+    first_date = strict_date(layers.first_approach("rec").getField("close_approach_date"))
+    per_date = (listed.select("payload_id", "fetched_at", "start_date", "end_date",
+                              F.when(F.col("pos").isNotNull(), first_date).alias("d"),
+                              F.col("pos").isNotNull().alias("listed"))
+                .groupBy("payload_id", "fetched_at", "start_date", "end_date", "d")
+                .agg(F.count(F.when(F.col("listed"), 1)).alias("n")))
+    per_doc = (per_date.groupBy("payload_id", "fetched_at", "start_date", "end_date")
+               .agg(F.collect_list(F.struct("d", "n")).alias("counts"))
+               .select("payload_id", "fetched_at", "counts",
+                       strict_date("start_date").alias("s"), strict_date("end_date").alias("e"))
                .where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") <= F.col("e"))))
-    covering = (windows.select("payload_id", "fetched_at",
-                               F.explode(F.sequence("s", "e")).alias("approach_date"))
-                .groupBy("approach_date")
-                .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
-    counts = (bronze.select("payload_id", strict_date("close_approach_date").alias("approach_date"))
-              .where(F.col("approach_date").isNotNull())
-              .groupBy("payload_id", "approach_date").agg(F.count(F.lit(1)).alias("object_count")))
-    return (covering.join(counts, ["payload_id", "approach_date"], "left")
-            .select("approach_date", "payload_id",
-                    F.coalesce("object_count", F.lit(0)).alias("object_count")))
-
-
-def risk_summary_by_run(docs: DataFrame, silver: DataFrame) -> DataFrame:
-    """The gold risk summary of each run date's newest landed snapshot."""
-    chosen = (docs.groupBy("run_date")
-              .agg(F.max_by("payload_id", F.struct("landed_at", "payload_id")).alias("payload_id")))
-    rows = silver.join(chosen, "payload_id")
-    return (rows.groupBy("run_date", "is_hazardous")
-            .agg(F.avg("velocity_kms").alias("avg_velocity"),
-                 F.avg("avg_diameter_km").alias("avg_diameter"),
-                 F.count("id").alias("total_objects")))
+    spread = per_doc.select("payload_id", "fetched_at", "counts",
+                            F.explode(F.sequence("s", "e")).alias("approach_date"))
+    n_on_date = F.aggregate(
+        F.filter("counts", lambda x: x["d"] == F.col("approach_date")),
+        F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
+    return (spread.groupBy("approach_date")
+            .agg(F.max_by(F.struct("payload_id", n_on_date.alias("object_count")),
+                          F.struct("fetched_at", "payload_id")).alias("w"))
+            .select("approach_date", "w.payload_id", "w.object_count"))
+
+
+def risk_summary_by_run(listed: DataFrame) -> DataFrame:
+    """The gold risk summary of each run date's newest landed snapshot.
+
+    ``listed`` holds outer listings with ``payload_id, run_date, landed_at``.
+    Listings are reduced to sums per (document, hazard flag), each document to
+    one row holding those few sums, and each run date keeps its newest
+    document's row -- one pass over the records, no join, and a run date
+    fetched many times is merged map-side.
+    """
+    keep = ("payload_id", "run_date", "landed_at", "pos")
+    silver = layers.to_silver(layers.to_bronze(listed, keep=keep))
+    vel, diam = F.col("velocity_kms"), F.col("avg_diameter_km")
+    parts = (silver.withColumn("listed", F.col("pos").isNotNull())
+             .groupBy("payload_id", "run_date", "landed_at", "listed", "is_hazardous")
+             .agg(F.sum(vel).alias("v_sum"), F.count(vel).alias("v_n"),
+                  F.sum(diam).alias("d_sum"), F.count(diam).alias("d_n"),
+                  F.count("id").alias("total_objects")))
+    per_doc = (parts.groupBy("payload_id", "run_date", "landed_at")
+               .agg(F.collect_list(F.struct("listed", "is_hazardous", "v_sum", "v_n", "d_sum",
+                                            "d_n", "total_objects")).alias("parts")))
+    newest = (per_doc.groupBy("run_date")
+              .agg(F.max_by("parts", F.struct("landed_at", "payload_id")).alias("parts")))
+    rows = newest.select("run_date", F.explode("parts").alias("p")).where(F.col("p.listed"))
+    return rows.select(
+        "run_date", F.col("p.is_hazardous").alias("is_hazardous"),
+        F.when(F.col("p.v_n") > 0, F.col("p.v_sum") / F.col("p.v_n")).alias("avg_velocity"),
+        F.when(F.col("p.d_n") > 0, F.col("p.d_sum") / F.col("p.d_n")).alias("avg_diameter"),
+        F.col("p.total_objects").alias("total_objects"))

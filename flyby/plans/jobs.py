@@ -371,26 +371,24 @@ def hazard_flag_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    return history.snapshot_diff(history.silver_listings(docs), docs)
+    return history.snapshot_diff(history.silver_listings(_docs(spark, tables_dir), outer=True))
+
+
+def _outer_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep = ("payload_id", "run_date", "start_date", "end_date", "fetched_at", "landed_at")
+    return feed.listings(_docs(spark, tables_dir), keep=keep, outer=True)
 
 
 def latest_snapshot_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    bronze = layers.to_bronze(feed.listings(docs), keep=("payload_id",))
-    return history.latest_snapshot_per_window(docs, bronze)
+    return history.latest_snapshot_per_window(_outer_listings(spark, tables_dir))
 
 
 def daily_trends_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    bronze = layers.to_bronze(feed.listings(docs), keep=("payload_id",))
-    return history.daily_trends_history(docs, bronze)
+    return history.daily_trends_history(_outer_listings(spark, tables_dir))
 
 
 def risk_summary_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    silver = layers.to_silver(layers.to_bronze(feed.listings(docs), keep=("payload_id",)))
-    return history.risk_summary_by_run(docs, silver)
+    return history.risk_summary_by_run(_outer_listings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- summaries of current approaches
