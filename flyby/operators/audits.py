@@ -141,21 +141,23 @@ def duplicate_listings(bronze_listed: DataFrame) -> DataFrame:
 def name_id_conflicts(bronze: DataFrame) -> DataFrame:
     """Names used by several ids and ids listed under several names.
 
-    Pairs are made distinct first, so member lists hold distinct values only
-    and the collected sets are bounded by the number of distinct partners.
+    Each distinct (id, name) pair is read once and emitted twice -- keyed by
+    name with the id as member, and keyed by id with the name as member -- so
+    both reports come from one aggregation; member lists hold distinct
+    values only.
     """
     pairs = (bronze.where(F.col("id").isNotNull() & F.col("asteroid_name").isNotNull())
              .select("id", "asteroid_name").distinct())
-
-    def many(key: str, member: str, kind: str) -> DataFrame:
-        return (pairs.groupBy(key)
-                .agg(F.count(F.lit(1)).alias("n_members"),
-                     F.array_sort(F.collect_list(member)).alias("members"))
-                .where(F.col("n_members") > 1)
-                .select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "n_members", "members"))
-
-    return many("asteroid_name", "id", "name_many_ids").unionByName(
-        many("id", "asteroid_name", "id_many_names"))
+    sides = pairs.select(F.explode(F.array(
+        F.struct(F.lit("name_many_ids").alias("kind"), F.col("asteroid_name").alias("key"),
+                 F.col("id").alias("member")),
+        F.struct(F.lit("id_many_names").alias("kind"), F.col("id").alias("key"),
+                 F.col("asteroid_name").alias("member")))).alias("s"))
+    return (sides.groupBy("s.kind", "s.key")
+            .agg(F.count(F.lit(1)).alias("n_members"),
+                 F.array_sort(F.collect_list("s.member")).alias("members"))
+            .where(F.col("n_members") > 1)
+            .select("kind", "key", "n_members", "members"))
 
 
 def stored_vs_feed_drift(stored: DataFrame, current: DataFrame, rel_tol: float = 1e-9) -> DataFrame:

@@ -43,27 +43,29 @@ def validate_records(listed: DataFrame) -> DataFrame:
 def check_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Key violations of a typed batch against itself and the stored rows.
 
-    Returns ``violation, key, n_rows``.  Batch keys are counted once by a
-    grouped aggregate; only the per-key counts meet the stored keys, through
-    semi joins that shuffle keys, not rows.
+    Returns ``violation, key, n_rows``.  Every batch row contributes its id
+    and its name as (kind, key) pairs, counted in one aggregation; the counts
+    meet the stored keys in one join on (kind, key), so the batch is read
+    once and only per-key counts are shuffled against the stored table.
     """
-    ids = (batch.where(F.col("id").isNotNull()).groupBy("id")
-           .agg(F.count(F.lit(1)).alias("n_rows")))
-    names = (batch.where(F.col("name").isNotNull()).groupBy("name")
-             .agg(F.count(F.lit(1)).alias("n_rows")))
-    null_ids = (batch.where(F.col("id").isNull())
-                .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 0)
-                .select(F.lit("null_id").alias("violation"),
-                        F.lit(None).cast("string").alias("key"), "n_rows"))
-    dup_ids = ids.where(F.col("n_rows") > 1).select(
-        F.lit("duplicate_id").alias("violation"), F.col("id").cast("string").alias("key"), "n_rows")
-    dup_names = names.where(F.col("n_rows") > 1).select(
-        F.lit("duplicate_name").alias("violation"), F.col("name").alias("key"), "n_rows")
-    stored_ids = stored.select("id").where(F.col("id").isNotNull())
-    stored_names = stored.select("name").where(F.col("name").isNotNull())
-    existing_ids = ids.join(stored_ids, "id", "left_semi").select(
-        F.lit("existing_id").alias("violation"), F.col("id").cast("string").alias("key"), "n_rows")
-    existing_names = names.join(stored_names, "name", "left_semi").select(
-        F.lit("existing_name").alias("violation"), F.col("name").alias("key"), "n_rows")
-    return (null_ids.unionByName(dup_ids).unionByName(dup_names)
-            .unionByName(existing_ids).unionByName(existing_names))
+    id_text = F.col("id").cast("string")
+    keys = batch.select(F.explode(F.array(
+        F.struct(F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("id")).alias("kind"),
+                 id_text.alias("key")),
+        F.struct(F.lit("name").alias("kind"), F.col("name").alias("key")))).alias("k"))
+    counts = (keys.select("k.kind", "k.key")
+              .where((F.col("kind") == "null_id") | F.col("key").isNotNull())
+              .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n_rows")))
+    stored_keys = (stored.select(F.explode(F.array(
+        F.struct(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key")),
+        F.struct(F.lit("name").alias("kind"), F.col("name").alias("key")))).alias("k"))
+        .select("k.kind", "k.key").where(F.col("key").isNotNull()).distinct()
+        .withColumn("stored", F.lit(True)))
+    joined = counts.join(stored_keys, ["kind", "key"], "left")
+    kind = F.col("kind")
+    violations = F.array(
+        F.when(kind == "null_id", F.lit("null_id")),
+        F.when((kind != "null_id") & (F.col("n_rows") > 1), F.concat(F.lit("duplicate_"), kind)),
+        F.when(F.col("stored"), F.concat(F.lit("existing_"), kind)))
+    return (joined.select(F.explode(violations).alias("violation"), "key", "n_rows")
+            .where(F.col("violation").isNotNull()))

@@ -1,9 +1,10 @@
 """Statistics over current approaches: percentiles, a regression fit, a classifier.
 
 Exact percentiles never gather a group into one task: values are range
-partitioned and sorted once, each partition reports how many values of each
-group it holds, and the row at each wanted rank is then picked by its
-partition and position.  Approximate quantiles use Spark's mergeable
+partitioned and sorted once and numbered within their partition (the
+numbering is checkpointed so every later step sees the same one), each
+partition reports how many values of each group it holds, and the row at
+each wanted rank is then picked by its partition and position.  Approximate quantiles use Spark's mergeable
 Greenwald-Khanna sketch, and the fit uses the built-in regression
 aggregates, both combined map-side.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flyby.config import shared_root
 from flyby.functions import month_of
 
 def finite_values(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -33,9 +35,12 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
     vals = finite_values(df, group, value)
     ordered = vals.repartitionByRange("g", "v").sortWithinPartitions("g", "v")
     mid = F.monotonically_increasing_id()
+    shared_root(df.sparkSession)
+    # The numbered values are checkpointed: the block counts and the final
+    # pick must see the very same numbering, and the input is computed once.
     numbered = ordered.select("g", "v", mid.alias("mid")).select(
         "g", "v", F.shiftright("mid", 33).alias("part"),
-        (F.col("mid") - F.shiftleft(F.shiftright("mid", 33), 33)).alias("local"))
+        (F.col("mid") - F.shiftleft(F.shiftright("mid", 33), 33)).alias("local")).checkpoint()
     blocks = (numbered.groupBy("g", "part")
               .agg(F.count(F.lit(1)).alias("n_blk"), F.min("local").alias("first_local")))
     by_part = Window.partitionBy("g").orderBy("part")

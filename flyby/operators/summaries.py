@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flyby.config import shared_root
 from flyby.functions import month_of, null_if_nan, strict_date
 
 
@@ -93,9 +94,13 @@ def rolling_7day_trends(current: DataFrame) -> DataFrame:
     there, so no window needs the whole series in one task.  The calendar has
     one row per day of the covered span.
     """
+    shared_root(current.sparkSession)
+    # One row per day, checkpointed: the span, the calendar and the spread
+    # below all read it, and must not recompute the current approaches.
     daily = (current.select(strict_date("close_approach_date").alias("approach_date"))
              .where(F.col("approach_date").isNotNull())
-             .groupBy("approach_date").agg(F.count(F.lit(1)).alias("n_approaches")))
+             .groupBy("approach_date").agg(F.count(F.lit(1)).alias("n_approaches"))
+             .checkpoint())
     span = daily.agg(F.min("approach_date").alias("lo"), F.max("approach_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("approach_date"))
     spread = (daily.select(F.explode(F.sequence(F.col("approach_date"),
