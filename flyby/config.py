@@ -57,16 +57,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a private folder is created and registered as the
-    session's checkpoint folder, so later calls and ``checkpoint()`` agree.
+    When neither is set, a private folder is created.  Either way the folder
+    is made the context's checkpoint folder if it has none, so
+    ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="flyby-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
