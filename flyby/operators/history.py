@@ -91,9 +91,13 @@ def _same(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def fetch_day() -> Column:
-    """Bucket of the document order (fetch time, payload id): the fetch day."""
-    return F.to_date("fetched_at")
+def fetch_hour() -> Column:
+    """Bucket of the document order (fetch time, payload id): the fetch hour.
+
+    A bucket holds at most the documents fetched in one hour, however many
+    documents an object or a window has in total.
+    """
+    return F.date_trunc("hour", "fetched_at")
 
 
 def object_attribute_scd2(listed: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def object_attribute_scd2(listed: DataFrame) -> DataFrame:
     tuple differs from the previous document's (NULL equals NULL, numbers
     exactly).  Documents are ordered by fetch time, then payload id.  Listings
     are first reduced to one row per (id, document); the previous document of
-    each id is then found per (id, fetch day), so a hot object is spread over
+    each id is then found per (id, fetch hour), so a hot object is spread over
     many tasks.
     """
     shared_root(listed.sparkSession)
@@ -115,11 +119,11 @@ def object_attribute_scd2(listed: DataFrame) -> DataFrame:
 def versions_from_observations(per_doc: DataFrame) -> DataFrame:
     """Type-2 versions from one attribute row per (id, document)."""
     order = ["fetched_at", "payload_id"]
-    with_prev = neighbors(per_doc, ["id"], order, fetch_day(), list(ATTRIBUTES))
+    with_prev = neighbors(per_doc, ["id"], order, fetch_hour(), list(ATTRIBUTES))
     cur = F.struct(*ATTRIBUTES)
     starts = with_prev.withColumn("cur", cur).where(
         F.col("prev").isNull() | ~_same(list(ATTRIBUTES), "prev", "cur")).drop("prev", "next", "cur")
-    versions = neighbors(starts, ["id"], order, fetch_day(), ["fetched_at"])
+    versions = neighbors(starts, ["id"], order, fetch_hour(), ["fetched_at"])
     return versions.select(
         "id", F.col("fetched_at").alias("valid_from"),
         F.col("next.fetched_at").alias("valid_to"), *ATTRIBUTES,
@@ -131,7 +135,7 @@ def hazard_flag_flips(listed: DataFrame) -> DataFrame:
     shared_root(listed.sparkSession)
     per_doc = (per_document_attributes(listed, ("is_hazardous",))
                .where(F.col("is_hazardous").isNotNull()).checkpoint())
-    flagged = neighbors(per_doc, ["id"], ["fetched_at", "payload_id"], fetch_day(),
+    flagged = neighbors(per_doc, ["id"], ["fetched_at", "payload_id"], fetch_hour(),
                         ["is_hazardous"])
     return (flagged.withColumn("from_flag", F.col("prev.is_hazardous"))
             .where(F.col("from_flag").isNotNull() & (F.col("from_flag") != F.col("is_hazardous")))
@@ -146,7 +150,7 @@ def snapshot_diff(listed: DataFrame) -> DataFrame:
     list nothing) with ``payload_id, start_date, end_date, fetched_at``.  One
     aggregation keys every document's approaches; the document sequence of
     each window is read from that same aggregate (one row per document,
-    bucketed by fetch day so a window fetched again and again is not one
+    bucketed by fetch hour so a window fetched again and again is not one
     task), and the approach sets are matched with a full outer join on
     (predecessor, id, date).
     """
@@ -161,7 +165,7 @@ def snapshot_diff(listed: DataFrame) -> DataFrame:
              .checkpoint())
     meta = keyed.select(*doc_cols).distinct()
     pairs = (neighbors(meta, ["start_date", "end_date"], ["fetched_at", "payload_id"],
-                       fetch_day(), ["payload_id"])
+                       fetch_hour(), ["payload_id"])
              .where(F.col("prev").isNotNull())
              .select("start_date", "end_date", "payload_id",
                      F.col("prev.payload_id").alias("prev_payload_id")))

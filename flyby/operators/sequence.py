@@ -3,7 +3,7 @@
 A window partitioned by the key alone sends every row of a hot key (an
 object listed by a quarter of all documents, a window re-fetched thousands
 of times) to one task.  Here rows are windowed per (key, bucket) -- a bucket
-is a coarse, ordered slice of the sort order such as the fetch day -- and the
+is a coarse, ordered slice of the sort order such as the fetch hour -- and the
 rows at bucket edges take their neighbour from the adjacent non-empty bucket,
 found with a second window over one row per (key, bucket).  The result equals
 ``lag``/``lead`` over the key, as long as the bucket never decreases along
