@@ -12,8 +12,8 @@ Undeclared fields are skipped by the parser and never materialised.
 
 Scale notes: parsing is a narrow, per-row operation, so it runs in parallel
 across payloads.  Copies of a payload (same ``payload_id``) are removed by
-:func:`distinct_payloads`, which shuffles only the ids (and the rare repeated
-rows), never the bodies of unique payloads.
+:func:`distinct_payloads` before the parse; it shuffles only the ids (and the
+rare repeated rows), never the bodies of unique payloads.
 """
 
 from __future__ import annotations
@@ -34,32 +34,19 @@ PAYLOAD_META = (
     "attempt", "http_status", "fetched_at", "landed_at",
 )
 
-# Most repeated payload ids that are matched through a broadcast table.  The
-# ids of repeated payloads are counted first; beyond this bound the rows are
-# deduplicated with an ordinary shuffle instead.
-REPEATED_ID_BROADCAST_LIMIT = 2_000_000
-
-
-def distinct_payloads(payloads: DataFrame,
-                      broadcast_limit: int = REPEATED_ID_BROADCAST_LIMIT) -> DataFrame:
+def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Keep one row per ``payload_id``; rows sharing an id are exact copies.
 
     The ids that occur more than once are found with an aggregate over the id
-    column alone.  When there are none the input is returned untouched; when
-    their number is within ``broadcast_limit`` only those rows are shuffled
-    for deduplication while every other row streams through a broadcast
-    anti-join; beyond it, the whole input is deduplicated by a shuffle.
+    column alone.  Rows with other ids stream through an anti-join and only
+    the repeated rows are shuffled for deduplication.  Adaptive execution
+    turns both joins into broadcast joins when the measured set of repeated
+    ids is small, and keeps shuffle joins when it is not.
     """
     repeated = (payloads.groupBy("payload_id").count()
                 .where(F.col("count") > 1).select("payload_id"))
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return payloads
-    if n_repeated > broadcast_limit:
-        return payloads.dropDuplicates(["payload_id"])
-    small = F.broadcast(repeated)
-    once = payloads.join(small, "payload_id", "left_anti")
-    copies = payloads.join(small, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    once = payloads.join(repeated, "payload_id", "left_anti")
+    copies = payloads.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
     return once.unionByName(copies)
 
 
