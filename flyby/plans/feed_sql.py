@@ -87,3 +87,41 @@ FROM (SELECT DISTINCT ON (payload_id) payload_id,
       FROM feed_payloads WHERE body IS NOT NULL)
 WHERE len(keys) > 0
 """
+
+# The nine-column processed rows: distance kept as text, orbited body added.
+PROCESSED_ROWS_SQL = bronze_sql() + """
+SELECT b.id, b.asteroid_name AS name, b.absolute_magnitude,
+       (b.diameter_km_min + b.diameter_km_max) / 2 AS est_diameter_km_min_avg,
+       b.is_hazardous, b.close_approach_date,
+       json_extract_string(l.rec, '$.close_approach_data[0].miss_distance.kilometers')
+           AS miss_distance_km,
+       b.velocity_kms AS velocity_km_s,
+       json_extract_string(l.rec, '$.close_approach_data[0].orbiting_body') AS orbiting_body
+FROM bronze b JOIN good_listings l USING (payload_id, feed_date, pos)
+"""
+
+# Processed rows per known approach date, ascending.
+DAILY_REPORT_SQL = bronze_sql() + """
+SELECT close_approach_date, count(*) AS object_count
+FROM bronze WHERE close_approach_date IS NOT NULL
+GROUP BY close_approach_date ORDER BY close_approach_date
+"""
+
+# Records listed under a date key other than their first approach's date.
+APPROACH_DATE_MISMATCH_SQL = bronze_sql() + """
+SELECT payload_id, feed_date, CAST(pos AS INTEGER) AS pos, id, close_approach_date
+FROM bronze
+WHERE close_approach_date IS NOT NULL AND close_approach_date <> feed_date
+"""
+
+# Declared element_count against the number of listed elements per document.
+ELEMENT_COUNT_CHECK_SQL = good_listings_sql() + """
+SELECT d.payload_id, d.element_count, coalesce(n.n_listed, 0) AS n_listed,
+       coalesce(d.element_count = coalesce(n.n_listed, 0), false) AS matches
+FROM (SELECT payload_id,
+             CASE WHEN json_type(body, '$.element_count') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(body, '$.element_count') AS BIGINT) END AS element_count
+      FROM docs WHERE payload_id IN (SELECT payload_id FROM good_docs)) d
+LEFT JOIN (SELECT payload_id, count(*) AS n_listed FROM good_listings GROUP BY payload_id) n
+USING (payload_id)
+"""

@@ -18,6 +18,10 @@ CASES = [
     ("explode_objects", feed_sql.EXPLODED_LISTINGS_SQL),
     ("parse_feed", feed_sql.DATE_LIST_INVENTORY_SQL),
     ("api_key_leak_scan", feed_sql.API_KEY_EXPOSURES_SQL),
+    ("to_processed", feed_sql.PROCESSED_ROWS_SQL),
+    ("daily_report", feed_sql.DAILY_REPORT_SQL),
+    ("approach_date_mismatch", feed_sql.APPROACH_DATE_MISMATCH_SQL),
+    ("element_count_check", feed_sql.ELEMENT_COUNT_CHECK_SQL),
 ]
 
 
