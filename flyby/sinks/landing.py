@@ -31,22 +31,18 @@ def land_raw(payloads: DataFrame, root: str) -> DataFrame:
     document, are refused and returned as ``payload_id, reason`` (the body is
     not returned).
     """
-    spark = payloads.sparkSession
     classified = feed.classify_payloads(payloads)
     refused = classified.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     good = classified.where(F.col("reason").isNull()).select(
         "payload_id", "run_date", "fetched_at", "body")
     chosen = newest_per_run_date(good)
     line = F.regexp_replace("body", r"\r\n|\r|\n", " ")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (chosen.select(line.alias("value"), "run_date")
-         .write.mode("overwrite").partitionBy("run_date").text(root))
-        (chosen.select("payload_id", "fetched_at", "run_date")
-         .write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/_log"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (chosen.select(line.alias("value"), "run_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").text(root))
+    (chosen.select("payload_id", "fetched_at", "run_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(f"{root}/_log"))
     return refused
 
 

@@ -34,14 +34,9 @@ def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace this batch's partition of the sink at ``path``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -104,3 +104,14 @@ def test_new_objects_and_alerts_emit_once(spark):
     assert_same_rows(alerts, [("1", "2026-04-15", 1), ("2", "2026-04-15", 1),
                               ("2", "2026-04-16", 2), ("3", "2026-04-16", 2),
                               ("1", "2026-04-14", 4), ("4", "2026-04-14", 4)])
+
+
+def test_replayed_batch_replaces_only_its_own_output(spark):
+    from flyby.streaming.common import write_batch
+
+    path = new_work_dir(spark, "sink")
+    write_batch(spark.range(3), path, 1)
+    write_batch(spark.range(5), path, 2)
+    write_batch(spark.range(2), path, 1)
+    got = sorted((r["_batch"], r["id"]) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2), (2, 3), (2, 4)]
