@@ -197,15 +197,21 @@ def stored_vs_feed_drift(stored: DataFrame, current: DataFrame, rel_tol: float =
         num_differs("miss_distance_km", "c_dist").alias("distance_differs"))
 
 
-def schema_drift(docs: DataFrame) -> DataFrame:
+def schema_drift(payloads: DataFrame) -> DataFrame:
     """Undeclared record fields, named at their shallowest undeclared level.
 
-    Records are re-read as maps of raw JSON text at each declared container
-    level, so every key present is seen, then compared with the declared keys.
+    Landed status-200 payloads are read once, each record as a map of raw
+    JSON text at every declared container level, so every key present is
+    seen and compared with the declared keys.  A document counts when its
+    feed map is an object of lists (or NULL) of objects (or NULL).
     """
     raw = F.from_json(F.col("body"), "struct<near_earth_objects:map<string,array<map<string,string>>>>",
                       feed.FEED_JSON_OPTIONS)
-    recs = (docs.select("payload_id", F.explode(F.array(raw)).alias("_raw"))
+    rows = feed.distinct_payloads(
+        payloads.where((F.col("http_status") == 200) & F.col("landed_at").isNotNull())
+        .select("payload_id", "body"))
+    recs = (rows.select("payload_id", F.explode(F.array(raw)).alias("_raw"))
+            .where(F.col("_raw.near_earth_objects").isNotNull())
             .select("payload_id", F.explode("_raw.near_earth_objects").alias("feed_date", "lst"))
             .select("payload_id", F.posexplode("lst").alias("pos", "r"))
             .where(F.col("r").isNotNull()))

@@ -326,8 +326,7 @@ def name_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = feed.good_documents(_payloads(spark, tables_dir), keep_body=True)
-    return audits.schema_drift(docs)
+    return audits.schema_drift(_payloads(spark, tables_dir))
 
 
 def stored_vs_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
