@@ -125,3 +125,53 @@ FROM (SELECT payload_id,
 LEFT JOIN (SELECT payload_id, count(*) AS n_listed FROM good_listings GROUP BY payload_id) n
 USING (payload_id)
 """
+
+# Fetch windows of backfill requests: ranges cut into 8-date windows (a range
+# wins over a run date), a bare run date gives the 8 dates before it.
+REQUEST_WINDOWS_SQL = """
+WITH kinds AS (
+    SELECT request_id, run_date, start_date, end_date,
+           CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date
+                    THEN 'range'
+                WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN 'end_before_start'
+                WHEN run_date IS NOT NULL THEN 'run_date'
+                ELSE 'no_dates' END AS kind
+    FROM backfill_requests
+),
+ranges AS (
+    SELECT request_id, w_start, least(w_start + INTERVAL 7 DAY, end_date) AS w_end
+    FROM (SELECT request_id, end_date,
+                 unnest(generate_series(start_date, end_date, INTERVAL 8 DAY)) AS w_start
+          FROM kinds WHERE kind = 'range')
+),
+runs AS (
+    SELECT request_id, run_date - INTERVAL 8 DAY AS w_start, run_date - INTERVAL 1 DAY AS w_end
+    FROM kinds WHERE kind = 'run_date'
+)
+SELECT request_id, strftime(w_start, '%Y-%m-%d') AS start_date,
+       strftime(w_end, '%Y-%m-%d') AS end_date
+FROM (SELECT * FROM ranges UNION ALL SELECT * FROM runs)
+"""
+
+# Requests naming no usable dates, with the end before the start, or asking
+# again for the dates of an earlier request.
+REQUEST_AUDIT_SQL = """
+WITH ranked AS (
+    SELECT *, first_value(request_id) OVER (
+                  PARTITION BY run_date, start_date, end_date
+                  ORDER BY requested_at, request_id) AS first_id
+    FROM backfill_requests
+)
+SELECT request_id, 'no_dates' AS problem, CAST(NULL AS BIGINT) AS duplicate_of
+FROM backfill_requests
+WHERE run_date IS NULL AND ((start_date IS NULL) = (end_date IS NULL)) = false
+   OR (run_date IS NULL AND start_date IS NULL AND end_date IS NULL)
+UNION ALL
+SELECT request_id, 'end_before_start', NULL
+FROM backfill_requests WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date < start_date
+UNION ALL
+SELECT request_id, 'duplicate', first_id
+FROM ranked
+WHERE request_id <> first_id
+  AND NOT (run_date IS NULL AND start_date IS NULL AND end_date IS NULL)
+"""

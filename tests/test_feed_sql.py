@@ -34,3 +34,40 @@ def _duck(tables_dir: str, sql: str):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, tables_dir, job, sql):
     assert_same_rows(rows_of(getattr(jobs, job)(spark, tables_dir)), _duck(tables_dir, sql))
+
+
+REQUEST_CASES = [("request_windows", feed_sql.REQUEST_WINDOWS_SQL),
+                 ("request_audit", feed_sql.REQUEST_AUDIT_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", REQUEST_CASES, ids=[c[0] for c in REQUEST_CASES])
+def test_request_jobs_match_sql(spark, tables_dir, job, sql):
+    con = duckdb.connect()
+    con.execute("CREATE VIEW backfill_requests AS SELECT * FROM "
+                f"read_parquet('{tables_dir}/backfill_requests.parquet')")
+    assert_same_rows(rows_of(getattr(jobs, job)(spark, tables_dir)), con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("job,sql", REQUEST_CASES, ids=[c[0] for c in REQUEST_CASES])
+def test_request_jobs_match_sql_on_odd_requests(spark, job, sql):
+    from flyby.config import new_work_dir
+    from flyby.operators import requests
+
+    from tests.test_requests import SCHEMA, _req
+
+    rows = [_req(1, "2024-03-01 00:00:00", run="2024-03-01"),
+            _req(2, "2024-02-01 00:00:00", run="2024-03-01"),
+            _req(3, "2024-02-01 00:00:00", run="2024-03-01", start="2026-04-01", end="2026-04-20"),
+            _req(4, "2024-03-01 00:00:00"), _req(5, "2024-03-01 00:00:00"),
+            _req(6, "2024-03-01 00:00:00", start="2024-05-03", end="2024-05-01"),
+            _req(7, "2024-03-02 00:00:00", start="2024-05-03"),
+            _req(8, "2024-03-02 00:00:00", run="2024-04-01", end="2024-05-01"),
+            _req(9, "2024-03-02 00:00:00", start="2024-05-03", end="2024-05-03")]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    folder = new_work_dir(spark, "requests")
+    frame.write.parquet(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW backfill_requests AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    got = (requests.request_windows(frame)[0] if job == "request_windows"
+           else requests.request_audit(frame))
+    assert_same_rows(rows_of(got), con.execute(sql).fetchall())
