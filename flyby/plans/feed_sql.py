@@ -175,3 +175,38 @@ FROM ranked
 WHERE request_id <> first_id
   AND NOT (run_date IS NULL AND start_date IS NULL AND end_date IS NULL)
 """
+
+# Why each payload that cannot yield records was set aside (landing aside).
+_REASONS = good_listings_sql(landed_only=False) + """
+, reasons AS (
+    SELECT payload_id,
+           CASE WHEN http_status IS NULL THEN 'no_response'
+                WHEN http_status <> 200 THEN 'http_error'
+                WHEN payload_id IN (SELECT payload_id FROM good_docs) THEN NULL
+                WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+                WHEN json_type(body) <> 'OBJECT'
+                     OR coalesce(json_type(body, '$.near_earth_objects'), 'NULL') <> 'OBJECT'
+                    THEN 'no_feed'
+                WHEN payload_id IN (SELECT payload_id FROM date_lists
+                                    WHERE json_type(lst) NOT IN ('ARRAY', 'NULL'))
+                    THEN 'bad_date_value'
+                ELSE 'bad_record_shape' END AS reason
+    FROM payloads
+)
+"""
+
+QUARANTINE_REASONS_SQL = _REASONS + """
+SELECT payload_id, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+# Fetching per date window: attempts, good documents, failures, latest status.
+FETCH_ATTEMPT_AUDIT_SQL = _REASONS + """
+SELECT m.start_date, m.end_date, count(*) AS attempts,
+       count(*) FILTER (WHERE r.reason IS NULL) AS good,
+       count(*) FILTER (WHERE r.reason IS NOT NULL) AS failed,
+       count(*) FILTER (WHERE r.reason IS NULL AND m.landed_at IS NOT NULL) AS landed_good,
+       min(m.fetched_at) AS first_fetched_at, max(m.fetched_at) AS last_fetched_at,
+       arg_max(m.http_status, (m.fetched_at, m.payload_id)) AS last_status
+FROM (SELECT DISTINCT ON (payload_id) * FROM feed_payloads) m JOIN reasons r USING (payload_id)
+GROUP BY m.start_date, m.end_date
+"""

@@ -71,3 +71,10 @@ def test_request_jobs_match_sql_on_odd_requests(spark, job, sql):
     got = (requests.request_windows(frame)[0] if job == "request_windows"
            else requests.request_audit(frame))
     assert_same_rows(rows_of(got), con.execute(sql).fetchall())
+
+
+def test_quarantine_and_fetch_audit_match_sql(spark, tables_dir):
+    assert_same_rows(rows_of(jobs.quarantine_bad_documents(spark, tables_dir)),
+                     _duck(tables_dir, feed_sql.QUARANTINE_REASONS_SQL))
+    assert_same_rows(rows_of(jobs.fetch_attempt_audit(spark, tables_dir)),
+                     _duck(tables_dir, feed_sql.FETCH_ATTEMPT_AUDIT_SQL))
