@@ -205,7 +205,8 @@ SELECT m.start_date, m.end_date, count(*) AS attempts,
        count(*) FILTER (WHERE r.reason IS NULL) AS good,
        count(*) FILTER (WHERE r.reason IS NOT NULL) AS failed,
        count(*) FILTER (WHERE r.reason IS NULL AND m.landed_at IS NOT NULL) AS landed_good,
-       min(m.fetched_at) AS first_fetched_at, max(m.fetched_at) AS last_fetched_at,
+       timezone('UTC', min(m.fetched_at)) AS first_fetched_at,
+       timezone('UTC', max(m.fetched_at)) AS last_fetched_at,
        arg_max(m.http_status, (m.fetched_at, m.payload_id)) AS last_status
 FROM (SELECT DISTINCT ON (payload_id) * FROM feed_payloads) m JOIN reasons r USING (payload_id)
 GROUP BY m.start_date, m.end_date
