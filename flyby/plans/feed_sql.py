@@ -211,3 +211,51 @@ SELECT m.start_date, m.end_date, count(*) AS attempts,
 FROM (SELECT DISTINCT ON (payload_id) * FROM feed_payloads) m JOIN reasons r USING (payload_id)
 GROUP BY m.start_date, m.end_date
 """
+
+# Record errors that make the local export refuse a batch.
+RECORD_ERRORS_SQL = bronze_sql() + """
+SELECT payload_id, feed_date, CAST(pos AS INTEGER) AS pos, id, error
+FROM (SELECT b.payload_id, b.feed_date, b.pos, b.id,
+             unnest([
+                 CASE WHEN NOT has_approach THEN 'no_approach' END,
+                 CASE WHEN has_approach AND b.velocity_kms IS NULL THEN 'bad_velocity' END,
+                 CASE WHEN b.diameter_km_min IS NULL OR b.diameter_km_max IS NULL
+                      THEN 'bad_diameter' END]) AS error
+      FROM bronze b
+      JOIN (SELECT payload_id, feed_date, pos,
+                   coalesce(json_type(rec, '$.close_approach_data') = 'ARRAY'
+                            AND json_array_length(rec, '$.close_approach_data') > 0, false)
+                       AS has_approach
+            FROM good_listings) l USING (payload_id, feed_date, pos))
+WHERE error IS NOT NULL
+"""
+
+# Ids listed more than once within one document, with their date keys.
+DUPLICATE_LISTINGS_SQL = bronze_sql() + """
+SELECT payload_id, id, count(*) AS n_listings, list_sort(list_distinct(list(feed_date))) AS feed_dates
+FROM bronze WHERE id IS NOT NULL
+GROUP BY payload_id, id HAVING count(*) > 1
+"""
+
+# Key violations of all good records against themselves and the stored rows.
+KEY_VIOLATIONS_SQL = bronze_sql() + """
+, batch AS (
+    SELECT CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS bid,
+           asteroid_name AS name
+    FROM bronze
+)
+SELECT 'null_id' AS violation, CAST(NULL AS VARCHAR) AS key, count(*) AS n_rows
+FROM batch WHERE bid IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'duplicate_id', CAST(bid AS VARCHAR), count(*) FROM batch
+WHERE bid IS NOT NULL GROUP BY bid HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_name', name, count(*) FROM batch
+WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+UNION ALL
+SELECT 'existing_id', CAST(bid AS VARCHAR), count(*) FROM batch
+WHERE bid IN (SELECT id FROM stored_approaches) GROUP BY bid
+UNION ALL
+SELECT 'existing_name', name, count(*) FROM batch
+WHERE name IN (SELECT name FROM stored_approaches WHERE name IS NOT NULL) GROUP BY name
+"""

@@ -22,12 +22,16 @@ CASES = [
     ("daily_report", feed_sql.DAILY_REPORT_SQL),
     ("approach_date_mismatch", feed_sql.APPROACH_DATE_MISMATCH_SQL),
     ("element_count_check", feed_sql.ELEMENT_COUNT_CHECK_SQL),
+    ("validate_records", feed_sql.RECORD_ERRORS_SQL),
+    ("duplicate_listings_report", feed_sql.DUPLICATE_LISTINGS_SQL),
+    ("check_keys", feed_sql.KEY_VIOLATIONS_SQL),
 ]
 
 
 def _duck(tables_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW feed_payloads AS SELECT * FROM read_parquet('{tables_dir}/feed_payloads.parquet')")
+    for name in ("feed_payloads", "stored_approaches"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
 
