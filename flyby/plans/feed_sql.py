@@ -259,3 +259,113 @@ UNION ALL
 SELECT 'existing_name', name, count(*) FROM batch
 WHERE name IN (SELECT name FROM stored_approaches WHERE name IS NOT NULL) GROUP BY name
 """
+
+
+def current_approaches_sql() -> str:
+    """Common table expressions up to ``current``: one row per (id, approach date).
+
+    The version kept is the listing from the latest fetched document, then
+    the greatest payload id, smallest date key and smallest list position.
+    """
+    return bronze_sql() + """
+, listed AS (
+    SELECT b.*, (b.diameter_km_min + b.diameter_km_max) / 2 AS avg_diameter_km,
+           json_extract_string(l.rec, '$.close_approach_data[0].orbiting_body') AS orbiting_body,
+           p.fetched_at
+    FROM bronze b
+    JOIN good_listings l USING (payload_id, feed_date, pos)
+    JOIN (SELECT DISTINCT ON (payload_id) payload_id, fetched_at FROM feed_payloads) p
+        USING (payload_id)
+    WHERE b.id IS NOT NULL
+      AND regexp_full_match(b.close_approach_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND TRY_CAST(b.close_approach_date AS DATE) IS NOT NULL
+),
+current AS (
+    SELECT id, close_approach_date, v.asteroid_name AS asteroid_name,
+           v.absolute_magnitude AS absolute_magnitude, v.avg_diameter_km AS avg_diameter_km,
+           v.is_hazardous AS is_hazardous, v.velocity_kms AS velocity_kms,
+           v.miss_distance_km AS miss_distance_km, v.orbiting_body AS orbiting_body,
+           v.payload_id AS payload_id, v.fetched_at AS fetched_at
+    FROM (SELECT id, close_approach_date,
+                 arg_min({'asteroid_name': asteroid_name, 'absolute_magnitude': absolute_magnitude,
+                          'avg_diameter_km': avg_diameter_km, 'is_hazardous': is_hazardous,
+                          'velocity_kms': velocity_kms, 'miss_distance_km': miss_distance_km,
+                          'orbiting_body': orbiting_body, 'payload_id': payload_id,
+                          'fetched_at': fetched_at},
+                         (-epoch_us(fetched_at), -payload_id, feed_date, pos)) AS v
+          FROM listed GROUP BY id, close_approach_date)
+)
+"""
+
+
+# The approach history: the current version of every (id, approach date).
+APPROACH_HISTORY_SQL = current_approaches_sql() + """
+SELECT id, close_approach_date, asteroid_name, absolute_magnitude, avg_diameter_km, is_hazardous,
+       velocity_kms, miss_distance_km, orbiting_body, payload_id,
+       timezone('UTC', fetched_at) AS fetched_at
+FROM current
+"""
+
+# Per object over its current approaches.
+OBJECT_PROFILE_SQL = current_approaches_sql() + """
+SELECT id, count(*) AS n_approaches, min(close_approach_date) AS first_approach_date,
+       max(close_approach_date) AS last_approach_date,
+       min(miss_distance_km) FILTER (WHERE NOT isnan(miss_distance_km)) AS min_miss_km,
+       max(velocity_kms) FILTER (WHERE NOT isnan(velocity_kms)) AS max_velocity_kms,
+       bool_or(is_hazardous) AS ever_hazardous
+FROM current GROUP BY id
+"""
+
+# Per approach date: approaches, hazardous, unknown flag and hazardous share.
+DAILY_HAZARD_SHARE_SQL = current_approaches_sql() + """
+SELECT close_approach_date, count(*) AS n_approaches,
+       count(*) FILTER (WHERE is_hazardous) AS n_hazardous,
+       count(*) FILTER (WHERE is_hazardous IS NULL) AS n_unknown,
+       CASE WHEN count(is_hazardous) > 0
+            THEN count(*) FILTER (WHERE is_hazardous) / count(is_hazardous) END AS hazardous_share
+FROM current GROUP BY close_approach_date
+"""
+
+# Current approaches per fixed diameter class.
+SIZE_CLASS_SQL = current_approaches_sql() + """
+SELECT size_class, count(*) AS n_approaches, count(DISTINCT id) AS n_objects,
+       count(*) FILTER (WHERE is_hazardous) AS n_hazardous
+FROM (SELECT *, CASE WHEN avg_diameter_km IS NULL OR isnan(avg_diameter_km) THEN 'unknown'
+                     WHEN avg_diameter_km >= 1 THEN 'ge_1'
+                     WHEN avg_diameter_km >= 0.5 THEN '0_5_1'
+                     WHEN avg_diameter_km >= 0.14 THEN '0_14_0_5'
+                     WHEN avg_diameter_km >= 0.05 THEN '0_05_0_14'
+                     WHEN avg_diameter_km >= 0.01 THEN '0_01_0_05'
+                     ELSE 'lt_0_01' END AS size_class
+      FROM current)
+GROUP BY size_class
+"""
+
+# Current approaches per half-magnitude bin.
+MAGNITUDE_HISTOGRAM_SQL = current_approaches_sql() + """
+SELECT floor(absolute_magnitude * 2) / 2 AS bin_start, count(*) AS n_approaches,
+       count(*) FILTER (WHERE is_hazardous) AS n_hazardous
+FROM current WHERE absolute_magnitude IS NOT NULL
+GROUP BY floor(absolute_magnitude * 2) / 2
+"""
+
+# The ten nearest and the ten fastest current approaches of each month.
+CLOSEST_APPROACHES_SQL = current_approaches_sql() + """
+SELECT month, CAST(rank AS INTEGER) AS rank, id, asteroid_name, close_approach_date,
+       miss_distance_km, velocity_kms, is_hazardous
+FROM (SELECT *, substr(close_approach_date, 1, 7) AS month,
+             row_number() OVER (PARTITION BY substr(close_approach_date, 1, 7)
+                                ORDER BY miss_distance_km, id, close_approach_date) AS rank
+      FROM current WHERE miss_distance_km IS NOT NULL AND NOT isnan(miss_distance_km))
+WHERE rank <= 10
+"""
+
+FASTEST_APPROACHES_SQL = current_approaches_sql() + """
+SELECT month, CAST(rank AS INTEGER) AS rank, id, close_approach_date, velocity_kms,
+       miss_distance_km
+FROM (SELECT *, substr(close_approach_date, 1, 7) AS month,
+             row_number() OVER (PARTITION BY substr(close_approach_date, 1, 7)
+                                ORDER BY velocity_kms DESC, id, close_approach_date) AS rank
+      FROM current WHERE velocity_kms IS NOT NULL AND NOT isnan(velocity_kms))
+WHERE rank <= 10
+"""

@@ -25,6 +25,13 @@ CASES = [
     ("validate_records", feed_sql.RECORD_ERRORS_SQL),
     ("duplicate_listings_report", feed_sql.DUPLICATE_LISTINGS_SQL),
     ("check_keys", feed_sql.KEY_VIOLATIONS_SQL),
+    ("approach_history_upsert", feed_sql.APPROACH_HISTORY_SQL),
+    ("object_approach_profile", feed_sql.OBJECT_PROFILE_SQL),
+    ("daily_hazard_share", feed_sql.DAILY_HAZARD_SHARE_SQL),
+    ("size_class_distribution", feed_sql.SIZE_CLASS_SQL),
+    ("magnitude_histogram", feed_sql.MAGNITUDE_HISTOGRAM_SQL),
+    ("closest_approaches_topk", feed_sql.CLOSEST_APPROACHES_SQL),
+    ("fastest_approaches_topk", feed_sql.FASTEST_APPROACHES_SQL),
 ]
 
 
