@@ -369,3 +369,75 @@ FROM (SELECT *, substr(close_approach_date, 1, 7) AS month,
       FROM current WHERE velocity_kms IS NOT NULL AND NOT isnan(velocity_kms))
 WHERE rank <= 10
 """
+
+# Every approach of every listed record, with its place in the document.
+ALL_APPROACHES_SQL = good_listings_sql() + """
+, approaches AS (
+    SELECT payload_id, feed_date, pos, json_extract_string(rec, '$.id') AS id,
+           unnest(json_extract(rec, '$.close_approach_data[*]')) AS a,
+           generate_subscripts(json_extract(rec, '$.close_approach_data[*]'), 1) - 1 AS approach_pos
+    FROM good_listings
+    WHERE json_type(rec, '$.close_approach_data') = 'ARRAY'
+),
+typed AS (
+    SELECT payload_id, feed_date, pos, approach_pos, id,
+           json_extract_string(a, '$.close_approach_date') AS close_approach_date,
+           json_extract_string(a, '$.relative_velocity.kilometers_per_second') AS v,
+           json_extract_string(a, '$.miss_distance.kilometers') AS m,
+           json_extract_string(a, '$.orbiting_body') AS orbiting_body
+    FROM approaches
+)
+SELECT payload_id, feed_date, CAST(pos AS INTEGER) AS pos,
+       CAST(approach_pos AS INTEGER) AS approach_pos, id, close_approach_date,
+       CASE WHEN v = 'NaN' THEN CAST('NaN' AS DOUBLE)
+            WHEN regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(v AS DOUBLE) END AS velocity_kms,
+       CASE WHEN m = 'NaN' THEN CAST('NaN' AS DOUBLE)
+            WHEN regexp_full_match(m, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(m AS DOUBLE) END AS miss_distance_km,
+       orbiting_body
+FROM typed
+"""
+
+# Daily current approaches with a trailing seven-day total over every date.
+ROLLING_7DAY_SQL = current_approaches_sql() + """
+, daily AS (
+    SELECT CAST(close_approach_date AS DATE) AS d, count(*) AS n FROM current GROUP BY 1
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM daily
+)
+SELECT c.d AS approach_date, coalesce(x.n, 0) AS n_approaches,
+       (SELECT coalesce(sum(n), 0) FROM daily w WHERE w.d BETWEEN c.d - 6 AND c.d) AS trailing_7d
+FROM calendar c LEFT JOIN daily x ON x.d = c.d
+"""
+
+# Exact nearest-rank 10th, 50th and 90th percentile miss distance per month.
+MISS_DISTANCE_PERCENTILES_SQL = current_approaches_sql() + """
+, ranked AS (
+    SELECT substr(close_approach_date, 1, 7) AS month, miss_distance_km AS v,
+           row_number() OVER (PARTITION BY substr(close_approach_date, 1, 7)
+                              ORDER BY miss_distance_km) AS r,
+           count(*) OVER (PARTITION BY substr(close_approach_date, 1, 7)) AS n
+    FROM current WHERE miss_distance_km IS NOT NULL AND NOT isnan(miss_distance_km)
+)
+SELECT month, n AS n_values,
+       max(v) FILTER (WHERE r = (10 * n + 99) // 100) AS p10,
+       max(v) FILTER (WHERE r = (50 * n + 99) // 100) AS p50,
+       max(v) FILTER (WHERE r = (90 * n + 99) // 100) AS p90
+FROM ranked GROUP BY month, n
+"""
+
+# Names used by several ids and ids listed under several names.
+NAME_ID_CONFLICTS_SQL = bronze_sql() + """
+, pairs AS (
+    SELECT DISTINCT id, asteroid_name FROM bronze
+    WHERE id IS NOT NULL AND asteroid_name IS NOT NULL
+)
+SELECT 'name_many_ids' AS kind, asteroid_name AS key, count(*) AS n_members,
+       list_sort(list(id)) AS members
+FROM pairs GROUP BY asteroid_name HAVING count(*) > 1
+UNION ALL
+SELECT 'id_many_names', id, count(*), list_sort(list(asteroid_name))
+FROM pairs GROUP BY id HAVING count(*) > 1
+"""

@@ -32,6 +32,10 @@ CASES = [
     ("magnitude_histogram", feed_sql.MAGNITUDE_HISTOGRAM_SQL),
     ("closest_approaches_topk", feed_sql.CLOSEST_APPROACHES_SQL),
     ("fastest_approaches_topk", feed_sql.FASTEST_APPROACHES_SQL),
+    ("all_approaches_flat", feed_sql.ALL_APPROACHES_SQL),
+    ("rolling_7day_trends", feed_sql.ROLLING_7DAY_SQL),
+    ("miss_distance_percentiles", feed_sql.MISS_DISTANCE_PERCENTILES_SQL),
+    ("name_id_conflicts", feed_sql.NAME_ID_CONFLICTS_SQL),
 ]
 
 
