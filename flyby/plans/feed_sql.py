@@ -441,3 +441,69 @@ UNION ALL
 SELECT 'id_many_names', id, count(*), list_sort(list(asteroid_name))
 FROM pairs GROUP BY id HAVING count(*) > 1
 """
+
+# Landed snapshots that landed after a snapshot of a later run date.
+LATE_LANDINGS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT ON (payload_id) payload_id, run_date, fetched_at, landed_at
+    FROM feed_payloads WHERE landed_at IS NOT NULL
+)
+SELECT a.payload_id, a.run_date, timezone('UTC', a.landed_at) AS landed_at,
+       max(b.run_date) AS newer_run_date,
+       CAST(floor((epoch_us(a.landed_at) - epoch_us(a.fetched_at)) / 86400000000.0) AS INTEGER)
+           AS lag_days
+FROM landed a JOIN landed b ON b.run_date > a.run_date AND b.landed_at < a.landed_at
+GROUP BY a.payload_id, a.run_date, a.landed_at, a.fetched_at
+"""
+
+# Newest good landed snapshot of each fetched window and its size.
+LATEST_SNAPSHOT_SQL = good_listings_sql() + """
+, meta AS (
+    SELECT DISTINCT ON (payload_id) payload_id, start_date, end_date, fetched_at
+    FROM feed_payloads WHERE payload_id IN (SELECT payload_id FROM good_docs)
+),
+sizes AS (
+    SELECT payload_id, count(*) AS n_records,
+           count(DISTINCT json_extract_string(rec, '$.id')) AS n_objects
+    FROM good_listings GROUP BY payload_id
+),
+docs_sized AS (
+    SELECT m.*, coalesce(s.n_records, 0) AS n_records, coalesce(s.n_objects, 0) AS n_objects
+    FROM meta m LEFT JOIN sizes s USING (payload_id)
+)
+SELECT start_date, end_date, w.payload_id, timezone('UTC', w.fetched_at) AS fetched_at,
+       w.n_records, w.n_objects
+FROM (SELECT start_date, end_date,
+             arg_max({'payload_id': payload_id, 'fetched_at': fetched_at,
+                      'n_records': n_records, 'n_objects': n_objects},
+                     (fetched_at, payload_id)) AS w
+      FROM docs_sized GROUP BY start_date, end_date)
+"""
+
+# Runs of calendar dates that no good landed snapshot covers.
+COVERAGE_GAPS_SQL = good_listings_sql() + """
+, parsed AS (
+    SELECT DISTINCT ON (payload_id) payload_id,
+           CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(start_date AS DATE) END AS s,
+           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(end_date AS DATE) END AS e
+    FROM feed_payloads
+),
+covered AS (
+    SELECT DISTINCT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d
+    FROM parsed
+    WHERE payload_id IN (SELECT payload_id FROM good_docs) AND s IS NOT NULL AND e IS NOT NULL
+      AND s <= e
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series((SELECT min(s) FROM parsed), (SELECT max(e) FROM parsed),
+                                       INTERVAL 1 DAY)) AS DATE) AS d
+),
+gaps AS (
+    SELECT d, d - CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS island
+    FROM calendar WHERE d NOT IN (SELECT d FROM covered)
+)
+SELECT min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS n_days
+FROM gaps GROUP BY island
+"""

@@ -36,6 +36,9 @@ CASES = [
     ("rolling_7day_trends", feed_sql.ROLLING_7DAY_SQL),
     ("miss_distance_percentiles", feed_sql.MISS_DISTANCE_PERCENTILES_SQL),
     ("name_id_conflicts", feed_sql.NAME_ID_CONFLICTS_SQL),
+    ("late_landings_report", feed_sql.LATE_LANDINGS_SQL),
+    ("latest_snapshot_per_window", feed_sql.LATEST_SNAPSHOT_SQL),
+    ("window_coverage_gaps", feed_sql.COVERAGE_GAPS_SQL),
 ]
 
 
