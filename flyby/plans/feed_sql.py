@@ -507,3 +507,37 @@ gaps AS (
 SELECT min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS n_days
 FROM gaps GROUP BY island
 """
+
+def _num_differs(a: str, b: str) -> str:
+    """Two doubles differ: NULL only equals NULL, NaN only NaN, else relative 1e-9."""
+    return (f"(CASE WHEN {a} IS NULL AND {b} IS NULL THEN false "
+            f"WHEN {a} IS NULL OR {b} IS NULL THEN true "
+            f"WHEN isnan({a}) AND isnan({b}) THEN false "
+            f"WHEN isnan({a}) OR isnan({b}) THEN true "
+            f"ELSE abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b})) END)")
+
+
+# Each stored relational row against the current feed version of its approach.
+STORED_DRIFT_SQL = current_approaches_sql() + f"""
+, joined AS (
+    SELECT s.*, c.id AS c_id, c.asteroid_name, c.absolute_magnitude AS c_mag,
+           c.avg_diameter_km AS c_diam, c.is_hazardous AS c_haz, c.velocity_kms AS c_vel,
+           c.miss_distance_km AS c_dist
+    FROM stored_approaches s
+    LEFT JOIN current c
+        ON c.id = CAST(s.id AS VARCHAR)
+       AND c.close_approach_date = strftime(s.close_approach_date, '%Y-%m-%d')
+)
+SELECT id, c_id IS NOT NULL AS matched,
+       CASE WHEN c_id IS NOT NULL THEN name IS DISTINCT FROM asteroid_name END AS name_differs,
+       CASE WHEN c_id IS NOT NULL THEN {_num_differs("absolute_magnitude", "c_mag")} END
+           AS magnitude_differs,
+       CASE WHEN c_id IS NOT NULL THEN {_num_differs("est_diameter_km_min_avg", "c_diam")} END
+           AS diameter_differs,
+       CASE WHEN c_id IS NOT NULL THEN is_hazardous IS DISTINCT FROM c_haz END AS hazard_differs,
+       CASE WHEN c_id IS NOT NULL THEN {_num_differs("velocity_km_s", "c_vel")} END
+           AS velocity_differs,
+       CASE WHEN c_id IS NOT NULL THEN {_num_differs("miss_distance_km", "c_dist")} END
+           AS distance_differs
+FROM joined
+"""

@@ -39,6 +39,7 @@ CASES = [
     ("late_landings_report", feed_sql.LATE_LANDINGS_SQL),
     ("latest_snapshot_per_window", feed_sql.LATEST_SNAPSHOT_SQL),
     ("window_coverage_gaps", feed_sql.COVERAGE_GAPS_SQL),
+    ("stored_vs_feed_drift", feed_sql.STORED_DRIFT_SQL),
 ]
 
 
