@@ -541,3 +541,20 @@ SELECT id, c_id IS NOT NULL AS matched,
            AS distance_differs
 FROM joined
 """
+
+# Each object's nearest approach over every listed approach.
+NEAREST_APPROACH_SQL = f"""
+WITH flat AS ({ALL_APPROACHES_SQL})
+SELECT id, b.close_approach_date AS close_approach_date, b.orbiting_body AS orbiting_body,
+       b.miss_distance_km AS miss_distance_km, b.velocity_kms AS velocity_kms, n_approach_dates
+FROM (SELECT id,
+             arg_min({{'close_approach_date': close_approach_date, 'orbiting_body': orbiting_body,
+                      'miss_distance_km': miss_distance_km, 'velocity_kms': velocity_kms}},
+                     (miss_distance_km, close_approach_date IS NULL, close_approach_date,
+                      orbiting_body IS NULL, orbiting_body, velocity_kms IS NULL, velocity_kms))
+                 AS b,
+             count(DISTINCT close_approach_date) AS n_approach_dates
+      FROM flat
+      WHERE id IS NOT NULL AND miss_distance_km IS NOT NULL AND NOT isnan(miss_distance_km)
+      GROUP BY id)
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("latest_snapshot_per_window", feed_sql.LATEST_SNAPSHOT_SQL),
     ("window_coverage_gaps", feed_sql.COVERAGE_GAPS_SQL),
     ("stored_vs_feed_drift", feed_sql.STORED_DRIFT_SQL),
+    ("nearest_approach_per_object", feed_sql.NEAREST_APPROACH_SQL),
 ]
 
 
