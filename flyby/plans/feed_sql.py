@@ -558,3 +558,59 @@ FROM (SELECT id,
       WHERE id IS NOT NULL AND miss_distance_km IS NOT NULL AND NOT isnan(miss_distance_km)
       GROUP BY id)
 """
+
+
+def _per_document_sql() -> str:
+    """CTEs up to ``per_doc``: per (id, document) the silver values of the id's
+    first listing in it (smallest date key, then position), with fetch time."""
+    return bronze_sql() + """
+, per_doc AS (
+    SELECT id, payload_id, fetched_at, v.asteroid_name AS asteroid_name,
+           v.absolute_magnitude AS absolute_magnitude, v.avg_diameter_km AS avg_diameter_km,
+           v.is_hazardous AS is_hazardous
+    FROM (SELECT b.id, b.payload_id, p.fetched_at,
+                 arg_min({'asteroid_name': b.asteroid_name,
+                          'absolute_magnitude': b.absolute_magnitude,
+                          'avg_diameter_km': (b.diameter_km_min + b.diameter_km_max) / 2,
+                          'is_hazardous': b.is_hazardous}, (b.feed_date, b.pos)) AS v
+          FROM bronze b
+          JOIN (SELECT DISTINCT ON (payload_id) payload_id, fetched_at FROM feed_payloads) p
+              USING (payload_id)
+          WHERE b.id IS NOT NULL
+          GROUP BY b.id, b.payload_id, p.fetched_at)
+)
+"""
+
+
+# Every change of an object's non-NULL hazard flag between its documents.
+HAZARD_FLIPS_SQL = _per_document_sql() + """
+SELECT id, payload_id, timezone('UTC', fetched_at) AS fetched_at, from_flag,
+       is_hazardous AS to_flag
+FROM (SELECT *, lag(is_hazardous) OVER (PARTITION BY id ORDER BY fetched_at, payload_id)
+                    AS from_flag
+      FROM per_doc WHERE is_hazardous IS NOT NULL)
+WHERE from_flag IS NOT NULL AND from_flag <> is_hazardous
+"""
+
+# Type-2 versions of each object's name, magnitude, diameter and hazard flag.
+OBJECT_VERSIONS_SQL = _per_document_sql() + """
+, flagged AS (
+    SELECT *, lag({'n': asteroid_name, 'm': absolute_magnitude, 'd': avg_diameter_km,
+                   'h': is_hazardous})
+                  OVER (PARTITION BY id ORDER BY fetched_at, payload_id) AS prev
+    FROM per_doc
+),
+starts AS (
+    SELECT * FROM flagged
+    WHERE prev IS NULL
+       OR prev.n IS DISTINCT FROM asteroid_name OR prev.m IS DISTINCT FROM absolute_magnitude
+       OR prev.d IS DISTINCT FROM avg_diameter_km OR prev.h IS DISTINCT FROM is_hazardous
+)
+SELECT id, timezone('UTC', fetched_at) AS valid_from,
+       timezone('UTC', lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, payload_id))
+           AS valid_to,
+       asteroid_name, absolute_magnitude, avg_diameter_km, is_hazardous,
+       lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, payload_id) IS NULL
+           AS is_current
+FROM starts
+"""

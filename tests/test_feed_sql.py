@@ -41,6 +41,8 @@ CASES = [
     ("window_coverage_gaps", feed_sql.COVERAGE_GAPS_SQL),
     ("stored_vs_feed_drift", feed_sql.STORED_DRIFT_SQL),
     ("nearest_approach_per_object", feed_sql.NEAREST_APPROACH_SQL),
+    ("hazard_flag_flips", feed_sql.HAZARD_FLIPS_SQL),
+    ("object_attribute_scd2", feed_sql.OBJECT_VERSIONS_SQL),
 ]
 
 
