@@ -614,3 +614,70 @@ SELECT id, timezone('UTC', fetched_at) AS valid_from,
            AS is_current
 FROM starts
 """
+
+# Per calendar date, the count from the newest snapshot whose window covers it.
+DAILY_TRENDS_HISTORY_SQL = bronze_sql() + """
+, windows AS (
+    SELECT DISTINCT ON (payload_id) payload_id, fetched_at,
+           CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(start_date AS DATE) END AS s,
+           CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(end_date AS DATE) END AS e
+    FROM feed_payloads WHERE payload_id IN (SELECT payload_id FROM good_docs)
+),
+covering AS (
+    SELECT d AS approach_date, arg_max(payload_id, (fetched_at, payload_id)) AS payload_id
+    FROM (SELECT payload_id, fetched_at,
+                 CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d
+          FROM windows WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e)
+    GROUP BY d
+)
+SELECT c.approach_date, c.payload_id,
+       (SELECT count(*) FROM bronze b
+        WHERE b.payload_id = c.payload_id
+          AND b.close_approach_date = strftime(c.approach_date, '%Y-%m-%d')) AS object_count
+FROM covering c
+"""
+
+# Approaches added, removed or changed versus the previous snapshot of a window.
+SNAPSHOT_DIFF_SQL = bronze_sql() + """
+, meta AS (
+    SELECT DISTINCT ON (payload_id) payload_id, start_date, end_date, fetched_at
+    FROM feed_payloads WHERE payload_id IN (SELECT payload_id FROM good_docs)
+),
+pairs AS (
+    SELECT * FROM (SELECT start_date, end_date, payload_id,
+                          lag(payload_id) OVER (PARTITION BY start_date, end_date
+                                                ORDER BY fetched_at, payload_id) AS prev_payload_id
+                   FROM meta)
+    WHERE prev_payload_id IS NOT NULL
+),
+keyed AS (
+    SELECT payload_id, id, close_approach_date,
+           arg_min({'n': asteroid_name, 'm': absolute_magnitude, 'v': velocity_kms,
+                    'd': miss_distance_km, 'h': is_hazardous,
+                    'a': (diameter_km_min + diameter_km_max) / 2}, (feed_date, pos)) AS v
+    FROM bronze WHERE id IS NOT NULL AND close_approach_date IS NOT NULL
+    GROUP BY payload_id, id, close_approach_date
+),
+cur AS (SELECT p.*, k.id, k.close_approach_date, k.v FROM pairs p JOIN keyed k USING (payload_id)),
+old AS (
+    SELECT p.*, k.id, k.close_approach_date, k.v
+    FROM pairs p JOIN keyed k ON k.payload_id = p.prev_payload_id
+)
+SELECT coalesce(c.start_date, o.start_date) AS start_date,
+       coalesce(c.end_date, o.end_date) AS end_date,
+       coalesce(c.payload_id, o.payload_id) AS payload_id,
+       coalesce(c.prev_payload_id, o.prev_payload_id) AS prev_payload_id,
+       coalesce(c.id, o.id) AS id,
+       coalesce(c.close_approach_date, o.close_approach_date) AS close_approach_date,
+       CASE WHEN o.v IS NULL THEN 'added' WHEN c.v IS NULL THEN 'removed' ELSE 'changed' END
+           AS change
+FROM cur c FULL OUTER JOIN old o
+    ON c.payload_id = o.payload_id AND c.id = o.id
+   AND c.close_approach_date = o.close_approach_date
+WHERE o.v IS NULL OR c.v IS NULL
+   OR c.v.n IS DISTINCT FROM o.v.n OR c.v.m IS DISTINCT FROM o.v.m
+   OR c.v.v IS DISTINCT FROM o.v.v OR c.v.d IS DISTINCT FROM o.v.d
+   OR c.v.h IS DISTINCT FROM o.v.h OR c.v.a IS DISTINCT FROM o.v.a
+"""

@@ -43,6 +43,8 @@ CASES = [
     ("nearest_approach_per_object", feed_sql.NEAREST_APPROACH_SQL),
     ("hazard_flag_flips", feed_sql.HAZARD_FLIPS_SQL),
     ("object_attribute_scd2", feed_sql.OBJECT_VERSIONS_SQL),
+    ("daily_trends_history", feed_sql.DAILY_TRENDS_HISTORY_SQL),
+    ("snapshot_diff", feed_sql.SNAPSHOT_DIFF_SQL),
 ]
 
 
