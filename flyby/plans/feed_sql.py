@@ -681,3 +681,46 @@ WHERE o.v IS NULL OR c.v IS NULL
    OR c.v.v IS DISTINCT FROM o.v.v OR c.v.d IS DISTINCT FROM o.v.d
    OR c.v.h IS DISTINCT FROM o.v.h OR c.v.a IS DISTINCT FROM o.v.a
 """
+
+# Bronze rows tagged with document, date key and list position.
+TAGGED_BRONZE_SQL = bronze_sql() + f"""
+SELECT payload_id, feed_date, CAST(pos AS INTEGER) AS pos, {BRONZE_COLUMNS} FROM bronze
+"""
+
+# Distinct ids per known approach date over all good landed documents.
+DISTINCT_IDS_PER_DAY_SQL = bronze_sql() + """
+SELECT close_approach_date, count(DISTINCT id) AS n_objects
+FROM bronze WHERE close_approach_date IS NOT NULL AND id IS NOT NULL
+GROUP BY close_approach_date
+"""
+
+# A stored bronze table with a legacy column, overwritten by silver rows.
+MERGED_LAYER_SQL = bronze_sql() + """
+SELECT id, asteroid_name, absolute_magnitude, CAST(NULL AS DOUBLE) AS diameter_km_min,
+       CAST(NULL AS DOUBLE) AS diameter_km_max, close_approach_date, velocity_kms,
+       miss_distance_km, is_hazardous, CAST(NULL AS VARCHAR) AS legacy_note,
+       (diameter_km_min + diameter_km_max) / 2 AS avg_diameter_km
+FROM bronze
+"""
+
+# Bronze row counts of each landed good document.
+RECORDS_PER_DOCUMENT_SQL = good_listings_sql() + """
+SELECT g.payload_id, count(l.pos) AS n_records
+FROM good_docs g LEFT JOIN good_listings l USING (payload_id)
+GROUP BY g.payload_id
+"""
+
+# The newest good response per run date, as landed: its id and character count.
+LANDED_PER_RUN_DATE_SQL = good_listings_sql(landed_only=False) + """
+SELECT run_date, w.payload_id AS payload_id, CAST(length(w.body) AS BIGINT) AS body_chars
+FROM (SELECT run_date,
+             arg_max({'payload_id': payload_id,
+                      'body': regexp_replace(body, '\\r\\n|\\r|\\n', ' ', 'g')},
+                     (fetched_at, payload_id)) AS w
+      FROM (SELECT DISTINCT ON (payload_id) * FROM feed_payloads)
+      WHERE payload_id IN (SELECT payload_id FROM good_docs)
+      GROUP BY run_date)
+"""
+
+# The stored relational rows, read back after create, load, create again.
+STORED_ROWS_SQL = "SELECT * FROM stored_approaches"

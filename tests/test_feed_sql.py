@@ -45,6 +45,16 @@ CASES = [
     ("object_attribute_scd2", feed_sql.OBJECT_VERSIONS_SQL),
     ("daily_trends_history", feed_sql.DAILY_TRENDS_HISTORY_SQL),
     ("snapshot_diff", feed_sql.SNAPSHOT_DIFF_SQL),
+    ("export_processed_csv", feed_sql.PROCESSED_ROWS_SQL),
+    ("export_processed_parquet", feed_sql.PROCESSED_ROWS_SQL),
+    ("merge_schema_overwrite", feed_sql.MERGED_LAYER_SQL),
+    ("relational_table_create", feed_sql.STORED_ROWS_SQL),
+    ("land_raw_payloads", feed_sql.LANDED_PER_RUN_DATE_SQL),
+]
+
+STREAM_CASES = [
+    ("incremental_bronze_append", feed_sql.TAGGED_BRONZE_SQL),
+    ("streaming_daily_objects", feed_sql.DISTINCT_IDS_PER_DAY_SQL),
 ]
 
 
@@ -102,3 +112,10 @@ def test_quarantine_and_fetch_audit_match_sql(spark, tables_dir):
                      _duck(tables_dir, feed_sql.QUARANTINE_REASONS_SQL))
     assert_same_rows(rows_of(jobs.fetch_attempt_audit(spark, tables_dir)),
                      _duck(tables_dir, feed_sql.FETCH_ATTEMPT_AUDIT_SQL))
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_job_matches_sql(spark, tables_dir, job, sql):
+    from flyby.plans import stream_jobs
+
+    assert_same_rows(rows_of(getattr(stream_jobs, job)(spark, tables_dir)), _duck(tables_dir, sql))
