@@ -724,3 +724,60 @@ FROM (SELECT run_date,
 
 # The stored relational rows, read back after create, load, create again.
 STORED_ROWS_SQL = "SELECT * FROM stored_approaches"
+
+# Requested windows that no good landed document covers yet.
+BACKFILL_PLAN_SQL = good_listings_sql() + f"""
+, windows AS ({REQUEST_WINDOWS_SQL}),
+covered AS (
+    SELECT DISTINCT start_date, end_date FROM feed_payloads
+    WHERE payload_id IN (SELECT payload_id FROM good_docs)
+)
+SELECT w.start_date, w.end_date, count(DISTINCT w.request_id) AS n_requests,
+       min(w.request_id) AS first_request_id
+FROM windows w
+WHERE NOT EXISTS (SELECT 1 FROM covered c
+                  WHERE c.start_date = w.start_date AND c.end_date = w.end_date)
+GROUP BY w.start_date, w.end_date
+"""
+
+# First listing of every id over landed good documents, earliest landing first.
+FIRST_SEEN_OBJECTS_SQL = bronze_sql() + """
+SELECT id, w.p AS first_payload_id, timezone('UTC', w.l) AS first_landed_at,
+       w.f AS first_feed_date
+FROM (SELECT b.id, arg_min({'p': b.payload_id, 'l': m.landed_at, 'f': b.feed_date},
+                           (m.landed_at, b.payload_id, b.feed_date)) AS w
+      FROM bronze b
+      JOIN (SELECT DISTINCT ON (payload_id) payload_id, landed_at FROM feed_payloads) m
+          USING (payload_id)
+      WHERE b.id IS NOT NULL
+      GROUP BY b.id)
+"""
+
+# One alert per close hazardous approach, from its earliest landed listing.
+HAZARD_ALERTS_SQL = bronze_sql() + """
+SELECT id, close_approach_date, w.p AS payload_id, timezone('UTC', w.l) AS landed_at,
+       w.m AS miss_distance_km, w.v AS velocity_kms
+FROM (SELECT b.id, b.close_approach_date,
+             arg_min({'p': b.payload_id, 'l': m.landed_at, 'm': b.miss_distance_km,
+                      'v': b.velocity_kms},
+                     (m.landed_at, b.payload_id, b.feed_date, b.pos)) AS w
+      FROM bronze b
+      JOIN (SELECT DISTINCT ON (payload_id) payload_id, landed_at FROM feed_payloads) m
+          USING (payload_id)
+      WHERE b.id IS NOT NULL AND b.close_approach_date IS NOT NULL AND b.is_hazardous
+        AND b.miss_distance_km IS NOT NULL AND NOT isnan(b.miss_distance_km)
+        AND b.miss_distance_km <= 7479893.535
+      GROUP BY b.id, b.close_approach_date)
+"""
+
+# Daily trends of the newest good landed snapshot (greatest run date, landing, id).
+NEWEST_SNAPSHOT_TRENDS_SQL = bronze_sql() + """
+, newest AS (
+    SELECT arg_max(payload_id, (run_date, landed_at, payload_id)) AS payload_id
+    FROM (SELECT DISTINCT ON (payload_id) * FROM feed_payloads)
+    WHERE payload_id IN (SELECT payload_id FROM good_docs)
+)
+SELECT close_approach_date, count(*) AS object_count
+FROM bronze WHERE payload_id = (SELECT payload_id FROM newest)
+GROUP BY close_approach_date
+"""

@@ -50,17 +50,21 @@ CASES = [
     ("merge_schema_overwrite", feed_sql.MERGED_LAYER_SQL),
     ("relational_table_create", feed_sql.STORED_ROWS_SQL),
     ("land_raw_payloads", feed_sql.LANDED_PER_RUN_DATE_SQL),
+    ("backfill_plan", feed_sql.BACKFILL_PLAN_SQL),
 ]
 
 STREAM_CASES = [
     ("incremental_bronze_append", feed_sql.TAGGED_BRONZE_SQL),
     ("streaming_daily_objects", feed_sql.DISTINCT_IDS_PER_DAY_SQL),
+    ("streaming_new_objects", feed_sql.FIRST_SEEN_OBJECTS_SQL),
+    ("streaming_hazard_alerts", feed_sql.HAZARD_ALERTS_SQL),
+    ("snapshot_refresh_stream", feed_sql.NEWEST_SNAPSHOT_TRENDS_SQL),
 ]
 
 
 def _duck(tables_dir: str, sql: str):
     con = duckdb.connect()
-    for name in ("feed_payloads", "stored_approaches"):
+    for name in ("feed_payloads", "stored_approaches", "backfill_requests"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
