@@ -781,3 +781,27 @@ SELECT close_approach_date, count(*) AS object_count
 FROM bronze WHERE payload_id = (SELECT payload_id FROM newest)
 GROUP BY close_approach_date
 """
+
+# Processed rows coerced to the relational types, with failed conversions.
+RELATIONAL_ROWS_SQL = f"""
+WITH processed AS ({PROCESSED_ROWS_SQL}),
+typed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS t_id,
+           CASE WHEN regexp_full_match(close_approach_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN TRY_CAST(close_approach_date AS DATE) END AS t_date,
+           CASE WHEN miss_distance_km = 'NaN' THEN CAST('NaN' AS DOUBLE)
+                WHEN regexp_full_match(miss_distance_km,
+                                       '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN CAST(miss_distance_km AS DOUBLE) END AS t_dist
+    FROM processed
+)
+SELECT t_id AS id, name, absolute_magnitude, est_diameter_km_min_avg, is_hazardous,
+       t_date AS close_approach_date, t_dist AS miss_distance_km, velocity_km_s, orbiting_body,
+       list_filter([CASE WHEN id IS NOT NULL AND t_id IS NULL THEN 'id' END,
+                    CASE WHEN close_approach_date IS NOT NULL AND t_date IS NULL
+                         THEN 'close_approach_date' END,
+                    CASE WHEN miss_distance_km IS NOT NULL AND t_dist IS NULL
+                         THEN 'miss_distance_km' END], lambda x: x IS NOT NULL) AS cast_errors
+FROM typed
+"""

@@ -51,6 +51,7 @@ CASES = [
     ("relational_table_create", feed_sql.STORED_ROWS_SQL),
     ("land_raw_payloads", feed_sql.LANDED_PER_RUN_DATE_SQL),
     ("backfill_plan", feed_sql.BACKFILL_PLAN_SQL),
+    ("to_relational", feed_sql.RELATIONAL_ROWS_SQL),
 ]
 
 STREAM_CASES = [
