@@ -1,14 +1,13 @@
 """Language identification by character language models.
 
-Each language gets an interpolated Kneser-Ney model over letter n-grams.  A
-text gets the language whose model needs the fewest bits per letter.  A text
+Each language gets an interpolated Kneser-Ney model over the letters of words,
+each word with the spaces around it.  A text gets the language whose model needs the fewest bits per letter.  A text
 that even the best model finds much harder than it found unseen texts of its
 language is rejected as being in no known language.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,27 +20,24 @@ from pyspark.sql import functions as F
 
 from flyby.llm.hash_arrays import find, hash_of
 from flyby.llm.storage import stored
+from flyby.llm.words import letter_words
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
-CHARS_AT_ONCE = 500_000
+MAX_REMEMBERED = 300_000
 # Of the sampled texts, every fifth is kept from the counts and sets the
 # rejection limits and the scale of the scores.
 CALIBRATION_FOLDS = 5
 
 
-def letters_of(text: str | None) -> str:
-    """Lower-cased letters with one space for all else, and a space at both ends.
-
-    Empty if the text has no letter.
-    """
-    letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {letters} " if any(map(str.isalpha, letters)) else ""
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased words of a text; none if no letter is among them, only other numerals."""
+    words = letter_words(text)
+    return words if any(c.isalpha() for word in words for c in word) else []
 
 
-def gram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
-    """Hash of the n-gram that ends at each position from ``order - 1`` on."""
-    return hash_of(*(codes[i:len(codes) - order + 1 + i] for i in range(order)))
+def padded(word: str, order: int) -> str:
+    """A word with a space after it and enough before it for the first letter's n-gram."""
+    return f"{' ' * (order - 1)}{word} "
 
 
 @dataclass
@@ -60,54 +56,80 @@ class LanguageModel:
     limits: np.ndarray = field(default_factory=lambda: np.empty((0, 3)))
     scale: float = 1.0
 
-    def log_likelihood(self, letters: str) -> tuple[np.ndarray, int]:
-        """Sum of log-probabilities per language, and the number of letters scored."""
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row per word: its log-probability in each language, with the space after it."""
         top = len(self.grams)
-        codes = np.frombuffer((" " * (top - 2) + letters).encode("utf-32-le"), np.uint32)
-        total = np.zeros(len(self.languages))
-        for start in range(top - 1, len(codes), CHARS_AT_ONCE):
-            part = codes[start - top + 1:start + CHARS_AT_ONCE]
-            by_order = [gram_hashes(part, k + 1) for k in range(top)]
-            pending = np.arange(top - 1, len(part))
-            for k in reversed(range(top)):
-                at, known = find(self.grams[k][0], by_order[k][pending - k])
-                total += self.grams[k][1][at[known]].sum(axis=0, dtype=np.float64)
-                pending = pending[~known]
-                if k:
-                    at, known = find(self.backoffs[k][0], by_order[k - 1][pending - k])
-                    total += self.backoffs[k][1][at[known]].sum(axis=0, dtype=np.float64)
-            total += len(pending) * self.unseen
-        return total, len(codes) - top + 1
+        codes = np.frombuffer("".join(padded(w, top) for w in words).encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        starts = np.cumsum(lengths) - lengths
+        ends = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(words) + 1) * (top - 1), lengths)
+        scores = np.zeros((len(ends), len(self.languages)))
+        pending = np.arange(len(ends))
+        for k in reversed(range(top)):
+            at, known = find(self.grams[k][0], hash_of(*(codes[ends[pending] - i] for i in range(k, -1, -1))))
+            scores[pending[known]] += self.grams[k][1][at[known]]
+            pending = pending[~known]
+            if k:
+                at, known = find(self.backoffs[k][0], hash_of(*(codes[ends[pending] - i] for i in range(k, 0, -1))))
+                scores[pending[known]] += self.backoffs[k][1][at[known]]
+        scores[pending] += self.unseen
+        return np.add.reduceat(scores, starts)
+
+    def limit(self, language: int, n: int) -> float:
+        """Most bits per letter that ``n`` letters of a language may need."""
+        if not len(self.limits):
+            return np.inf
+        mean, spread, noise = self.limits[language]
+        return mean + 6 * np.sqrt(spread ** 2 + noise ** 2 / n) + 1.0
+
+
+class Identifier:
+    """Applies a model to texts and remembers the scores of words."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.slots: dict[str, int] = {}
+        self.scores = np.empty((0, len(model.languages)))
+
+    def log_likelihood(self, words: list[str]) -> np.ndarray:
+        """Log-probability of the words in each language."""
+        new = list(set(words).difference(self.slots))
+        if len(self.slots) + len(new) > MAX_REMEMBERED:
+            self.slots, new = {}, list(set(words))
+        if new:
+            first = len(self.slots)
+            self.slots.update(zip(new, range(first, first + len(new))))
+            if len(self.slots) > len(self.scores):
+                self.scores = np.concatenate([self.scores, np.empty((2 * len(self.slots), self.scores.shape[1]))])
+            self.scores[first:first + len(new)] = self.model.score_words(new)
+        return self.scores[np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))].sum(axis=0)
 
     def identify(self, text: str | None) -> dict:
-        letters = letters_of(text)
-        if not letters or not self.languages:
+        model, words = self.model, words_of(text)
+        if not words or not model.languages:
             return {"language": UNKNOWN, "confidence": 0.0, "bits_per_letter": None, "accepted": False}
-        total, n = self.log_likelihood(letters)
+        total, n = self.log_likelihood(words), sum(map(len, words)) + len(words)
         best = int(total.argmax())
-        confidence = 1 / np.exp(np.clip((total - total[best]) * self.scale, -700, 0)).sum()
         bits = -total[best] / n / np.log(2)
-        accepted = not len(self.limits) or bits <= self.limit(best, n)
-        return {"language": self.languages[best], "confidence": float(confidence),
-                "bits_per_letter": float(bits), "accepted": bool(accepted)}
-
-    def limit(self, language: int, n: int) -> float:
-        """Most bits per letter that ``n`` letters of a language may need."""
-        mean, spread, noise = self.limits[language]
-        return mean + 6 * np.sqrt(spread ** 2 + noise ** 2 / n) + 0.5
+        return {"language": model.languages[best],
+                "confidence": float(1 / np.exp(np.clip((total - total[best]) * model.scale, -700, 0)).sum()),
+                "bits_per_letter": float(bits), "accepted": bool(bits <= model.limit(best, n))}
 
 
 def gram_counts(docs: DataFrame, order: int) -> pd.DataFrame:
     """``lang, gram, n``: n-grams of ``order`` letters, counted by Spark.
 
-    Texts are padded in front, so every letter ends one n-gram.
+    Words are padded in front, so every letter ends one n-gram.
     """
     @F.arrow_udf("array<struct<gram:string, n:bigint>>")
     def counted(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
-            padded = " " * (order - 2) + letters_of(text.as_py())
-            grams = Counter(map("".join, zip(*(padded[i:] for i in range(order)))))
+            grams: Counter[str] = Counter()
+            for word, n in Counter(words_of(text.as_py())).items():
+                line = padded(word, order)
+                for i in range(len(word) + 1):
+                    grams[line[i:i + order]] += n
             out.append([{"gram": g, "n": n} for g, n in grams.items()])
         return pa.array(out, pa.list_(pa.struct([("gram", pa.string()), ("n", pa.int64())])))
 
@@ -162,8 +184,11 @@ def calibrate(model: LanguageModel, texts: DataFrame) -> LanguageModel:
 
     @F.arrow_udf("array<double>")
     def scored(batch: pa.Array) -> pa.Array:
-        rows = [shared.value.log_likelihood(letters_of(t.as_py())) for t in batch]
-        return pa.array([[*total, float(n)] for total, n in rows], pa.list_(pa.float64()))
+        identifier, rows = Identifier(shared.value), []
+        for text in batch:
+            words = words_of(text.as_py())
+            rows.append([*identifier.log_likelihood(words), float(sum(map(len, words)) + len(words))])
+        return pa.array(rows, pa.list_(pa.float64()))
 
     rows = texts.select("lang", scored("text").alias("s")).where(F.element_at("s", -1) > 0).toPandas()
     rows = rows[rows.lang.isin(model.languages)]
@@ -228,9 +253,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     fields = "struct<language:string, confidence:double, bits_per_letter:double, accepted:boolean>"
 
     @F.arrow_udf(fields)
-    def identified(texts: pa.Array) -> pa.Array:
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        identifier = Identifier(shared.value)
         kind = pa.struct([("language", pa.string()), ("confidence", pa.float64()),
                           ("bits_per_letter", pa.float64()), ("accepted", pa.bool_())])
-        return pa.array([shared.value.identify(t.as_py()) for t in texts], kind)
+        for texts in batches:
+            yield pa.array([identifier.identify(t.as_py()) for t in texts], kind)
 
     return docs.withColumn("identified", identified.asNondeterministic()(text_col))

@@ -8,6 +8,7 @@ that contains a name is reported once, as the notice.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -149,12 +150,14 @@ PRIORITIES = 4
 MENTIONS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Every text that a rule can match has one of these in lower case.
-GATES = ("licen", "wtfpl", "cc", "creative commons", "bsd", "permission", "permitted", "redistribut", "domain",
-         "reserved", "implied", "machine", "rail", "nasa")
+GATES = ("licen", "wtfpl", "cc", "creative", "bsd", "permi", "redistribut", "domain", "reserved",
+         "implied", "machine", "rail", "agreement")
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of all non-ASCII characters.
+# Listed one by one, the other characters make a class that is tested in one step.
+OTHERS = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
+WORD, NOT_WORD = f"[^{OTHERS}]++", f"[{OTHERS}]++"
 # Marks around a match; they cannot occur in words.
 START, STOP = "\x01", "\x02"
 
@@ -173,6 +176,11 @@ def rules() -> list[dict]:
             for i, (priority, score, label, keyword, pattern) in enumerate(found)]
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def n_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -186,17 +194,18 @@ def matches(words: Column, pattern: Column) -> Column:
     """
     marked = F.regexp_replace(words, F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )")),
                               F.lit(f"{START}$0{STOP}"))
-    pieces = F.split(marked, START)
     nothing = F.lit(None).cast("array<struct<first:int, last:int, text:string>>")
-    start = F.struct(n_spaces(pieces[0]).alias("passed"), F.coalesce(nothing, F.array()).alias("found"))
 
     def step(acc: Column, piece: Column) -> Column:
-        text = F.substring_index(piece, STOP, 1)
-        first = acc["passed"] - 1
+        text, first = F.substring_index(piece, STOP, 1), acc["passed"] - 1
         span = F.struct(first.alias("first"), (first + n_spaces(text)).alias("last"), text.alias("text"))
         return F.struct((acc["passed"] + n_spaces(piece)).alias("passed"), F.array_append(acc["found"], span).alias("found"))
 
-    return F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, step, lambda acc: acc["found"])
+    def numbered(pieces: Column) -> Column:
+        start = F.struct(n_spaces(pieces[0]).alias("passed"), F.coalesce(nothing, F.array()).alias("found"))
+        return F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, step, lambda acc: acc["found"])
+
+    return bound(F.split(marked, START), numbered)
 
 
 def without_contained(detections: Column) -> Column:
@@ -241,7 +250,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     every_rule = F.from_json(F.lit(json.dumps(rules())), f"array<{RULE}>")
     # A generator of one row keeps the words from being worked out again for every rule.
     ready = docs.withColumn("_words", F.explode(F.array(words)))
-    fitting = F.filter(every_rule, lambda r: F.contains(F.col("_words"), r["keyword"]))
+    keywords = F.array(*(F.lit(keyword) for keyword in sorted({rule["keyword"] for rule in rules()})))
+    fitting = bound(F.filter(keywords, lambda keyword: F.contains(F.col("_words"), keyword)),
+                    lambda present: F.filter(every_rule, lambda r: F.array_contains(present, r["keyword"])))
     found = F.flatten(F.transform(fitting, lambda r: F.transform(
         matches(F.col("_words"), r["pattern"]),
         lambda m: F.struct(m["first"].alias("first"), m["last"].alias("last"), r["priority"].alias("priority"),

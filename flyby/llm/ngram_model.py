@@ -122,7 +122,7 @@ class Vocabulary:
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """The number and the training count of each word, as two rows."""
-        new = list(set(words) - self.slots.keys())
+        new = list(set(words).difference(self.slots))
         if len(self.slots) + len(new) > MAX_REMEMBERED:
             self.slots, self.known, new = {}, self.known[:0], list(set(words))
         if new:

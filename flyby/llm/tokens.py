@@ -10,8 +10,10 @@ pieces go through the tokenizer's merges.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -19,10 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# The split pattern of byte-level BPE.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+def characters(kind: str) -> str:
+    """The characters of a Unicode property, as ranges for a character class."""
+    matches = regex.finditer(rf"\p{{{kind}}}+", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    return "".join(rf"\U{ord(m[0][0]):08x}-\U{ord(m[0][-1]):08x}" for m in matches)
+
+
+# The split pattern of byte-level BPE.  The classes are spelled out for the
+# standard library, which cuts texts twice as fast.
+L, N, S = map(characters, ("L", "N", "White_Space"))
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
 MAX_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 100
 
@@ -38,15 +48,15 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
 class PieceCounts(dict):
     """Tokens per piece; pieces not seen yet are merged by the tokenizer."""
 
-    def __init__(self, tokenizer: Tokenizer, whole: list[str]):
+    def __init__(self, tokenizer: Tokenizer, whole: tuple[str, ...]):
         super().__init__(dict.fromkeys(whole, 1))
         self.tokenizer, self.whole = tokenizer, whole
 
     def of_text(self, text: str) -> int:
         pieces = PIECES.findall(text)
         if new := [p for p in set(pieces) if p not in self]:
-            merged = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.update((p, len(e.ids)) for p, e in zip(new, merged))
+            merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.update(zip(new, map(len, merged)))
         n = sum(map(self.__getitem__, pieces))
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
@@ -57,6 +67,13 @@ class PieceCounts(dict):
         return n
 
 
+@lru_cache(maxsize=1)
+def piece_counts(tokenizer_json: str, whole: tuple[str, ...]) -> PieceCounts:
+    """The counts that a worker keeps from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
+    return PieceCounts(Tokenizer.from_str(tokenizer_json), whole)
+
+
 def check_supported(tokenizer_json: str) -> list[str]:
     """The added tokens of a tokenizer file, after checking that it is plain byte-level BPE."""
     spec = json.loads(tokenizer_json)
@@ -84,12 +101,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     added = check_supported(tokenizer_json)
     cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
     shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_json, whole_tokens(Tokenizer.from_str(tokenizer_json))))
+        (tokenizer_json, tuple(whole_tokens(Tokenizer.from_str(tokenizer_json)))))
 
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        source, whole = shared.value
-        counts = PieceCounts(Tokenizer.from_str(source), whole)
+        counts = piece_counts(*shared.value)
         for texts in batches:
             totals = []
             for text in texts:

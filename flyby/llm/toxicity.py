@@ -10,9 +10,8 @@ inflected forms count together), and which of these occur more than once.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyby.llm.storage import stored
+from flyby.llm.words import letter_words
 
-WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (5, 6, 7)
 AGAIN = "++"
 MAX_REMEMBERED = 500_000
@@ -33,11 +32,11 @@ def parts_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
-def features_of(text: str | None, parts: Callable[[str], list[str]] = parts_of) -> set[str]:
-    """The features of a text; words are lower-cased runs of letters."""
+def features_of(words: Iterable[str]) -> set[str]:
+    """The features of a text with these words."""
     counts: Counter[str] = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        for part in parts(word):
+    for word, n in Counter(words).items():
+        for part in parts_of(word):
             counts[part] += n
     return counts.keys() | {part + AGAIN for part, n in counts.items() if n > 1}
 
@@ -54,18 +53,25 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
-class WeightedParts(dict):
-    """For each word its parts that have a weight, worked out once."""
+class TextScores:
+    """Sums of weights; remembers the words that have none."""
 
-    def __init__(self, model: SeverityModel):
-        super().__init__()
-        self.weighted = {feature.removesuffix(AGAIN) for feature in model.weights}
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
+        self.weighted = {feature.removesuffix(AGAIN) for feature in weights}
+        self.without: set[str] = set()
 
-    def __missing__(self, word: str) -> list[str]:
-        if len(self) > MAX_REMEMBERED:
-            self.clear()
-        self[word] = found = [part for part in parts_of(word) if part in self.weighted]
-        return found
+    def score(self, text: str | None) -> float:
+        words = letter_words(text)
+        open_words = set(words) - self.without
+        marked = {word for word in open_words if not self.weighted.isdisjoint(parts_of(word))}
+        if len(self.without) > MAX_REMEMBERED:
+            self.without.clear()
+        self.without |= open_words - marked
+        if not marked:
+            return 0.0
+        features = features_of(word for word in words if word in marked)
+        return sum(self.weights[feature] for feature in sorted(features & self.weights.keys()))
 
 
 def fit_thresholds_and_weights(rows: list[np.ndarray], grades: np.ndarray, n_features: int, n_grades: int,
@@ -123,7 +129,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
     @F.arrow_udf("array<string>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([sorted(features_of(t.as_py())) for t in texts], pa.list_(pa.string()))
+            yield pa.array([sorted(features_of(letter_words(t.as_py()))) for t in texts], pa.list_(pa.string()))
 
     sample = stored(docs.join(F.broadcast(known), F.col(id_col) == F.col("id"))
                     .select("grade", features(text_col).alias("features")), "graded-features")
@@ -165,10 +171,9 @@ def grade_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     @F.arrow_udf("struct<severity:double, toxic_probability:double>")
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        parts = WeightedParts(model).__getitem__
+        scorer = TextScores(model.weights)
         for texts in batches:
-            scores = [sum(map(model.weights.__getitem__, features_of(t.as_py(), parts) & model.weights.keys()))
-                      for t in texts]
+            scores = [scorer.score(t.as_py()) for t in texts]
             over = sigmoid(np.array(scores, float)[:, None] - model.thresholds)
             yield pa.StructArray.from_arrays([pa.array(over.sum(axis=1)), pa.array(over[:, 0])],
                                              names=["severity", "toxic_probability"])
