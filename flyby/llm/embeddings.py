@@ -25,9 +25,9 @@ BLOCK_DIMENSIONS = 8
 # Dimensions of a block that lay out its grid of cells.
 GRID_DIMENSIONS = 2
 ROTATION_SEED = 7
-# Vectors per side of one task's comparison, and rows of it compared at once.
+# Vectors per side of one task's comparison, and vectors of it that search together.
 TILE_ROWS = 50_000
-ROWS_AT_ONCE = 256
+BOX_ROWS = 128
 # Covers rounding of the block distances; the cosine decides.
 SLACK = 1e-6
 
@@ -117,6 +117,19 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return labels
 
 
+def boxes_of(points: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the points in groups of at most ``BOX_ROWS``, halved across the widest dimension."""
+    todo = [np.arange(len(points))] if len(points) else []
+    while todo:
+        some = todo.pop()
+        if len(some) <= BOX_ROWS:
+            yield some
+            continue
+        widest = np.ptp(points[some], axis=0).argmax()
+        some = some[np.argsort(points[some, widest], kind="stable")]
+        todo += [some[:len(some) // 2], some[len(some) // 2:]]
+
+
 def compare_tile(rows: pa.Table, dimensions: int, budget: float, min_cosine: float) -> pa.Table:
     """Links of the asking vectors of a tile: how many each has, and edges that connect the same groups.
 
@@ -141,14 +154,19 @@ def compare_tile(rows: pa.Table, dimensions: int, budget: float, min_cosine: flo
 
     own = turned[others, blocks[number]]
     share = budget * own.shape[1] / dimensions + 10 * SLACK
-    lengths = (own ** 2).sum(axis=1)
-    for start in range(0, len(asking), ROWS_AT_ONCE):
-        some = asking[start:start + ROWS_AT_ONCE]
-        these = turned[some, blocks[number]]
-        apart = lengths - 2 * (these @ own.T) + (these ** 2).sum(axis=1)[:, None]
-        at = np.nonzero(apart <= share)
+    ones = np.ones((len(ids), 1), np.float32)
+    lengths = (turned[:, blocks[number]] ** 2).sum(axis=1, keepdims=True)
+    # The product of a row of one with a row of the other is the squared distance.
+    left = np.hstack([turned[:, blocks[number]], lengths, ones])
+    right = np.hstack([-2 * turned[:, blocks[number]], ones, lengths])
+    for box in boxes_of(turned[asking, blocks[number]]):
+        some = asking[box]
+        corners = turned[some, blocks[number]]
+        outside = np.maximum(np.maximum(corners.min(axis=0) - own, own - corners.max(axis=0)), 0)
+        reached = others[np.einsum("ij,ij->i", outside, outside) <= share]
+        at = np.nonzero(left[some] @ right[reached].T <= share)
         for piece in range(0, len(at[0]), 1_000_000):
-            a, b = some[at[0][piece:piece + 1_000_000]], others[at[1][piece:piece + 1_000_000]]
+            a, b = some[at[0][piece:piece + 1_000_000]], reached[at[1][piece:piece + 1_000_000]]
             keep = (ids[a] != ids[b]) & near(a, b, blocks[number])
             for earlier in blocks[:number]:
                 keep[keep] = ~near(a[keep], b[keep], earlier)
