@@ -8,7 +8,7 @@ language is rejected as being in no known language.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -121,20 +121,21 @@ def gram_counts(docs: DataFrame, order: int) -> pd.DataFrame:
 
     Words are padded in front, so every letter ends one n-gram.
     """
-    @F.arrow_udf("array<struct<gram:string, n:bigint>>")
-    def counted(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            grams: Counter[str] = Counter()
-            for word, n in Counter(words_of(text.as_py())).items():
-                line = padded(word, order)
-                for i in range(len(word) + 1):
-                    grams[line[i:i + order]] += n
-            out.append([{"gram": g, "n": n} for g, n in grams.items()])
-        return pa.array(out, pa.list_(pa.struct([("gram", pa.string()), ("n", pa.int64())])))
-
-    return (docs.select("lang", F.inline(counted("text"))).groupBy("lang", "gram")
-            .agg(F.sum("n").alias("n")).toPandas())
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words: dict[str, Counter[str]] = defaultdict(Counter)
+            for lang, text in zip(*batch.columns):
+                words[lang.as_py()].update(words_of(text.as_py()))
+            for lang, counts in words.items():
+                grams: Counter[str] = Counter()
+                for word, n in counts.items():
+                    line = padded(word, order)
+                    for i in range(len(word) + 1):
+                        grams[line[i:i + order]] += n
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": [*grams], "n": [*grams.values()]})
+
+    return (docs.select("lang", "text").mapInArrow(counted, "lang string, gram string, n bigint")
+            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
 
 
 def kneser_ney(counts: pd.DataFrame, order: int) -> LanguageModel:

@@ -25,6 +25,7 @@ from flyby.llm.words import letter_words
 BEGINNINGS = (5, 6, 7)
 AGAIN = "++"
 MAX_REMEMBERED = 500_000
+TEXTS_AT_ONCE = 500
 
 
 def parts_of(word: str) -> list[str]:
@@ -126,13 +127,16 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
              .groupBy(F.col(id_col).alias("id")).agg(F.max(grade_col).cast("int").alias("grade"))
              .orderBy(F.xxhash64("id"), "id").limit(max_docs))
 
-    @F.arrow_udf("array<string>")
-    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([sorted(features_of(letter_words(t.as_py()))) for t in texts], pa.list_(pa.string()))
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                grade, text = batch.slice(start, TEXTS_AT_ONCE).columns
+                found = pa.array([sorted(features_of(letter_words(t.as_py()))) for t in text], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([grade, found], names=["grade", "features"])
 
-    sample = stored(docs.join(F.broadcast(known), F.col(id_col) == F.col("id"))
-                    .select("grade", features(text_col).alias("features")), "graded-features")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = stored(texts.join(F.broadcast(known), "id").select("grade", "text")
+                    .mapInArrow(features, "grade int, features array<string>"), "graded-features")
     total = sample.agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("s"),
                        F.sum(F.col("grade") * F.col("grade")).alias("q")).first()
     if not total.n:
