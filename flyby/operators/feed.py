@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flyby.config import apply_required_conf
+from flyby.config import apply_required_conf, stored
 from flyby.functions import size_or_null
 from flyby.schemas import DOCUMENT_DDL
 
@@ -39,12 +39,12 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
     The ids that occur more than once are found with an aggregate over the id
     column alone.  Rows with other ids stream through an anti-join and only
-    the repeated rows are shuffled for deduplication.  Adaptive execution
-    turns both joins into broadcast joins when the measured set of repeated
-    ids is small, and keeps shuffle joins when it is not.
+    the repeated rows are shuffled for deduplication.  The repeated ids are
+    stored first, so Spark knows their size when it plans: while they are few,
+    they are sent to every task and no body of a unique payload is shuffled.
     """
-    repeated = (payloads.groupBy("payload_id").count()
-                .where(F.col("count") > 1).select("payload_id"))
+    repeated = stored(payloads.groupBy("payload_id").count()
+                      .where(F.col("count") > 1).select("payload_id"), "repeated-payloads")
     once = payloads.join(repeated, "payload_id", "left_anti")
     copies = payloads.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
     return once.unionByName(copies)

@@ -2,8 +2,9 @@
 
 Only names used by two or more ids can join ids, so the iteration runs over
 that (usually tiny) linked subgraph; every other id is its own component.
-Labels spread by minimum-label propagation: each round is two hash joins and
-two partially aggregated minimums, and the label table is checkpointed to the
+Labels spread by minimum-label propagation: each round takes the smallest label
+over shared names and then that label's own label, so a label travels about
+twice as far each round and long chains settle in few.  The label table is checkpointed to the
 shared checkpoint folder so lineage stays short however many rounds run.
 """
 
@@ -21,7 +22,7 @@ def id_order_key(c: Column | str) -> Column:
     return F.struct(F.length(c).alias("len"), c.alias("id"))
 
 
-def object_identity_components(bronze: DataFrame, max_rounds: int = 100) -> DataFrame:
+def object_identity_components(bronze: DataFrame) -> DataFrame:
     """``id, canonical_id, component_size`` for every distinct id with a name."""
     spark = bronze.sparkSession
     shared_root(spark)
@@ -31,18 +32,18 @@ def object_identity_components(bronze: DataFrame, max_rounds: int = 100) -> Data
                     .where(F.col("n_ids") > 1).select("name"))
     edges = pairs.join(shared_names, "name", "left_semi").checkpoint()
     labels = edges.select("id").distinct().select("id", id_order_key("id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         name_label = (edges.join(labels, "id").groupBy("name")
                       .agg(F.min("label").alias("label")))
-        new_labels = (edges.join(name_label, "name").groupBy("id")
-                      .agg(F.min("label").alias("label"))).checkpoint()
+        nearest = edges.join(name_label, "name").groupBy("id").agg(F.min("label").alias("label"))
+        onward = labels.select(F.col("id").alias("via"), F.col("label").alias("onward"))
+        new_labels = (nearest.join(onward, F.col("label.id") == F.col("via"))
+                      .select("id", F.least("label", "onward").alias("label"))).checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     linked = labels.join(sizes, "label").select(
         "id", F.col("label.id").alias("canonical_id"), "component_size")

@@ -243,10 +243,9 @@ def relational_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     name, base = _stored_table(spark, tables_dir)
     batch = layers.to_relational(layers.to_processed(feed.listings(_newest_batch_docs(spark, tables_dir))))
     try:
-        relational.append_rows(batch, name)
-    except relational.BatchRejected as rejected:
-        report = spark.createDataFrame(rejected.violations, "violation string, key string, n_rows bigint")
-        report.write.parquet(f"{base}/rejected-batch")
+        relational.append_rows(batch, name, report=f"{base}/rejected-batch")
+    except relational.BatchRejected:
+        pass  # the report says why, and the table is as before
     return spark.table(name)
 
 
@@ -337,7 +336,8 @@ def stored_vs_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- requests
 
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    windows, _ = requests.request_windows(tables.backfill_requests(spark, tables_dir))
+    windows, rejected = requests.request_windows(tables.backfill_requests(spark, tables_dir))
+    rejected.write.parquet(new_work_dir(spark, "requests-without-window"))
     return windows
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.config import new_work_dir
 from flyby.operators import feed, layers, quality, summaries
 from flyby.sinks import exports, relational
 
@@ -22,11 +23,15 @@ RISK_REPORT_SCHEMA = ("is_hazardous boolean, velocity_km_s double, "
 
 
 class InvalidBatch(RuntimeError):
-    """Records of the batch fail validation; nothing was written."""
+    """Records of the batch fail validation; nothing was loaded or exported.
 
-    def __init__(self, message: str, errors: list[tuple] | None = None):
+    ``errors`` has each kind of error with its number; ``report`` is the folder
+    with all of them.
+    """
+
+    def __init__(self, message: str, errors: list[tuple], report: str):
         super().__init__(message)
-        self.errors = errors or []
+        self.errors, self.report = errors, report
 
 
 @dataclass(frozen=True)
@@ -58,10 +63,13 @@ def transform_load(docs: DataFrame, table: str, table_path: str, out: ExportPath
     spark: SparkSession = docs.sparkSession
     relational.ensure_table(spark, table, table_path)
     listed = feed.listings(docs)
-    errors = quality.validate_records(listed).limit(1000).collect()
-    if errors:
-        kinds = sorted({e["error"] for e in errors})
-        raise InvalidBatch(f"invalid records: {', '.join(kinds)}", [tuple(e) for e in errors])
+    report = new_work_dir(spark, "record-errors")
+    found = quality.validate_records(listed)
+    found.write.parquet(report)
+    kinds = spark.read.schema(found.schema).parquet(report).groupBy("error").count().orderBy("error").collect()
+    if kinds:
+        raise InvalidBatch(f"invalid records: {', '.join(k['error'] for k in kinds)}",
+                           [tuple(k) for k in kinds], report)
     processed = layers.to_processed(listed)
     relational.append_rows(layers.to_relational(processed), table)
     exports.export_parquet(processed, out.processed_parquet)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from flyby.config import apply_required_conf, new_work_dir
 from flyby.plans import medallion
+from flyby.sources.tables import table_path
 from flyby.streaming import jobs as streams
 from flyby.streaming.common import payload_stream, read_sink
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
-    return payload_stream(spark, tables_dir, file_glob="feed_payloads.parquet")
+    # As a pattern the path may be one file or a folder of part files.
+    return payload_stream(spark, table_path(tables_dir, "feed_payloads") + "*")
 
 
 def incremental_bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.config import shared_root
+from flyby.config import new_work_dir, shared_root
 from flyby.operators.history import newest_first_order
 from flyby.operators.layers import RELATIONAL_COLUMNS
 from flyby.operators.quality import check_keys
@@ -23,11 +23,15 @@ from flyby.schemas import RELATIONAL, RELATIONAL_KEY, RELATIONAL_UNIQUE
 
 
 class BatchRejected(RuntimeError):
-    """A batch was refused; ``violations`` lists why (violation, key, n_rows)."""
+    """A batch was refused.
 
-    def __init__(self, message: str, violations: list[tuple] | None = None):
+    ``violations`` has each kind of violation with its number of keys;
+    ``report`` is the folder with all of them (violation, key, n_rows).
+    """
+
+    def __init__(self, message: str, violations: list[tuple], report: str):
         super().__init__(message)
-        self.violations = violations or []
+        self.violations, self.report = violations, report
 
 
 def _ddl_columns() -> str:
@@ -52,18 +56,23 @@ def batch_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return check_keys(batch, stored).unionByName(casts)
 
 
-def append_rows(batch: DataFrame, name: str) -> DataFrame:
+def append_rows(batch: DataFrame, name: str, report: str | None = None) -> DataFrame:
     """Append typed rows (``to_relational`` output) all-or-nothing.
 
     Raises :class:`BatchRejected` before writing when any row has a cast
     error, a NULL id, or an id or name repeated in the batch or already
-    stored.  Returns the table read back.
+    stored.  All violations are then in the folder ``report``, by default a new
+    one in the shared folder.  Returns the table read back.
     """
     spark = batch.sparkSession
-    violations = batch_violations(batch, spark.table(name)).limit(1000).collect()
-    if violations:
-        kinds = sorted({v["violation"] for v in violations})
-        raise BatchRejected(f"batch rejected: {', '.join(kinds)}", [tuple(v) for v in violations])
+    report = report or new_work_dir(spark, "rejected-batch")
+    found = batch_violations(batch, spark.table(name))
+    found.write.parquet(report)
+    kinds = (spark.read.schema(found.schema).parquet(report).groupBy("violation").count()
+             .orderBy("violation").collect())
+    if kinds:
+        raise BatchRejected(f"batch rejected: {', '.join(k['violation'] for k in kinds)}",
+                            [tuple(k) for k in kinds], report)
     batch.select(*RELATIONAL_COLUMNS).write.insertInto(name)
     return spark.table(name)
 
@@ -92,21 +101,27 @@ def upsert_rows(candidates: DataFrame, name: str, new_path: str) -> tuple[DataFr
             .checkpoint())
     # A stored name stays with its owner when the owner gets no new row or
     # its new row keeps the name; any other id claiming it conflicts.  A name
-    # no owner keeps may be taken by exactly one id.
+    # no owner keeps may be taken by exactly one id.  A refused row leaves its
+    # id with the stored name, which may refuse others: repeat until none is.
     owners = stored.where(F.col("name").isNotNull()).select(F.col("id").alias("owner"), "name")
-    kept_names = kept.where(F.col("name").isNotNull()).select("id", "name")
-    keeping = (owners.join(kept_names.withColumnRenamed("name", "new_name"),
-                           F.col("owner") == F.col("id"), "left")
-               .where(F.col("id").isNull() | (F.col("new_name") == F.col("name")))
-               .select("name", "owner"))
-    claims = kept_names.join(keeping, "name", "left")
-    taken = claims.where(F.col("owner").isNotNull() & (F.col("owner") != F.col("id"))).select("id")
-    contested = (claims.where(F.col("owner").isNull())
-                 .groupBy("name").agg(F.count_distinct("id").alias("n_claims"))
-                 .where(F.col("n_claims") > 1).select("name"))
-    rivals = kept_names.join(contested, "name", "left_semi").select("id")
-    conflicted = kept.join(taken.unionByName(rivals).distinct(), "id", "left_semi")
-    applied = kept.join(conflicted.select("id"), "id", "left_anti")
+    applied, conflicted = kept, kept.limit(0)
+    while True:
+        new_names = applied.where(F.col("name").isNotNull()).select("id", "name")
+        renamed = applied.select("id", F.col("name").alias("new_name"))
+        keeping = (owners.join(renamed, F.col("owner") == F.col("id"), "left")
+                   .where(F.col("id").isNull() | (F.col("new_name") == F.col("name")))
+                   .select("name", "owner"))
+        claims = new_names.join(keeping, "name", "left")
+        taken = claims.where(F.col("owner").isNotNull() & (F.col("owner") != F.col("id"))).select("id")
+        contested = (claims.where(F.col("owner").isNull())
+                     .groupBy("name").agg(F.count_distinct("id").alias("n_claims"))
+                     .where(F.col("n_claims") > 1).select("name"))
+        rivals = new_names.join(contested, "name", "left_semi").select("id")
+        refused = taken.unionByName(rivals).distinct().checkpoint()
+        if refused.isEmpty():
+            break
+        conflicted = conflicted.unionByName(applied.join(refused, "id", "left_semi")).checkpoint()
+        applied = applied.join(refused, "id", "left_anti").checkpoint()
     merged = (stored.join(applied.select("id"), "id", "left_anti")
               .unionByName(applied.select(*RELATIONAL_COLUMNS)))
     merged.select(*RELATIONAL_COLUMNS).write.mode("errorifexists").parquet(new_path)

@@ -17,16 +17,12 @@ from flyby.schemas import FEED_PAYLOADS
 BATCH_COLUMN = "_batch"
 
 
-def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
+def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed payload rows as a stream of Parquet files arriving in ``folder``.
 
-    ``file_glob`` restricts the files read (for a folder shared with other
-    data).  Rows that never landed (``landed_at`` NULL) are dropped at once.
+    ``folder`` may also be a pattern.  Rows that never landed (``landed_at`` NULL) are dropped at once.
     """
     reader = spark.readStream.schema(FEED_PAYLOADS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).where(F.col("landed_at").isNotNull())
