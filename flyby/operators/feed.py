@@ -4,10 +4,12 @@ A *payload* is one fetch attempt: metadata plus the raw response body.  A
 *good document* is a payload with status 200 whose body is one JSON object
 with a ``near_earth_objects`` object whose values are all lists or NULL.
 
-The body is parsed exactly once, with the declared schema.  Spark's partial
-JSON results make a wrongly typed leaf (a quoted diameter) NULL while any
+The body of a good document is parsed once, with the declared schema.  Spark's
+partial JSON results make a wrongly typed leaf (a quoted diameter) NULL while any
 structural fault (truncation, a date whose value is not a list, an error
 object) leaves the whole map NULL, so "map is not NULL" is the goodness test.
+A list element that is no object also fails this parse; such documents are
+parsed again, element by element.
 Undeclared fields are skipped by the parser and never materialised.
 
 Scale notes: parsing is a narrow, per-row operation, so it runs in parallel
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from flyby.config import apply_required_conf, stored
 from flyby.functions import size_or_null
-from flyby.schemas import DOCUMENT_DDL
+from flyby.schemas import DOCUMENT_DDL, RECORD_DDL
 
 # Parser options: keep partial results, and treat the text "NaN" in a numeric
 # field as the wrong JSON type (NULL), like any other quoted number.
@@ -50,9 +52,37 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return once.unionByName(copies)
 
 
+def before_null(body: Column) -> Column:
+    """The body as first element of a JSON list whose second is null.
+
+    The list has two elements only if the body is one JSON value, without a
+    second value or other text behind it.
+    """
+    return F.concat(F.lit("["), body, F.lit(",null]"))
+
+
 def parse_body(body: Column | str = "body") -> Column:
-    """The body parsed with the declared document schema."""
-    return F.from_json(body, DOCUMENT_DDL, FEED_JSON_OPTIONS)
+    """The body parsed with the declared document schema.
+
+    The map is NULL unless the body is one JSON object with lists of records.
+    A list element that is no object gives a record of NULLs.  Spark reads a
+    number or an object in a text field as its JSON text.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    text = before_null(body)
+    loose = F.get(F.from_json(text, "array<struct<near_earth_objects:map<string,array<string>>>>",
+                              FEED_JSON_OPTIONS), 0)["near_earth_objects"]
+    by_element = F.transform_values(loose, lambda _, records: F.transform(
+        records, lambda r: F.from_json(r, RECORD_DDL, FEED_JSON_OPTIONS)))
+
+    def document(values: Column) -> Column:
+        first = F.get(values, 0)
+        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.struct(
+            first["element_count"].alias("element_count"),
+            F.coalesce(first["near_earth_objects"], by_element).alias("near_earth_objects")))
+
+    parsed = F.from_json(text, f"array<{DOCUMENT_DDL}>", FEED_JSON_OPTIONS)
+    return F.get(F.transform(F.array(parsed), document), 0)
 
 
 def parse_documents(payloads: DataFrame, landed_only: bool = False,
@@ -135,18 +165,15 @@ def quarantine_reason() -> Column:
     already failed, so good documents pay nothing for it.
     """
     status = F.col("http_status")
-    v = F.try_parse_json(F.col("body"))
-    neo = F.try_variant_get(v, "$.near_earth_objects", "map<string,variant>")
-    value_is_list_or_null = F.forall(
-        F.map_values(neo),
-        lambda x: x.isNull() | F.is_variant_null(x) | F.schema_of_variant(x).startswith("ARRAY"))
+    v = F.try_parse_json(before_null(F.col("body")))
+    one_value = F.try_variant_get(v, "$[1]", "variant").isNotNull() & F.try_variant_get(v, "$[2]", "variant").isNull()
+    neo = F.try_variant_get(v, "$[0].near_earth_objects", "map<string,variant>")
     return (F.when(status.isNull(), F.lit("no_response"))
             .when(status != 200, F.lit("http_error"))
             .when(F.col("neo").isNotNull(), F.lit(None).cast("string"))
-            .when(v.isNull(), F.lit("not_json"))
+            .when(v.isNull() | ~one_value, F.lit("not_json"))
             .when(neo.isNull(), F.lit("no_feed"))
-            .when(~value_is_list_or_null, F.lit("bad_date_value"))
-            .otherwise(F.lit("bad_record_shape")))
+            .otherwise(F.lit("bad_date_value")))
 
 
 def classify_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -19,6 +19,8 @@ RECORD_ERRORS = ("no_approach", "bad_velocity", "bad_diameter")
 def validate_records(listed: DataFrame) -> DataFrame:
     """One row per listing and error that would make the local export fail.
 
+    The listing's place is kept: every column but ``rec``.
+
     ``no_approach``: the approach list is NULL or empty (or the element is
     NULL); ``bad_velocity``: an approach exists but its velocity is NULL or
     not decimal text ('NaN' is accepted); ``bad_diameter``: either kilometre
@@ -35,7 +37,7 @@ def validate_records(listed: DataFrame) -> DataFrame:
         F.when(rec.isNull() | ~has_approach, F.lit("no_approach")),
         F.when(has_approach & decimal_text_to_double(velocity).isNull(), F.lit("bad_velocity")),
         F.when(rec.isNull() | bad_diameter, F.lit("bad_diameter")))
-    return (listed.select("payload_id", "feed_date", "pos", rec.getField("id").alias("id"),
+    return (listed.select(*[c for c in listed.columns if c != "rec"], rec.getField("id").alias("id"),
                           F.explode(errors).alias("error"))
             .where(F.col("error").isNotNull()))
 

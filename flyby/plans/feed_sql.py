@@ -187,10 +187,7 @@ _REASONS = good_listings_sql(landed_only=False) + """
                 WHEN json_type(body) <> 'OBJECT'
                      OR coalesce(json_type(body, '$.near_earth_objects'), 'NULL') <> 'OBJECT'
                     THEN 'no_feed'
-                WHEN payload_id IN (SELECT payload_id FROM date_lists
-                                    WHERE json_type(lst) NOT IN ('ARRAY', 'NULL'))
-                    THEN 'bad_date_value'
-                ELSE 'bad_record_shape' END AS reason
+                ELSE 'bad_date_value' END AS reason
     FROM payloads
 )
 """

@@ -62,7 +62,7 @@ def transform_load(docs: DataFrame, table: str, table_path: str, out: ExportPath
     """
     spark: SparkSession = docs.sparkSession
     relational.ensure_table(spark, table, table_path)
-    listed = feed.listings(docs)
+    listed = feed.listings(docs, keep=tuple(c for c in ("payload_id", "source_file") if c in docs.columns))
     report = new_work_dir(spark, "record-errors")
     found = quality.validate_records(listed)
     found.write.parquet(report)

@@ -47,7 +47,7 @@ class LayerTables:
 
 
 def publish_bronze(docs: DataFrame, t: LayerTables, fmt: str = "parquet") -> DataFrame:
-    bronze = layers.to_bronze(feed.listings(docs))
+    bronze = layers.to_bronze(feed.listings(docs, keep=()))
     return merge_schema_overwrite(bronze, t.bronze, t.path(t.bronze), fmt)
 
 

@@ -1,7 +1,7 @@
 -- Every list element of every good feed document, with its document, date key
 -- and 0-based list position.  {landed} is replaced by a landing condition.
 -- A good document: status 200, the body one JSON object whose
--- near_earth_objects is an object of lists (or nulls) of objects (or nulls).
+-- near_earth_objects is an object of lists (or nulls).
 WITH payloads AS (
     SELECT DISTINCT ON (payload_id) payload_id, http_status, landed_at, body
     FROM feed_payloads
@@ -31,8 +31,6 @@ elements AS (
 ),
 bad_docs AS (
     SELECT payload_id FROM date_lists WHERE json_type(lst) NOT IN ('ARRAY', 'NULL')
-    UNION
-    SELECT payload_id FROM elements WHERE json_type(rec) NOT IN ('OBJECT', 'NULL')
 ),
 good_docs AS (
     SELECT payload_id FROM docs EXCEPT SELECT payload_id FROM bad_docs

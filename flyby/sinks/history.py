@@ -6,7 +6,7 @@ points the catalog table at it.  The winning listing's document, fetch time,
 date key and list position are stored with each row, so merging the same
 snapshot again, merging snapshots in another order, or merging everything at
 once all give the same table.  Rejected listings (NULL id, bad date) are
-appended to a quarantine folder.
+appended to a quarantine folder, each once.
 """
 
 from __future__ import annotations
@@ -41,5 +41,9 @@ def merge_into_history(listed: DataFrame, root: str, name: str | None = None) ->
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+    if exists:
+        place = ["payload_id", "feed_date", "pos"]
+        known = spark.read.schema(rejected.schema).parquet(f"{root.rstrip('/')}/rejected").select(place)
+        rejected = rejected.join(known, place, "left_anti")
     rejected.write.mode("append").parquet(f"{root.rstrip('/')}/rejected")
     return spark.table(name).drop("feed_date", "pos")

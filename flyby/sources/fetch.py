@@ -7,7 +7,8 @@ backoff) on timeouts, 429 and 5xx answers.  The number of partitions bounds
 the number of concurrent requests against the service.
 
 The transport adds the API key itself, so the key never enters a column,
-a path or an error message; messages are redacted before they are stored.
+a path or an error message; bodies (services echo the key in links) and
+messages are redacted before they are stored.
 
 Fetching is a side effect that repeats when a task or an action is retried,
 so callers land the result once (``sinks.landing``) and read it back, rather
@@ -16,7 +17,6 @@ than re-using the fetched DataFrame.
 
 from __future__ import annotations
 
-import os
 import re
 import sys
 import time
@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -76,21 +77,22 @@ class FileTransport:
 
     The response for a window is the text of the files under
     ``<root>/start_date=<start>/end_date=<end>/``, as written by Spark's text
-    writer partitioned by the two dates.  A window without a folder
-    answers 404.
+    writer partitioned by the two dates.  ``root`` is a path or the URI of a
+    file system that pyarrow reads.  A window without a folder answers 404.
     """
 
     root: str
 
     def __call__(self, start: str, end: str, timeout: float) -> Response:
-        folder = os.path.join(self.root, f"start_date={start}", f"end_date={end}")
-        if not os.path.isdir(folder):
+        files, root = fs.FileSystem.from_uri(self.root)
+        folder = f"{root}/start_date={start}/end_date={end}"
+        if files.get_file_info(folder).type != fs.FileType.Directory:
             return Response(404, '{"error": "not found"}')
-        parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
         text = ""
-        for name in parts:
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                text += fh.read()
+        for part in sorted(files.get_file_info(fs.FileSelector(folder)), key=lambda f: f.base_name):
+            if not part.base_name.startswith((".", "_")):
+                with files.open_input_stream(part.path, compression=None) as stream:
+                    text += stream.read().decode()
         return Response(200, text[:-1] if text.endswith("\n") else text)
 
 
@@ -109,7 +111,7 @@ def fetch_one(transport: Transport, start: str, end: str, timeout: float, max_at
             time.sleep(backoff_seconds * (2 ** (attempt - 1)))
     return {"start_date": start, "end_date": end, "attempt": attempt,
             "http_status": resp.status, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
-            "body": resp.body, "error": redact(resp.error)}
+            "body": redact(resp.body), "error": redact(resp.error)}
 
 
 def fetch_windows(windows: DataFrame, transport: Transport, parallelism: int = 8,
@@ -126,10 +128,9 @@ def fetch_windows(windows: DataFrame, transport: Transport, parallelism: int = 8
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [fetch_one(transport, s, e, timeout, max_attempts, backoff_seconds)
-                    for s, e in zip(batch["start_date"], batch["end_date"])]
-            yield pd.DataFrame(rows, columns=["start_date", "end_date", "attempt", "http_status",
-                                              "fetched_at", "body", "error"]).astype(
-                {"http_status": "Int32", "attempt": "int32"})
+            # One response at a time, so a task never holds the bodies of many windows.
+            for start, end in zip(batch["start_date"], batch["end_date"]):
+                row = fetch_one(transport, start, end, timeout, max_attempts, backoff_seconds)
+                yield pd.DataFrame([row]).astype({"http_status": "Int32", "attempt": "int32"})
 
     return distinct.repartition(parallelism).mapInPandas(run, FETCH_SCHEMA)

@@ -6,7 +6,8 @@
 The layout must be given: reading a pretty-printed file line by line finds
 no document, and reading a file of lines as one document finds only the
 first, so guessing would silently lose data.  Every document that does not
-parse is reported with its file, never read as empty.
+parse is reported with its file, never read as empty.  Blank lines between
+documents are skipped, and so are files of no bytes, which Spark does not read.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def read_documents(spark: SparkSession, path: str, layout: str) -> DataFrame:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     raw = spark.read.text(path, wholetext=(layout == "document"))
     extra = [c for c in raw.columns if c != "value"]
-    return raw.select(F.input_file_name().alias("source_file"), *extra,
-                      F.col("value").alias("body")).where(F.length(F.trim("body")) > 0)
+    documents = raw.select(F.input_file_name().alias("source_file"), *extra, F.col("value").alias("body"))
+    return documents if layout == "document" else documents.where(F.trim("body") != "")
 
 
 def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, DataFrame]:

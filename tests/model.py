@@ -59,10 +59,6 @@ def feed_map(body):
         return None
     if not all(v is None or isinstance(v, list) for v in neo.values()):
         return None
-    for v in neo.values():
-        for rec in v or []:
-            if rec is not None and not isinstance(rec, dict):
-                return None
     return neo
 
 
