@@ -41,16 +41,16 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
 
 
-def write_shard(folder: str, table: str, shard: int, **columns: np.ndarray) -> None:
-    """Write one shard's columns; a repeated task replaces them by equal files."""
+def write_shard(folder: str, table: str, shard: int, *columns: np.ndarray) -> None:
+    """Write one shard's hashes and values one after the other; a repeated task replaces the file by an equal one."""
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/{table}")
-    for name, values in columns.items():
-        path = f"{root}/{table}/{shard}.{name}"
-        partial = f"{path}.{np.random.default_rng().integers(1 << 62)}"
-        with store.open_output_stream(partial) as out:
+    path = f"{root}/{table}/{shard}"
+    partial = f"{path}.{np.random.default_rng().integers(1 << 62)}"
+    with store.open_output_stream(partial) as out:
+        for values in columns:
             out.write(np.ascontiguousarray(values).data.cast("B") if len(values) else b"")
-        store.move(partial, path)
+    store.move(partial, path)
 
 
 @lru_cache(maxsize=4)
@@ -71,17 +71,19 @@ def local_folder(folder: str) -> str:
 class HashArrays:
     """A table written by ``write_shard``, mapped into memory."""
 
-    def __init__(self, folder: str, table: str, n_shards: int, **types: type):
+    def __init__(self, folder: str, table: str, n_shards: int, *types: type):
         root = local_folder(folder)
+        sizes = [np.dtype(kind).itemsize for kind in (np.uint64, *types)]
 
-        def mapped(shard: int, name: str, kind: type) -> np.ndarray:
-            path = f"{root}/{table}/{shard}.{name}"
+        def mapped(shard: int) -> list[np.ndarray]:
+            path = f"{root}/{table}/{shard}"
             # A shard into which no row fell has no file, or an empty one.
-            return np.memmap(path, kind, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, kind)
+            data = np.memmap(path, np.uint8, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, np.uint8)
+            parts = np.split(data, np.cumsum(sizes[:-1]) * (len(data) // sum(sizes)))
+            return [part.view(kind) for part, kind in zip(parts, (np.uint64, *types))]
 
-        self.keys = [mapped(s, "hash", np.uint64) for s in range(n_shards)]
-        self.columns = [[mapped(s, name, kind) for s in range(n_shards)] for name, kind in types.items()]
-        self.types = [*types.values()]
+        self.keys, *self.columns = zip(*map(mapped, range(n_shards)))
+        self.types = types
         self.offsets = np.cumsum([0, *map(len, self.keys)])
 
     def __len__(self) -> int:

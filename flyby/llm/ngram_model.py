@@ -35,7 +35,9 @@ END = b"\n"  # no word can be this
 TOKENS_AT_ONCE = 1_000_000
 MAX_REMEMBERED = 500_000
 # Bytes of training text per shard of a table; one task merges a shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
+# Keys in one row of parts; readers hold whole rows in memory.
+MAX_KEYS = 1 << 17
 
 # Part of a table on its way to the task that merges its shard: the columns of
 # the integer matrix ``keys`` one after the other, and those of ``n`` likewise.
@@ -70,17 +72,18 @@ def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def sharded(table: str, hashes: np.ndarray, keys: np.ndarray, n: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """A row per shard with the columns of ``keys`` and ``n`` that belong there; ``hashes`` are in order."""
+    """Rows for each shard with the columns of ``keys`` and ``n`` that belong there; ``hashes`` are in order."""
     cuts = np.searchsorted(shard_of(hashes, n_shards), np.arange(n_shards + 1))
-    shards = np.flatnonzero(np.diff(cuts))
+    pieces = [(s, at, min(at + MAX_KEYS, cuts[s + 1]))
+              for s in np.flatnonzero(np.diff(cuts)) for at in range(cuts[s], cuts[s + 1], MAX_KEYS)]
 
     def lists(values: np.ndarray, kind: type) -> pa.Array:
-        parts = [values[:, cuts[s]:cuts[s + 1]].astype(kind).ravel() for s in shards]
+        parts = [values[:, start:stop].astype(kind).ravel() for _, start, stop in pieces]
         offsets = np.cumsum([0, *map(len, parts)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*parts, np.empty(0, kind)])))
 
     return pa.RecordBatch.from_arrays(
-        [pa.array([table] * len(shards), pa.string()), pa.array(shards, pa.int32()),
+        [pa.array([table] * len(pieces), pa.string()), pa.array([s for s, *_ in pieces], pa.int32()),
          lists(keys, np.int32), lists(n, np.int64)], names=["table", "shard", "keys", "n"])
 
 
@@ -115,7 +118,7 @@ class Vocabulary:
     """
 
     def __init__(self, model: NgramModel):
-        self.table = HashArrays(model.folder, "words", model.n_shards, count=np.int64)
+        self.table = HashArrays(model.folder, "words", model.n_shards, np.int64)
         self.begin, self.unknown = len(self.table), len(self.table) + 1
         self.slots: dict[bytes, int] = {}
         self.known = np.empty((0, 2), np.int64)
@@ -154,7 +157,7 @@ def count_words(texts: DataFrame, folder: str, n_shards: int) -> int:
     def write(rows: pa.Table) -> pa.Table:
         keys, n = gathered(rows, 2)
         hashes, n, _ = summed(np.ascontiguousarray(keys.T).view(np.uint64).ravel(), n)
-        write_shard(folder, "words", rows["shard"][0].as_py(), hash=hashes, count=n[0])
+        write_shard(folder, "words", rows["shard"][0].as_py(), hashes, n[0])
         return pa.table({"tokens": [int(n.sum())]})
 
     written = stored(texts.mapInArrow(parts, PARTS).groupBy("shard").applyInArrow(write, "tokens bigint"), "word-totals")
@@ -177,7 +180,7 @@ def merge_grams(parts: DataFrame, folder: str, order: int, n_shards: int) -> Dat
         keys, n = gathered(rows, order)
         hashes, n, at = summed(hash_of(*keys), n)
         keys, counts = keys[:, at], n[0]
-        write_shard(folder, f"grams{order}", rows["shard"][0].as_py(), hash=hashes, count=counts.astype(np.float32))
+        write_shard(folder, f"grams{order}", rows["shard"][0].as_py(), hashes, counts.astype(np.float32))
         sizes = np.array([[(counts == i).sum()] for i in range(1, 5)])
         yield sharded("sizes", np.zeros(1, np.uint64), np.zeros((1, 1)), sizes, n_shards)
         for table, words, numbers in (("contexts", keys[:-1], kinds_of(counts)),
@@ -215,14 +218,14 @@ def write_contexts(parts: DataFrame, folder: str, order: int, discounts: tuple[f
     def write(rows: pa.Table) -> pa.Table:
         keys, n = gathered(rows, order - 1)
         hashes, n, _ = summed(hash_of(*keys), n)
-        write_shard(folder, f"contexts{order}", rows["shard"][0].as_py(), hash=hashes,
-                    total=n[0].astype(np.float64), freed=np.array(discounts[1:]) @ n[1:] / n[0])
+        write_shard(folder, f"contexts{order}", rows["shard"][0].as_py(), hashes,
+                    n[0].astype(np.float64), np.array(discounts[1:]) @ n[1:] / n[0])
         return pa.table({"contexts": [len(hashes)]})
 
     stored(parts.where("table = 'contexts'").groupBy("shard").applyInArrow(write, "contexts bigint"), "context-totals")
 
 
-def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 2) -> NgramModel:
+def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 3) -> NgramModel:
     """Count a model of ``order`` words (2 or more) over the texts of ``docs``.
 
     NULL and empty texts count as texts of one end token.  Without any row,
@@ -259,9 +262,8 @@ class Scorer:
     def __init__(self, model: NgramModel):
         self.model, self.vocabulary = model, Vocabulary(model)
         orders = range(1, len(model.discounts) + 1)
-        self.grams = [HashArrays(model.folder, f"grams{k}", model.n_shards, count=np.float32) for k in orders]
-        self.contexts = [HashArrays(model.folder, f"contexts{k}", model.n_shards, total=np.float64, freed=np.float64)
-                         for k in orders]
+        self.grams = [HashArrays(model.folder, f"grams{k}", model.n_shards, np.float32) for k in orders]
+        self.contexts = [HashArrays(model.folder, f"contexts{k}", model.n_shards, np.float64, np.float64) for k in orders]
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
         """P(last word | the others) for each column of word numbers."""

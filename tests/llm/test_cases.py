@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flyby.llm import (decontamination, embeddings, html_text, language, licenses, mixing, ngram_model, simhash, tokens,
-                       toxicity)
+from flyby.llm import (decontamination, embeddings, html_text, language, licenses, mixing, ngram_model, queries, simhash,
+                       tokens, toxicity)
 from flyby.llm.components import connected_components
+from flyby.llm.hash_arrays import hash_of
 from tests.llm import plain
 
 LONG = " ".join(f"word{i % 977}" for i in range(150_000))
@@ -100,6 +102,22 @@ def test_ngrams(spark, docs):
     assert ngram_model.score_texts(docs.limit(0), model).isEmpty()
 
 
+def test_scores_depend_on_two_words_before(spark, tmp_path):
+    """Only the word before the last but one tells "c" from "d" in these made-up texts."""
+    rows = [(i, "a b c" if i % 2 else "x b d") for i in range(60)] + [(100, "a b c"), (101, "a b d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r.doc_id: r.score for r in queries.ngram_scores(spark, str(tmp_path)).collect()}
+    assert score[100] > score[101] + 0.5
+
+
+def test_long_parts_are_cut():
+    keys = np.arange(300_000).reshape(1, -1)
+    hashes = np.sort(hash_of(*keys))
+    rows = pa.Table.from_batches([ngram_model.sharded("grams", hashes, keys, keys + 1, 2)])
+    assert max(len(x) for x in rows["keys"]) <= ngram_model.MAX_KEYS
+    assert [x.tolist() for x in ngram_model.gathered(rows, 1)] == [keys.tolist(), (keys + 1).tolist()]
+
+
 def test_languages(spark, docs):
     # Made-up languages that differ in their letters.
     rows = [(i, " ".join(w * (i % 3 + 1) for w in ws), lang) for i in range(60)
