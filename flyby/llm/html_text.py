@@ -23,6 +23,10 @@ BLOCKS = SPACED_BLOCKS | set("body caption center dd details dialog div dt figca
                              "optgroup option search summary tbody td tfoot th thead tr".split())
 NEVER_SHOWN = set("audio canvas datalist head iframe noscript object script style svg template title video".split())
 
+# Any other tag, and text, ends a head that was left open.
+HEAD_ONLY = set("base basefont bgsound head link meta noframes noscript script style template title".split())
+BLANKS = " \t\n\r\f"
+
 # A start tag ends the open elements of the first set, unless one of the second lies between.
 LISTS, TABLES = {"ul", "ol", "menu"}, {"table"}
 CELLS, SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot"}
@@ -107,6 +111,8 @@ class TreeBuilder:
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "body") and any(e.tag == tag for e in self.open):
             return
+        if tag not in HEAD_ONLY:
+            self.end_head()
         if tag in BLOCKS:
             self.close_nearest({"p"}, PARAGRAPH_LIMITS)
         if tag in IMPLIED_ENDS:
@@ -129,9 +135,17 @@ class TreeBuilder:
             if self.open[i].tag in limits:
                 return
 
+    def end_head(self) -> None:
+        """Close the head if it is the innermost open element."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def text(self, text: str) -> None:
         if text:
-            self.open[-1].children.append(unescape(text))
+            text = unescape(text)
+            if text.strip(BLANKS):
+                self.end_head()
+            self.open[-1].children.append(text)
 
 
 class Lines:

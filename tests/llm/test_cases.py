@@ -220,6 +220,15 @@ def test_pages(spark):
     assert html_text.render_pages(table.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<head><title>T</title><p>Hello", "Hello"), ("<html><head><meta charset=utf-8>\n<title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><template><p>no</p></template><style>p{}</style><link rel=x><h1>A</h1>b", "A\n\nb"),
+    ("<head><title>T</title></head><p>Hello", "Hello"), ("<head><script>x</script><body>Hello", "Hello"),
+])
+def test_open_heads_end(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_pipeline(spark, tmp_path):
     """Odd rows pass through every stage; toxic, foreign, copied and leaked texts go."""
     clean = [" ".join(f"{a}{b}ly" for a in ("bri", "cal", "dor", "fen") for b in "aeiou"[i % 5:] + "xyz"[i % 3:]) + f" n{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}"
