@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Elements of other languages than HTML; in them, a tag with a slash at its end closes itself.
+FOREIGN = {"svg", "math"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED_BLOCKS = set("address article aside blockquote dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                     "hr main menu nav ol p pre section table ul".split())
@@ -90,8 +92,9 @@ class TreeBuilder:
             if slash:
                 self.end_tag(tag)
                 continue
-            self.start_tag(tag, attributes_of(attributes) if USED_ATTRIBUTES.search(attributes) else {})
-            if tag in RAW_TEXT:
+            closed = attributes.endswith("/") and self.closes_itself(tag, attributes)
+            self.start_tag(tag, attributes_of(attributes) if USED_ATTRIBUTES.search(attributes) else {}, closed)
+            if tag in RAW_TEXT and not closed:
                 end = RAW_TEXT[tag].search(html, at).start()
                 self.text(html[at:end])
                 at = end
@@ -108,7 +111,13 @@ class TreeBuilder:
         if at is not None:
             del self.open[at:]
 
-    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+    def closes_itself(self, tag: str, attributes: str) -> bool:
+        """Whether the slash at the end of a tag closes it: only in SVG and MathML, and not in an unquoted value."""
+        inner = tag if tag in FOREIGN else next(
+            (e.tag for e in reversed(self.open) if e.tag in FOREIGN or e.tag == "foreignobject"), None)
+        return inner in FOREIGN and not any(value[4] and value.end() == len(attributes) for value in ATTRIBUTE.finditer(attributes))
+
+    def start_tag(self, tag: str, attributes: dict[str, str], closed: bool = False) -> None:
         if tag in ("html", "body") and any(e.tag == tag for e in self.open):
             return
         if tag not in HEAD_ONLY:
@@ -119,11 +128,11 @@ class TreeBuilder:
             self.close_nearest(*IMPLIED_ENDS[tag])
         if tag in CELLS and self.open[-1].tag in SECTIONS | TABLES:
             self.add(Element("tr"))
-        self.add(Element(tag, attributes))
+        self.add(Element(tag, attributes), closed)
 
-    def add(self, element: Element) -> None:
+    def add(self, element: Element, closed: bool = False) -> None:
         self.open[-1].children.append(element)
-        if element.tag not in VOID and len(self.open) < MAX_DEPTH:
+        if not closed and element.tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
     def end_tag(self, tag: str) -> None:

@@ -229,6 +229,15 @@ def test_open_heads_end(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<p><svg class="i"/> Text</p>', "Text"), ("<body><svg/>a<p>b", "a\n\nb"), ("<svg width=1 />a", "a"),
+    ('<svg><style/><path d="a=b"/></svg>a', "a"), ("<svg class=i/>no</svg>a", "a"), ("<math/>a<div/>b", "a\nb"),
+    ("<svg><foreignObject><div/>no</div></foreignObject></svg>a", "a"),
+])
+def test_text_after_closed_drawings(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_pipeline(spark, tmp_path):
     """Odd rows pass through every stage; toxic, foreign, copied and leaked texts go."""
     clean = [" ".join(f"{a}{b}ly" for a in ("bri", "cal", "dor", "fen") for b in "aeiou"[i % 5:] + "xyz"[i % 3:]) + f" n{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}"
