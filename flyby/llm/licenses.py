@@ -119,6 +119,95 @@ apache | apache | apache (software )?license
 mit | mit | mit license
 """
 
+# Abbreviations that mean nothing but a licence, in the same form.  A plus sign is
+# no word, so "GPL-2.0+" counts as gpl-2.0.
+ABBREVIATIONS = """
+gpl-3.0-or-later | gpl | (gnu )?gpl ?(version |v ?)?3( 0)? or( at your option)?( any)? later( version)?
+gpl-3.0 | gpl | (gnu )?gpl ?(version |v ?)?3( 0)?( only)?
+gpl-2.0-or-later | gpl | (gnu )?gpl ?(version |v ?)?2( 0)? or( at your option)?( any)? later( version)?
+gpl-2.0 | gpl | (gnu )?gpl ?(version |v ?)?2( 0)?( only)?
+gpl-1.0 | gpl | (gnu )?gpl ?(version |v ?)?1( 0)?( only| or later)?
+agpl-3.0 | agpl | (gnu )?agpl(?! ?(version |v ?)?[12])( ?(version |v ?)?3( 0)?( only| or later)?)?
+lgpl-3.0 | lgpl | (gnu )?lgpl ?(version |v ?)?3( 0)?( only| or later)?
+lgpl-2.1 | lgpl | (gnu )?lgpl ?(version |v ?)?2 1( only| or later)?
+lgpl-2.0 | lgpl | (gnu )?lgpl ?(version |v ?)?2(?! 1)( 0)?( only| or later)?
+lgpl | lgpl | (gnu )?lgpl
+gpl | gpl | (gnu )?gpl
+"""
+
+# Short names that mean a licence only after words that say so.
+SHORT_NAMES = """
+apache-2.0 | apache | apache ?v?2( 0)?
+apache-1.1 | apache | apache 1 1
+apache-1.0 | apache | apache 1 0
+mit | mit | mit(?! press)
+isc | isc | isc
+bsd | bsd | bsd
+zlib | zlib | zlib
+mpl-2.0 | mpl | mpl ?v?2( 0)?
+mpl-1.1 | mpl | mpl ?v?1 1
+mpl-1.0 | mpl | mpl ?v?1 0
+epl-2.0 | epl | epl ?v?2( 0)?
+epl-1.0 | epl | epl ?v?1( 0)?
+cddl-1.1 | cddl | cddl ?v?1 1
+cddl-1.0 | cddl | cddl ?v?1 0
+eupl-1.2 | eupl | eupl ?v?1 2
+eupl-1.1 | eupl | eupl ?v?1 1
+gfdl-1.3 | gfdl | gfdl ?v?1 3
+gfdl-1.2 | gfdl | gfdl ?v?1 2
+gfdl | gfdl | gfdl
+"""
+
+# SPDX identifiers that none of the names above cover: label, pattern.
+IDENTIFIERS = """
+mit-0 | mit 0
+x11 | x11
+edl-1.0 | edl 1 0
+cpl-1.0 | cpl 1 0
+cpal-1.0 | cpal 1 0
+libpng | libpng( 2 0)?
+bsl-1.0 | bsl 1 0
+artistic-2.0 | artistic 2 0
+artistic-1.0 | artistic 1 0
+odbl-1.0 | odbl 1 0
+odc-by-1.0 | odc by 1 0
+pddl-1.0 | pddl 1 0
+cdla-permissive | cdla permissive [12] 0
+cdla-sharing | cdla sharing 1 0
+ogl-uk | ogl uk [1-3] 0
+ofl-1.1 | ofl 1 1
+psf-2.0 | (psf|python) 2 0
+php-3.01 | php 3 01
+ruby | ruby
+openssl | openssl
+postgresql | postgresql
+vim | vim
+zpl-2.1 | zpl 2 1
+w3c | w3c
+ms-pl | ms pl
+ms-rl | ms rl
+afl-3.0 | afl 3 0
+osl-3.0 | osl 3 0
+upl-1.0 | upl 1 0
+ecl-2.0 | ecl 2 0
+ncsa | ncsa
+mulan-2.0 | mulanpsl 2 0
+blueoak-1.0 | blueoak 1 0 0
+busl-1.1 | busl 1 1
+sspl-1.0 | sspl 1 0
+elastic-2.0 | elastic 2 0
+polyform-nc | polyform noncommercial 1 0 0
+watcom-1.0 | watcom 1 0
+ipl-1.0 | ipl 1 0
+spl-1.0 | spl 1 0
+qpl-1.0 | qpl 1 0
+apsl-2.0 | apsl 2 0
+nasa-1.3 | nasa 1 3
+intel | intel
+jpeg | ijg
+unicode | unicode (3 0|dfs 201[56]|tou)
+"""
+
 # Texts that only one licence has: label, keyword, pattern.
 SIGNATURES = """
 mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software
@@ -137,22 +226,28 @@ proprietary | all rights reserved | all rights reserved
 public-domain | public domain | (dedicated|released) (in)?to the public domain
 """
 
-# How a licence is named: priority, score, and the words around the name.  Texts
-# of SIGNATURES have priority 0 and score 1.
+# How a licence is named: priority, score, the words around the name, and the names
+# that may stand there.  Texts of SIGNATURES have priority 0 and score 1.  An SPDX
+# header may join several licences; each one after the first is found by itself.
+SPDX = "spdx license identifier"
 FORMS = (
-    (1, 1.0, "spdx license identifier {}"),
-    (2, 0.95, "(licensed|released|distributed|available|provided|published) under (the )?(terms of )?(the )?{}"),
-    (3, 0.8, "{}"),
+    (1, 1.0, f"({SPDX} |(?={{0}} )(?<={SPDX} [a-z0-9 ]{{{{1,80}}}} (or|and) )){{0}}",
+     LICENSES + ABBREVIATIONS + SHORT_NAMES + IDENTIFIERS.replace(" | ", f" | {SPDX} | ")),
+    (2, 0.95, "(licensed|released|distributed|available|provided|published) under (the )?(terms of )?(the )?{0}",
+     LICENSES + ABBREVIATIONS + SHORT_NAMES),
+    (3, 0.8, "{0}", LICENSES + ABBREVIATIONS),
 )
 PRIORITIES = 4
 
 # Phrases that are also counted as plain mentions, with their labels.
 MENTIONS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Every text that a rule can match has one of these in lower case.
-GATES = ("licen", "wtfpl", "cc", "creative", "bsd", "permi", "redistribut", "domain", "reserved",
+# Every text that a rule can match has one of these in lower case, or ``UNDER``.
+GATES = ("licen", "gpl", "wtfpl", "cc", "creative", "bsd", "permi", "redistribut", "domain", "reserved",
          "implied", "machine", "rail", "agreement")
 
+UNDER = "(?:released|distributed|available|provided|published)[^a-z0-9]++under"
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
 # Listed one by one, the other characters make a class that is tested in one step.
@@ -166,12 +261,14 @@ RULE = "struct<rule:int, priority:int, score:double, label:string, keyword:strin
 
 def rules() -> list[dict]:
     """All rules in order; earlier ones win over equal later ones."""
-    def table(text: str) -> list[list[str]]:
-        return [[part.strip() for part in line.split(" | ")] for line in text.strip().splitlines()]
+    def table(text: str) -> list[tuple[str, str, str]]:
+        rows = [[part.strip() for part in line.split(" | ")] for line in text.splitlines() if line]
+        # Where the pattern starts with its keyword, "simple" need not be searched for "mpl".
+        return [(label, f" {keyword}" if name.startswith(keyword) else keyword, name) for label, keyword, name in rows]
 
     found = [(0, 1.0, *row) for row in table(SIGNATURES)]
-    found += [(priority, score, label, keyword, form.format(f"({name})"))
-              for priority, score, form in FORMS for label, keyword, name in table(LICENSES)]
+    found += [(priority, score, label, SPDX if SPDX in form else keyword, form.format(f"({name})"))
+              for priority, score, form, names in FORMS for label, keyword, name in table(names)]
     return [{"rule": i, "priority": priority, "score": score, "label": label, "keyword": keyword, "pattern": pattern}
             for i, (priority, score, label, keyword, pattern) in enumerate(found)]
 
@@ -239,12 +336,12 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     NULL and empty texts have 0 words and empty arrays.
 
     Only built-in functions run, row by row without a shuffle.  Texts without
-    any of the ``GATES`` skip the search; for the others, a rule's pattern is
+    any of the ``GATES`` or ``UNDER`` skip the search; for the others, a rule's pattern is
     tried only if its keyword occurs.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lower = F.lower(text)
-    passes = reduce(lambda a, b: a | b, (F.contains(lower, F.lit(g)) for g in GATES))
+    passes = reduce(lambda a, b: a | b, (F.contains(lower, F.lit(g)) for g in GATES)) | F.rlike(lower, F.lit(UNDER))
     words = F.when(passes, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), NOT_WORD, " ")),
                                     F.lit(" ")))
     every_rule = F.from_json(F.lit(json.dumps(rules())), f"array<{RULE}>")

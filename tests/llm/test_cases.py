@@ -198,6 +198,23 @@ def test_licenses(spark, docs):
     assert licenses.scan_licenses(many).select(F.size("mentions"), F.size("detections")).first() == (3000, 3000)
 
 
+def test_short_license_names(spark):
+    header = "// SPDX-License-Identifier: "
+    texts = {header + name: labels.split() for name, labels in {
+        "MIT": "mit", "Apache-2.0": "apache-2.0", "GPL-3.0-or-later": "gpl-3.0-or-later", "GPL-2.0-only": "gpl-2.0",
+        "LGPL-2.1-only": "lgpl-2.1", "LGPL-3.0-or-later": "lgpl-3.0", "AGPL-3.0-only": "agpl-3.0", "MPL-2.0": "mpl-2.0",
+        "ISC": "isc", "BSD-3-Clause": "bsd-3-clause", "0BSD": "bsd-0-clause", "EPL-2.0": "epl-2.0", "BSL-1.0": "bsl-1.0",
+        "Zlib": "zlib", "CC0-1.0": "cc0-1.0", "CC-BY-SA-4.0": "cc-by-sa", "MIT-0": "mit-0", "Unlicense": "unlicense",
+        "OFL-1.1": "ofl-1.1", "Artistic-2.0": "artistic-2.0", "PostgreSQL": "postgresql", "BUSL-1.1": "busl-1.1",
+        "(MIT OR Apache-2.0) AND ISC": "mit apache-2.0 isc", "GPL-2.0-only WITH Linux-syscall-note OR MIT": "gpl-2.0 mit",
+    }.items()}
+    texts |= {"Licensed under GPLv3": ["gpl-3.0"], "GNU GPL version 2": ["gpl-2.0"], "Released under the MIT.": ["mit"],
+              "GPL v2 or any later version": ["gpl-2.0-or-later"], "Published under the MIT Press imprint": [],
+              "a permit from MIT": [], "Apache 2.0.48 needs permission": []}
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: [d.label for d in r.detections] for r in licenses.scan_licenses(table).collect()} == texts
+
+
 def test_license_gates():
     """No rule may match a text that the gates turn away."""
     for rule in licenses.rules():
