@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.llm import (decontamination, embeddings, html_text, language, licenses, mixing, ngram_model, simhash, tokens,
-                       toxicity)
+from flyby.llm import (decontamination, embeddings, html_text, language, licenses, mixing, neighbours, ngram_model,
+                       simhash, tokens, toxicity)
 from flyby.sources.tables import read_table
 
 MAX_TOKENS = 1024
@@ -128,3 +128,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
         F.coalesce(F.array_max(F.col("detections.score")), F.lit(0.0)).alias("score"), "detections")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
