@@ -17,7 +17,7 @@ them the nearest by distance as well, to the query at length 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,15 +35,18 @@ N_TABLES = 2
 CHANCE = 0.8
 # Width of a cell, in standard deviations of the vectors along its direction.
 CELL_WIDTH = 2.5
-# Vectors per bucket to aim at; more vectors get more directions.
+# Vectors per bucket to aim at; more vectors get more directions, each of which cuts buckets in this many.
 BUCKET_ROWS = 40
+CUTS = 2.6
 MAX_DIRECTIONS = 16
 # Buckets less likely than this are never visited.
 LEAST_CHANCE = 1e-6
 # Vectors that are looked at to fit the cells and to tell how far neighbours are.
 SAMPLE_ROWS = 2_000
-# Vectors, and queries, that one task compares at a time.
-SHELF_ROWS = 8_192
+# Vectors and queries that meet in one task, and queries that it compares at a time.
+SHELF_ROWS = 65_536
+SHELF_QUERIES = 1_024
+QUERIES_AT_ONCE = 64
 
 normal = np.vectorize(lambda x: 0.5 * math.erfc(-x / math.sqrt(2)), otypes=[float])
 
@@ -89,7 +92,7 @@ def fit_index(classes: DataFrame, k: int, seed: int = 7) -> Index:
     some = rows_of(classes.where(share).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"])
     sample = prepared(some, longest)
     random = np.random.default_rng(seed)
-    n_directions = min(max(round(math.log2(n / BUCKET_ROWS)), 2), MAX_DIRECTIONS) if n > BUCKET_ROWS else 2
+    n_directions = min(max(round(math.log(n / BUCKET_ROWS, CUTS)), 2), MAX_DIRECTIONS)
     directions = random.standard_normal((N_TABLES, sample.shape[1], n_directions))
     widths = CELL_WIDTH * np.maximum(np.einsum("ij,tjk->tik", sample, directions).std(axis=1), 1e-9)
     return Index(longest, directions, widths, random.random(widths.shape), sample, math.ceil(k * len(sample) / n))
@@ -150,37 +153,40 @@ def probes(queries: DataFrame, index: Index) -> DataFrame:
     return queries.select("id", "vector").mapInArrow(visit, "tab int, bucket bigint, query bigint")
 
 
-def best_of(bucket: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places in a bucket of the ``k`` vectors with the largest inner products for each query, and those products."""
-    scores = np.einsum("ij,kj->ik", asked, bucket)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return best, np.take_along_axis(scores, best, 1)
+def best_of(vectors: np.ndarray, ids: np.ndarray, asked: np.ndarray, visited: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """For each query the ``k`` best of the vectors that it visited, as columns of query, id and inner product.
+
+    A matrix product narrows them down; those left are ranked by products that
+    are the same bits wherever a vector stands.
+    """
+    scores = np.where(visited, asked @ vectors.T, -np.inf)
+    least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
+    rounding = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    who, at = np.nonzero(visited & (scores >= (least - rounding)[:, None]))
+    exact = np.einsum("ij,ij->i", asked[who], vectors[at])
+    order = np.lexsort((ids[at], -exact, who))
+    order = order[np.arange(len(who)) - np.searchsorted(who, who) < k]
+    return who[order], ids[at[order]], exact[order]
 
 
-def search_shelf(k: int):
+def search_shelf(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Compare the queries that come to a shelf with the buckets they visit there."""
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(rows) and len(queries):
-            rows = rows.sort_by([("bucket", "ascending"), ("id", "ascending")])
-            vectors, ids, asked = rows_of(rows["vector"]), rows["id"].to_numpy(), rows_of(queries["vector"])
-            names, starts = np.unique(rows["bucket"].to_numpy(), return_index=True)
-            ends = np.append(starts[1:], len(ids))
-            visits = queries["buckets"].combine_chunks()
-            who = np.repeat(np.arange(len(queries)), np.diff(visits.offsets.to_numpy()))
-            where = np.searchsorted(names, visits.flatten().to_numpy())
-            order = np.argsort(where, kind="stable")
-            cuts = np.searchsorted(where[order], np.arange(len(names) + 1))
-            for start, end, first, last in zip(starts, ends, cuts[:-1], cuts[1:]):
-                some = who[order[first:last]]
-                best, scores = best_of(vectors[start:end], asked[some], k)
-                found.append((np.repeat(some, best.shape[1]), ids[start:end][best].ravel(), scores.ravel()))
-            who, ids, scores = map(np.concatenate, zip(*found))
-            order = np.lexsort((ids, -scores, who))
-            who, ids, scores = who[order], ids[order], scores[order]
-            kept = np.arange(len(who)) - np.searchsorted(who, who) < k
-            found = [(queries["query"].to_numpy()[who[kept]], ids[kept], scores[kept])]
-        return pa.table(dict(zip(("query", "id", "score"), found[0])))
+            vectors, ids = rows_of(rows["vector"]), rows["id"].to_numpy()
+            names, bucket = np.unique(rows["bucket"].to_numpy(), return_inverse=True)
+            # Queries from the same place visit much the same buckets; the others are skipped.
+            queries = queries.take(pa.array(np.argsort([x[0].as_py() for x in queries["buckets"]], kind="stable")))
+            for start in range(0, len(queries), QUERIES_AT_ONCE):
+                some = queries.slice(start, QUERIES_AT_ONCE)
+                visits = np.zeros((len(some), len(names)), bool)
+                for visit, buckets in zip(visits, some["buckets"]):
+                    visit[np.searchsorted(names, buckets.values.to_numpy())] = True
+                near = np.flatnonzero(visits.any(axis=0)[bucket])
+                who, at, scores = best_of(vectors[near], ids[near], rows_of(some["vector"]), visits[:, bucket[near]], k)
+                found.append((some["query"].to_numpy()[who], at, scores))
+        return pa.table(dict(zip(("query", "id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
 
@@ -189,7 +195,7 @@ def search(rows: DataFrame, sizes: DataFrame, visits: DataFrame, queries: DataFr
     """``query, id, score``: the best ``k`` vectors of the visited buckets for each query.
 
     Buckets share shelves of about ``SHELF_ROWS`` vectors; a larger bucket is
-    dealt to several.  If more queries than that come to a shelf, they are dealt to copies of it.
+    dealt to several.  If more than ``SHELF_QUERIES`` come to a shelf, they are dealt to copies of it.
     """
     n_shelves = (sizes.agg(F.sum("count")).first()[0] or 0) // SHELF_ROWS + 1
     parts = F.ceil(F.col("count") / SHELF_ROWS)
@@ -200,7 +206,7 @@ def search(rows: DataFrame, sizes: DataFrame, visits: DataFrame, queries: DataFr
     coming = stored(visits.join(sizes, ["tab", "bucket"])
                     .select("query", "bucket", "tab", "count", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
                     .groupBy("query", "tab", shelf(F.col("part")).alias("shelf")).agg(F.collect_list("bucket").alias("buckets")), "visits")
-    copies = stored(coming.groupBy("tab", "shelf").agg(F.ceil(F.count(F.lit(1)) / SHELF_ROWS).alias("copies")), "shelves")
+    copies = stored(coming.groupBy("tab", "shelf").agg(F.ceil(F.count(F.lit(1)) / SHELF_QUERIES).alias("copies")), "shelves")
     own_part = F.pmod(F.xxhash64("id"), parts)
     standing = (rows.join(sizes, ["tab", "bucket"]).select("tab", "bucket", "id", "vector", shelf(own_part).alias("shelf"))
                 .join(copies, ["tab", "shelf"])
