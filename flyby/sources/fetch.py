@@ -26,6 +26,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pandas as pd
 from pyarrow import fs
@@ -52,6 +53,34 @@ def redact(text: str | None) -> str | None:
     return None if text is None else _KEY_IN_TEXT.sub("api_key=REDACTED", text)
 
 
+def read_until(answer: BinaryIO, deadline: float) -> str:
+    """The text of an answer that is complete by ``deadline``; a slower one is a timeout.
+
+    A socket's own timeout starts anew with every piece that arrives, so a
+    service that sends a little now and then would never reach it.
+    """
+    pieces = []
+    while piece := answer.read1(1 << 16):
+        pieces.append(piece)
+        if time.monotonic() > deadline:
+            raise TimeoutError("the answer was not complete in time")
+    return b"".join(pieces).decode("utf-8", errors="replace")
+
+
+def window_files(root: str, start: str, end: str) -> list[str]:
+    """The texts of the files that Spark wrote under ``root`` for a window, partitioned by its two dates."""
+    files, path = fs.FileSystem.from_uri(root)
+    folder = f"{path}/start_date={start}/end_date={end}"
+    if files.get_file_info(folder).type != fs.FileType.Directory:
+        return []
+    texts = []
+    for part in sorted(files.get_file_info(fs.FileSelector(folder)), key=lambda f: f.base_name):
+        if not part.base_name.startswith((".", "_")):
+            with files.open_input_stream(part.path, compression=None) as stream:
+                texts.append(stream.read().decode())
+    return texts
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """GET ``base_url?start_date=..&end_date=..&detailed=true&api_key=..``."""
@@ -62,11 +91,15 @@ class HttpTransport:
     def __call__(self, start: str, end: str, timeout: float) -> Response:
         query = urllib.parse.urlencode({"start_date": start, "end_date": end,
                                         "detailed": "true", "api_key": self.api_key})
+        deadline = time.monotonic() + timeout
         try:
             with urllib.request.urlopen(f"{self.base_url}?{query}", timeout=timeout) as resp:
-                return Response(resp.status, resp.read().decode("utf-8", errors="replace"))
+                return Response(resp.status, read_until(resp, deadline))
         except urllib.error.HTTPError as e:
-            return Response(e.code, e.read().decode("utf-8", errors="replace"))
+            try:
+                return Response(e.code, read_until(e, deadline))
+            except OSError:  # the status says enough
+                return Response(e.code, None)
         except (urllib.error.URLError, TimeoutError, OSError) as e:
             return Response(None, None, redact(type(e).__name__ + ": " + str(e)))
 
@@ -84,16 +117,10 @@ class FileTransport:
     root: str
 
     def __call__(self, start: str, end: str, timeout: float) -> Response:
-        files, root = fs.FileSystem.from_uri(self.root)
-        folder = f"{root}/start_date={start}/end_date={end}"
-        if files.get_file_info(folder).type != fs.FileType.Directory:
+        texts = window_files(self.root, start, end)
+        if not texts:
             return Response(404, '{"error": "not found"}')
-        text = ""
-        for part in sorted(files.get_file_info(fs.FileSelector(folder)), key=lambda f: f.base_name):
-            if not part.base_name.startswith((".", "_")):
-                with files.open_input_stream(part.path, compression=None) as stream:
-                    text += stream.read().decode()
-        return Response(200, text[:-1] if text.endswith("\n") else text)
+        return Response(200, "".join(texts).removesuffix("\n"))
 
 
 def fetch_one(transport: Transport, start: str, end: str, timeout: float, max_attempts: int,

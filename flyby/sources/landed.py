@@ -6,8 +6,8 @@
 The layout must be given: reading a pretty-printed file line by line finds
 no document, and reading a file of lines as one document finds only the
 first, so guessing would silently lose data.  Every document that does not
-parse is reported with its file, never read as empty.  Blank lines between
-documents are skipped, and so are files of no bytes, which Spark does not read.
+parse is reported with its file, never read as empty.  So are blank lines, and
+files of no bytes, in which Spark's text reader finds nothing.
 """
 
 from __future__ import annotations
@@ -30,8 +30,17 @@ def read_documents(spark: SparkSession, path: str, layout: str) -> DataFrame:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     raw = spark.read.text(path, wholetext=(layout == "document"))
     extra = [c for c in raw.columns if c != "value"]
-    documents = raw.select(F.input_file_name().alias("source_file"), *extra, F.col("value").alias("body"))
-    return documents if layout == "document" else documents.where(F.trim("body") != "")
+    return raw.select(F.input_file_name().alias("source_file"), *extra, F.col("value").alias("body"))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and the partition columns of the files under ``path`` that hold no byte.
+
+    Only the listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    extra = [c for c in files.columns if c not in ("path", "modificationTime", "length", "content")]
+    return files.where("length = 0").select(F.col("path").alias("source_file"), *extra)
 
 
 def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, DataFrame]:
@@ -50,4 +59,5 @@ def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, D
     docs = parsed.where(F.col("neo").isNotNull()).drop("body", "http_status")
     bad = (parsed.where(F.col("neo").isNull())
            .withColumn("reason", feed.quarantine_reason()).select(*keep, "reason"))
-    return docs, bad
+    empty = empty_files(spark, path).select(*keep, F.lit("empty_file").alias("reason"))
+    return docs, bad.unionByName(empty)
