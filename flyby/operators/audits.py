@@ -44,6 +44,12 @@ def api_key_exposures(payloads: DataFrame) -> DataFrame:
         F.size(F.array_distinct("keys")).cast("bigint").alias("distinct_keys"))
 
 
+def masked_documents(docs: DataFrame) -> DataFrame:
+    """``payload_id, n_masked, body`` of documents with every API key in the text replaced."""
+    return docs.select("payload_id", F.regexp_count("body", F.lit(API_KEY_PATTERN)).cast("bigint").alias("n_masked"),
+                       redact_api_keys(F.col("body")).alias("body"))
+
+
 def redact_api_keys(c: Column) -> Column:
     """The text with every key value replaced, so it can be logged or shared."""
     return F.regexp_replace(c, API_KEY_PATTERN, "api_key=REDACTED")

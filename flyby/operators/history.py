@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from flyby.config import shared_root
+from flyby.config import shared_root, stored
 from flyby.functions import strict_date
 from flyby.operators import feed, layers
 from flyby.operators.sequence import neighbors
@@ -62,18 +63,24 @@ def current_approaches(listed: DataFrame, keep_place: bool = False
     the winning listing's ``feed_date`` and ``pos``, so that stored current
     rows can be merged again with new listings and give the same result.
     """
-    valid = F.col("id").isNotNull() & strict_date("close_approach_date").isNotNull()
+    valid = is_mergeable()
     rejected = (listed.where(~valid)
                 .withColumn("reason", F.when(F.col("id").isNull(), F.lit("null_id"))
                             .otherwise(F.lit("bad_approach_date"))))
-    values = [c for c in CURRENT_COLUMNS if c not in ("id", "close_approach_date")]
-    if keep_place:
-        values += ["feed_date", "pos"]
-    current = (listed.where(valid)
-               .groupBy("id", "close_approach_date")
-               .agg(F.min_by(F.struct(*values), newest_first_order()).alias("v"))
-               .select("id", "close_approach_date", *[F.col("v")[c].alias(c) for c in values]))
-    return current, rejected
+    columns = CURRENT_COLUMNS + (("feed_date", "pos") if keep_place else ())
+    return newest_versions(listed.where(valid), ["id", "close_approach_date"], columns), rejected
+
+
+def is_mergeable() -> Column:
+    """Whether a listing has an id and a valid approach date."""
+    return F.col("id").isNotNull() & strict_date("close_approach_date").isNotNull()
+
+
+def newest_versions(listed: DataFrame, keys: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """One row per ``keys`` with the newest listing's ``columns``."""
+    values = [c for c in columns if c not in keys]
+    return (listed.groupBy(*keys).agg(F.min_by(F.struct(*values), newest_first_order()).alias("v"))
+            .select(*keys, *[F.col("v")[c].alias(c) for c in values]))
 
 
 def per_document_attributes(listed: DataFrame, columns=ATTRIBUTES) -> DataFrame:
@@ -236,6 +243,53 @@ def daily_trends_history(listed: DataFrame) -> DataFrame:
             .select("approach_date", "w.payload_id", "w.object_count"))
 
 
+def trend_restatements(listed: DataFrame) -> DataFrame:
+    """How often the published count of each approach date changed from run to run.
+
+    ``listed`` holds outer listings with ``payload_id, run_date, landed_at,
+    start_date, end_date``.  Each run date's newest document publishes a count
+    for every date of its window, 0 where it lists nothing.  Listings are
+    reduced to one row per document before runs are compared, so the window
+    function sees one row per run and date.
+    """
+    doc = ["payload_id", "run_date", "landed_at", "start_date", "end_date"]
+    first_date = strict_date(layers.first_approach("rec").getField("close_approach_date"))
+    per_date = listed.groupBy(*doc, F.when(F.col("pos").isNotNull(), first_date).alias("d")).agg(F.count("pos").alias("n"))
+    per_doc = per_date.groupBy(*doc).agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("d").isNotNull(), F.struct("d", "n")))).alias("counts"))
+    published = (per_doc.groupBy("run_date")
+                 .agg(F.max_by(F.struct("start_date", "end_date", "counts"), F.struct("landed_at", "payload_id")).alias("p"))
+                 .select("run_date", "p.counts", strict_date("p.start_date").alias("s"), strict_date("p.end_date").alias("e"))
+                 .where(F.col("s") <= F.col("e"))
+                 .select("run_date", "counts", F.explode(F.sequence("s", "e")).alias("approach_date"))
+                 .select("run_date", "approach_date",
+                         F.coalesce(F.try_element_at("counts", "approach_date"), F.lit(0)).cast("bigint").alias("n")))
+    before = F.lag("n").over(Window.partitionBy("approach_date").orderBy("run_date"))
+    return (published.withColumn("changed", before != F.col("n")).groupBy("approach_date")
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.min("run_date").alias("first_run_date"),
+                 F.min_by("n", "run_date").alias("first_count"), F.max("run_date").alias("last_run_date"),
+                 F.max_by("n", "run_date").alias("last_count"), F.count(F.when(F.col("changed"), 1)).alias("n_changes")))
+
+
+def archive_plan(docs: DataFrame) -> DataFrame:
+    """Per good document, how many current approaches come from it, and whether none does.
+
+    ``docs`` keep their ``body``, whose length is returned as ``body_chars``.
+    Taking away the superseded documents leaves the current approaches as they
+    are.  Only keys are stored between the two counts, so bodies are parsed once.
+    """
+    listed = feed.listings(docs.withColumn("body_chars", F.length("body").cast("bigint")).drop("body"),
+                           keep=("payload_id", "fetched_at", "body_chars"), outer=True)
+    keys = stored(listed.select("payload_id", "fetched_at", "body_chars", "feed_date", "pos", F.col("rec.id").alias("id"),
+                                layers.first_approach("rec").getField("close_approach_date").alias("close_approach_date")),
+                  "listed-keys")
+    current = newest_versions(keys.where(is_mergeable()), ["id", "close_approach_date"], ("payload_id",))
+    counts = current.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
+    n_current = F.coalesce("n", F.lit(0)).cast("bigint")
+    return (keys.select("payload_id", "body_chars").distinct().join(counts, "payload_id", "left")
+            .select("payload_id", n_current.alias("n_current"), (n_current == 0).alias("superseded"), "body_chars"))
+
+
 def risk_summary_by_run(listed: DataFrame) -> DataFrame:
     """The gold risk summary of each run date's newest landed snapshot.
 

@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.config import apply_required_conf, new_work_dir, unique_table_name
+from flyby.config import apply_required_conf, new_work_dir, stored, unique_table_name
 from flyby.functions import size_or_null
 from flyby.operators import (audits, feed, history, identity, layers, ml, quality, requests,
                              stats, summaries)
-from flyby.plans import local_export, medallion
+from flyby.plans import local_export, medallion, star_schema
 from flyby.plans.serving import query_tables
 from flyby.schemas import PROCESSED, RELATIONAL
 from flyby.sinks import exports, landing, relational
 from flyby.sinks import tables as table_sinks
 from flyby.sinks.history import merge_into_history
 from flyby.sinks.versions import merge_versions
-from flyby.sources import tables
+from flyby.sources import landed, tables
 
 
 # ---------------------------------------------------------------- inputs
@@ -175,8 +175,7 @@ def quarantine_bad_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every unusable response with its reason; return ``payload_id, reason``."""
     payloads = _payloads(spark, tables_dir)
     t = medallion.LayerTables.fresh(spark, "quarantine")
-    stored = medallion.publish_rejected(payloads, t)
-    return stored.select("payload_id", "reason")
+    return medallion.publish_rejected(payloads, t).select("payload_id", "reason")
 
 
 # ---------------------------------------------------------------- local export
@@ -222,8 +221,8 @@ def _stored_table(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     name = unique_table_name("approaches")
     base = new_work_dir(spark, "relational")
     relational.ensure_table(spark, name, f"{base}/initial")
-    stored = tables.stored_approaches(spark, tables_dir)
-    stored.select(*[F.col(f.name).cast(f.dataType) for f in RELATIONAL.fields]).write.insertInto(name)
+    rows = tables.stored_approaches(spark, tables_dir)
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in RELATIONAL.fields]).write.insertInto(name)
     return name, base
 
 
@@ -260,15 +259,20 @@ def relational_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def local_transform_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The local job on the newest good document; returns its risk report."""
+def load_landed_document(spark: SparkSession, tables_dir: str, landing_root: str) -> DataFrame:
+    """The local job on the documents landed under ``landing_root``; returns their risk report.
+
+    The relational table starts with the stored rows.  A refused batch writes
+    nothing but the reasons, and gives no rows.
+    """
+    apply_required_conf(spark)
     name, base = _stored_table(spark, tables_dir)
     out = local_export.ExportPaths.under(f"{base}/exports")
+    docs, unusable = landed.read_feed(spark, landing_root, "lines")
+    unusable.write.parquet(f"{base}/unusable-documents")
     try:
-        return local_export.transform_load(_newest_batch_docs(spark, tables_dir), name,
-                                           f"{base}/initial", out)
+        return local_export.transform_load(docs, name, f"{base}/initial", out)
     except (local_export.InvalidBatch, relational.BatchRejected):
-        # A refused batch writes nothing, so there is no report to return.
         return spark.createDataFrame([], local_export.RISK_REPORT_SCHEMA)
 
 
@@ -282,6 +286,27 @@ def land_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_date", "payload_id", F.length("body").cast("bigint").alias("body_chars"))
 
 
+def landed_feed_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the good responses as files, publish every layer from the files alone; return risk_summary read back."""
+    root = new_work_dir(spark, "landing")
+    landing.land_raw(_payloads(spark, tables_dir), root)
+    t = medallion.LayerTables.fresh(spark, "landed")
+    medallion.refresh_from_landing(spark, root, t)
+    return spark.table(t.risk_summary)
+
+
+def raw_archive_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which raw documents no current approach comes from any more."""
+    docs = feed.good_documents(_payloads(spark, tables_dir), keep_body=True)
+    return history.archive_plan(docs)
+
+
+def shareable_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of the good documents with API keys masked; return it read back."""
+    docs = feed.good_documents(_payloads(spark, tables_dir), keep_body=True)
+    return stored(audits.masked_documents(docs), "shareable-documents")
+
+
 # ---------------------------------------------------------------- audits
 
 def element_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,6 +411,16 @@ def daily_trends_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_trends_history(_outer_listings(spark, tables_dir))
 
 
+def trend_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.trend_restatements(_outer_listings(spark, tables_dir))
+
+
+def dashboard_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the dashboard's dimensions and fact from the approach history; return them joined."""
+    current = merge_into_history(_silver_listed(spark, tables_dir), new_work_dir(spark, "history"))
+    return star_schema.publish(current, star_schema.StarTables.fresh(spark))
+
+
 def risk_summary_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.risk_summary_by_run(_outer_listings(spark, tables_dir))
 

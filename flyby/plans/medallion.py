@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.config import new_work_dir, unique_table_name
+from flyby.config import apply_required_conf, new_work_dir, unique_table_name
 from flyby.operators import feed, layers, summaries
 from flyby.sinks.tables import merge_schema_overwrite, publish_table
+from flyby.sources import landed
 
 
 class UnusableSnapshot(RuntimeError):
@@ -105,6 +106,27 @@ def daily_refresh(payloads: DataFrame, t: LayerTables, fmt: str = "parquet") ->
     return run_medallion(docs, t, fmt)
 
 
+def refresh_from_landing(spark: SparkSession, landing_root: str, t: LayerTables, fmt: str = "parquet"
+                         ) -> dict[str, DataFrame]:
+    """Rebuild all layers from every file that the landing area holds, and from nothing else.
+
+    All files are read and checked before the first table is written.  If one
+    is empty or holds anything but good documents, :class:`UnusableSnapshot`
+    names some of them, all are listed in the folder it names, and the tables keep
+    their rows.  Each file is parsed once.
+    """
+    apply_required_conf(spark)
+    docs, unusable = landed.read_feed(spark, landing_root, "lines", one_pass=True)
+    if not unusable.isEmpty():
+        report = new_work_dir(spark, "unusable-files")
+        unusable.write.parquet(report)
+        some = unusable.orderBy("source_file").limit(3).collect()
+        raise UnusableSnapshot(f"{', '.join(f'{r.source_file} ({r.reason})' for r in some)}; all are listed in {report}")
+    if docs.isEmpty():
+        raise UnusableSnapshot(f"no landed file in {landing_root}")
+    return run_medallion(docs, t, fmt)
+
+
 def feed_layers(payloads: DataFrame) -> dict[str, DataFrame]:
     """Bronze, silver and both gold summaries of payload rows, without writing.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.config import stored
 from flyby.operators import feed
 
 LAYOUTS = ("document", "lines")
@@ -34,21 +35,30 @@ def read_documents(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file`` and the partition columns of the files under ``path`` that hold no byte.
+    """``source_file`` of the files under ``path`` that hold no byte.
 
-    Only the listing is read, not the files.
+    Spark lists such files but doesn't scan them, so they are those listed but
+    not met by a scan for file names, which reads no contents.
     """
     files = spark.read.format("binaryFile").load(path)
-    extra = [c for c in files.columns if c not in ("path", "modificationTime", "length", "content")]
-    return files.where("length = 0").select(F.col("path").alias("source_file"), *extra)
 
+    def same_form(name: str) -> F.Column:  # file:///a and file:/a are one file
+        return F.regexp_replace(name, "^([a-z0-9]+):///", "$1:/").alias("source_file")
 
-def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, DataFrame]:
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string").select(same_form("name"))
+    met = files.select("path", F.input_file_name().alias("name")).select(same_form("name"))
+    return listed.join(met, "source_file", "left_anti")
+
+
+def read_feed(spark: SparkSession, path: str, layout: str, one_pass: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse landed files into ``(documents, unreadable)``.
 
     ``documents`` has the partition columns, ``source_file``, ``element_count``
     and ``neo`` of every good document; ``unreadable`` has the partition
-    columns, ``source_file`` and ``reason`` of every document that is not one.
+    columns, ``source_file`` and ``reason`` of every document that is not one;
+    for files of no bytes, which have no partition columns, these are NULL.
+    With ``one_pass``, what was parsed is stored in the shared folder, so that
+    using both doesn't parse the files twice.
     """
     raw = read_documents(spark, path, layout)
     keep = [c for c in raw.columns if c != "body"]
@@ -56,8 +66,9 @@ def read_feed(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, D
               .select(*keep, "body", F.lit(200).alias("http_status"),
                       F.col("_parsed.element_count").alias("element_count"),
                       F.col("_parsed.near_earth_objects").alias("neo")))
-    docs = parsed.where(F.col("neo").isNotNull()).drop("body", "http_status")
-    bad = (parsed.where(F.col("neo").isNull())
-           .withColumn("reason", feed.quarantine_reason()).select(*keep, "reason"))
-    empty = empty_files(spark, path).select(*keep, F.lit("empty_file").alias("reason"))
-    return docs, bad.unionByName(empty)
+    parsed = parsed.withColumn("reason", feed.quarantine_reason()).drop("body", "http_status")
+    parsed = stored(parsed, "parsed-files") if one_pass else parsed
+    docs = parsed.where(F.col("neo").isNotNull()).drop("reason")
+    bad = parsed.where(F.col("neo").isNull()).select(*keep, "reason")
+    empty = empty_files(spark, path).withColumn("reason", F.lit("empty_file"))
+    return docs, bad.unionByName(empty, allowMissingColumns=True)
