@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.config import apply_required_conf, new_work_dir
+from flyby.operators import feed
 from flyby.plans import medallion
+from flyby.sinks import landing
+from flyby.sinks.monthly import MonthlyStore
+from flyby.sources import tables
 from flyby.sources.tables import table_path
 from flyby.streaming import jobs as streams
+from flyby.streaming import live_history
 from flyby.streaming.common import payload_stream, read_sink
 
 
@@ -52,3 +57,13 @@ def streaming_hazard_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "hazard-alerts-stream")
     streams.hazard_alerts(_stream(spark, tables_dir), f"{root}/alerts", f"{root}/_checkpoint")
     return read_sink(spark, f"{root}/alerts")
+
+
+def live_history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed files into the approach history as they arrive; return the daily figures of the history."""
+    landing_root, store = new_work_dir(spark, "landing"), MonthlyStore(new_work_dir(spark, "live-history"))
+    landed = tables.feed_payloads(spark, tables_dir).where("http_status = 200 AND landed_at IS NOT NULL AND body IS NOT NULL")
+    landing.land_each(feed.distinct_payloads(landed), landing_root)
+    live_history.live_history(live_history.landed_files(spark, landing_root), store, new_work_dir(spark, "checkpoint"))
+    figures = store.read(spark, "figures")
+    return live_history.daily_figures(spark.createDataFrame([], live_history.DATED)) if figures is None else figures

@@ -46,6 +46,12 @@ def land_raw(payloads: DataFrame, root: str) -> DataFrame:
     return refused
 
 
+def land_each(payloads: DataFrame, root: str) -> None:
+    """Land every response as a file of its own, as received, under its fetch time and payload id."""
+    (payloads.select(F.col("body").alias("value"), F.unix_micros("fetched_at").alias("fetched_micros"), "payload_id")
+     .write.mode("append").partitionBy("fetched_micros", "payload_id").text(root))
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """``run_date, payload_id, body`` of every landed run date."""
     text = (spark.read.option("basePath", root).text(f"{root}/run_date=*")
