@@ -128,6 +128,24 @@ def late_landings(payloads: DataFrame) -> DataFrame:
                             / F.lit(micros_per_day)).cast("int").alias("lag_days")))
 
 
+def published_freshness(payloads: DataFrame, docs: DataFrame) -> DataFrame:
+    """Which snapshot the published tables showed at the end of each day (UTC), and how many days it lagged.
+
+    The days run from the first to the last run date of ``payloads``; ``docs``
+    are the good landed documents.  Each landing day is reduced to its newest
+    snapshot first, so the running maximum sees one row per day.
+    """
+    newest = F.struct("run_date", F.unix_micros("landed_at").alias("landed"), "payload_id")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
+    landed = docs.groupBy(day.alias("day")).agg(F.max(newest).alias("newest"))
+    days = (payloads.agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")).where("first IS NOT NULL")
+            .select(F.explode(F.sequence("first", "last")).alias("day"), F.lit(True).alias("asked")))
+    shown = F.max("newest").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return (days.join(landed, "day", "full").withColumn("shown", shown).where("asked")
+            .select("day", "shown.payload_id", F.col("shown.run_date").alias("live_run_date"),
+                    F.date_diff("day", "shown.run_date").alias("days_behind")))
+
+
 def approach_date_mismatch(bronze_listed: DataFrame) -> DataFrame:
     """Records listed under a date key other than their first approach's date."""
     d = F.col("close_approach_date")

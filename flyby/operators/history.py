@@ -10,6 +10,8 @@ reordering documents cannot change the result.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -318,3 +320,45 @@ def risk_summary_by_run(listed: DataFrame) -> DataFrame:
         F.when(F.col("p.v_n") > 0, F.col("p.v_sum") / F.col("p.v_n")).alias("avg_velocity"),
         F.when(F.col("p.d_n") > 0, F.col("p.d_sum") / F.col("p.d_n")).alias("avg_diameter"),
         F.col("p.total_objects").alias("total_objects"))
+
+
+def upcoming_approaches(docs: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Approaches on or after ``as_of`` that any document lists, each as the newest document has it.
+
+    Every place in a record's approach list counts.  ``as_of`` is by default the
+    greatest run date of ``docs``, which are stored so that they are parsed once.
+    """
+    docs = stored(docs.select("payload_id", "run_date", "fetched_at", "neo"), "parsed-documents")
+    as_of = as_of or docs.agg(F.max("run_date")).first()[0]
+    keep = ("payload_id", "fetched_at", "feed_date", "pos", "asteroid_name", "is_hazardous")
+    listed = (feed.listings(docs, keep=("payload_id", "fetched_at"))
+              .withColumns({"asteroid_name": F.col("rec.name"), "is_hazardous": F.col("rec.is_potentially_hazardous_asteroid")}))
+    day = strict_date("close_approach_date")
+    coming = (layers.all_approaches(listed, keep).where(F.col("id").isNotNull() & (day >= F.lit(as_of))))
+    order = F.struct(newest_first_order().alias("listing"), "approach_pos")
+    values = ("asteroid_name", "is_hazardous", "miss_distance_km", "velocity_kms")
+    return (coming.groupBy("id", "close_approach_date", "orbiting_body").agg(F.min_by(F.struct(*values), order).alias("v"))
+            .select("id", "close_approach_date", "orbiting_body", *(F.col("v")[c].alias(c) for c in values),
+                    F.date_diff(day, F.lit(as_of)).alias("days_until")))
+
+
+def monthly_object_turnover(current: DataFrame) -> DataFrame:
+    """Per month: objects that approached, new ones, and those that stayed or dropped out since the month before.
+
+    The months of an object are gathered once; each then tells what it adds to the
+    counts of that month and of the next.
+    """
+    months = (current.groupBy("id").agg(F.array_sort(F.collect_set(F.substring("close_approach_date", 1, 7))).alias("months")))
+
+    def shifted(month: Column, by: int) -> Column:
+        return F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("-01"))), by), "yyyy-MM")
+
+    def counts(month: Column, **which: Column) -> Column:
+        return F.struct(month.alias("month"), *(which.get(c, F.lit(False)).cast("bigint").alias(c)
+                                                for c in ("n_objects", "n_new", "n_kept", "n_dropped")))
+
+    here = F.transform("months", lambda m: counts(m, n_objects=F.lit(True), n_new=m == F.get("months", F.lit(0)),
+                                                  n_kept=F.array_contains("months", shifted(m, -1))))
+    after = F.transform("months", lambda m: counts(shifted(m, 1), n_dropped=~F.array_contains("months", shifted(m, 1))))
+    return (months.select(F.inline(F.concat(here, after))).groupBy("month")
+            .agg(*(F.sum(c).alias(c) for c in ("n_objects", "n_new", "n_kept", "n_dropped"))).where("n_objects > 0"))

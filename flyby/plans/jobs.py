@@ -21,7 +21,7 @@ from flyby.plans.serving import query_tables
 from flyby.schemas import PROCESSED, RELATIONAL
 from flyby.sinks import exports, landing, relational
 from flyby.sinks import tables as table_sinks
-from flyby.sinks.history import merge_into_history
+from flyby.sinks.history import merge_into_history, withdraw_documents
 from flyby.sinks.versions import merge_versions
 from flyby.sources import landed, tables
 
@@ -332,6 +332,11 @@ def window_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.window_coverage_gaps(payloads, feed.good_documents(payloads))
 
 
+def published_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    payloads = _payloads(spark, tables_dir)
+    return audits.published_freshness(payloads, feed.good_documents(payloads))
+
+
 def late_landings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_landings(_payloads(spark, tables_dir))
 
@@ -390,6 +395,23 @@ def object_attribute_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_versions(_silver_listed(spark, tables_dir), root, unique_table_name("object_versions"))
 
 
+def snapshot_withdrawal(spark: SparkSession, tables_dir: str, start_date: str = "2024-06-10",
+                        end_date: str = "2024-06-17") -> DataFrame:
+    """Withdraw every snapshot of one window from the stored history; return the approaches this changed."""
+    listed, root, name = _silver_listed(spark, tables_dir), new_work_dir(spark, "history"), unique_table_name("approach_history")
+    merge_into_history(listed, root, name)
+    faulty = (F.col("start_date") == start_date) & (F.col("end_date") == end_date)
+    return withdraw_documents(listed, F.coalesce(faulty, F.lit(False)), root, name)
+
+
+def upcoming_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.upcoming_approaches(_docs(spark, tables_dir))
+
+
+def monthly_object_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_object_turnover(_current(spark, tables_dir))
+
+
 def hazard_flag_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.hazard_flag_flips(_silver_listed(spark, tables_dir))
 
