@@ -61,6 +61,11 @@ def unit_vectors(values: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def cell_width(budget: float, dimensions: int, block_dimensions: int) -> float:
+    """Twice the radius of a block; the slack is more than that of a comparison, so near vectors always share a cell."""
+    return 2 * math.sqrt(budget * block_dimensions / dimensions + 2 * SLACK) + SLACK
+
+
 def placed(vectors: DataFrame, dimensions: int, budget: float) -> DataFrame:
     """Each vector at every cell that it may have neighbours in, per block.
 
@@ -74,8 +79,7 @@ def placed(vectors: DataFrame, dimensions: int, budget: float) -> DataFrame:
         for batch in batches:
             turned = turned_by(unit_vectors(batch.column("vector")))
             for number, block in enumerate(blocks):
-                radius = math.sqrt(budget * (block.stop - block.start) / dimensions) + SLACK
-                scaled = turned[:, block][:, :GRID_DIMENSIONS] / (2 * radius)
+                scaled = turned[:, block][:, :GRID_DIMENSIONS] / cell_width(budget, dimensions, block.stop - block.start)
                 own = np.floor(scaled).astype(np.int64)
                 beside = np.where(scaled - own < 0.5, -1, 1)
                 for corner in np.ndindex(*[2] * own.shape[1]):

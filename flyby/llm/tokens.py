@@ -16,31 +16,37 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-
-
-def characters(kind: str) -> str:
-    """The characters of a Unicode property, as ranges for a character class."""
-    matches = regex.finditer(rf"\p{{{kind}}}+", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
-    return "".join(rf"\U{ord(m[0][0]):08x}-\U{ord(m[0][-1]):08x}" for m in matches)
-
-
-# The split pattern of byte-level BPE.  The classes are spelled out for the
-# standard library, which cuts texts twice as fast.
-L, N, S = map(characters, ("L", "N", "White_Space"))
-PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
 MAX_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 100
 
 
-def whole_tokens(tokenizer: Tokenizer) -> list[str]:
+def split_pattern(tokenizer: Tokenizer) -> str:
+    """The pattern by which byte-level BPE cuts texts into pieces, for the standard library, which is twice as fast.
+
+    Which characters are letters, numbers and white space differs between
+    versions of Unicode, so the tokenizer is asked.  It cuts the sequence of all characters
+    where their kind changes; one character of each piece then tells the kind, by
+    whether it stays in one piece with a letter, a number or a sign before it.
+    """
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    ranges: dict[str, str] = {"a": "", "1": "", "!": "", "": r"\ "}
+    for codes in (range(0xD800), range(0xE000, 0x110000)):
+        for _, (first, end) in split("".join(map(chr, codes))):
+            last = chr(codes[end - 1])
+            kind = next((before for before in "a1!" if len(split(before + last)) == 1), "")
+            ranges[kind] += rf"\U{codes[first]:08x}-\U{codes[end - 1]:08x}"
+    L, N, _, S = ranges.values()
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+
+def whole_tokens(tokenizer: Tokenizer, pattern: re.Pattern) -> list[str]:
     """The vocabulary strings that are one piece and encode alone as one token."""
     texts = {tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())}
-    pieces = sorted(t for t in texts if "�" not in t and PIECES.findall(t) == [t])
+    pieces = sorted(t for t in texts if "�" not in t and pattern.findall(t) == [t])
     return [t for t, e in zip(pieces, tokenizer.encode_batch(pieces, add_special_tokens=False))
             if len(e.ids) == 1]
 
@@ -48,12 +54,12 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
 class PieceCounts(dict):
     """Tokens per piece; pieces not seen yet are merged by the tokenizer."""
 
-    def __init__(self, tokenizer: Tokenizer, whole: tuple[str, ...]):
+    def __init__(self, tokenizer: Tokenizer, pattern: str, whole: tuple[str, ...]):
         super().__init__(dict.fromkeys(whole, 1))
-        self.tokenizer, self.whole = tokenizer, whole
+        self.tokenizer, self.pattern, self.whole = tokenizer, re.compile(pattern), whole
 
     def of_text(self, text: str) -> int:
-        pieces = PIECES.findall(text)
+        pieces = self.pattern.findall(text)
         if new := [p for p in set(pieces) if p not in self]:
             merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.update(zip(new, map(len, merged)))
@@ -68,10 +74,10 @@ class PieceCounts(dict):
 
 
 @lru_cache(maxsize=1)
-def piece_counts(tokenizer_json: str, whole: tuple[str, ...]) -> PieceCounts:
+def piece_counts(tokenizer_json: str, pattern: str, whole: tuple[str, ...]) -> PieceCounts:
     """The counts that a worker keeps from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-    return PieceCounts(Tokenizer.from_str(tokenizer_json), whole)
+    return PieceCounts(Tokenizer.from_str(tokenizer_json), pattern, whole)
 
 
 def check_supported(tokenizer_json: str) -> list[str]:
@@ -100,8 +106,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
         tokenizer_json = f.read()
     added = check_supported(tokenizer_json)
     cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    pattern = split_pattern(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_json, tuple(whole_tokens(Tokenizer.from_str(tokenizer_json)))))
+        (tokenizer_json, pattern, tuple(whole_tokens(tokenizer, re.compile(pattern)))))
 
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -112,15 +112,16 @@ def fit_thresholds_and_weights(rows: list[np.ndarray], grades: np.ndarray, n_fea
 
 def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  grade_col: str = "grade", max_docs: int = 10_000, max_features: int = 10_000,
-                 min_docs: int = 3, min_association: float = 20.0) -> SeverityModel:
+                 min_docs: int = 2, min_association: float = 20.0) -> SeverityModel:
     """Fit a model to documents with a known grade (0, 1, 2, ...).
 
     The fit uses at most ``max_docs`` graded documents, taken by a hash of
     their id, with their whole texts.  Its features are those of at least
     ``min_docs`` of them whose presence goes with the grade: the squared
     correlation times the number of documents (a chi-squared value with one
-    degree of freedom) is at least ``min_association``; of more than
-    ``max_features`` the strongest are taken.  Documents without a grade are
+    degree of freedom) is at least ``min_association``, or a tenth of the number
+    of documents if that is less, since a rare feature can't reach more in a
+    small sample; of more than ``max_features`` the strongest are taken.  Documents without a grade are
     ignored.  If no graded document is found, every text gets grade 0.
     """
     known = (grades.where(F.col(grade_col).isNotNull())
@@ -148,7 +149,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
               .agg(F.count(F.lit(1)).alias("df"), F.sum("grade").alias("s"))
               .where(df >= min_docs)
               .withColumn("association", F.try_divide(n * F.pow(F.col("s") - df * total.s / n, F.lit(2)), spread))
-              .where(F.col("association") >= min_association)
+              .where(F.col("association") >= min(min_association, n / 10))
               .orderBy(F.desc("association"), "feature").limit(max_features).select("feature").collect()]
     number = {feature: i for i, feature in enumerate(chosen)}
 

@@ -48,6 +48,13 @@ def test_simhash(docs):
         simhash.near_duplicates(docs, max_distance=3)
 
 
+def test_vectors_at_a_cell_border():
+    """Two near vectors whose first block is apart by all that its share of the distance allows share a cell there."""
+    budget, dimensions = 0.1, 16
+    width = embeddings.cell_width(budget, dimensions, 8)
+    assert (width / 2) ** 2 > budget / 2 + embeddings.SLACK
+
+
 def test_links_between_fingerprints(spark, monkeypatch):
     """Fingerprints at distances 1, 2 and 3, with a group linked only through a middle one."""
     prints = {1: 0b1, 2: 0b111, 3: 0b11111, 4: 0b11111111, 5: 1 << 63, 6: 0b1}
@@ -68,6 +75,15 @@ def test_tokens(docs):
     assert tokens.count_tokens(docs.limit(0), path).isEmpty()
 
 
+def test_tokens_of_every_character():
+    """Every character stands after letters, numbers, signs, spaces and itself."""
+    tokenizer = tokens.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    counts = tokens.PieceCounts(tokenizer, tokens.split_pattern(tokenizer), ())
+    texts = ["".join(f"a{chr(c)}1{chr(c)}{chr(c)}! {chr(c)}x" for c in range(start, start + 256))
+             for start in range(0, 0x110000, 256) if not 0xD800 <= start < 0xE000]
+    assert [*map(counts.of_text, texts)] == [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, "calm text"), (None, "you"), (2, None), (3, ""), (1, "calm text"), (4, LONG[200:400])]
     table = spark.createDataFrame(items, "item_id int, text string")
