@@ -9,6 +9,7 @@ stand in columns.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -23,7 +24,10 @@ SPACED_BLOCKS = set("address article aside blockquote dl fieldset figure footer
                     "hr main menu nav ol p pre section table ul".split())
 BLOCKS = SPACED_BLOCKS | set("body caption center dd details dialog div dt figcaption hgroup html legend li "
                              "optgroup option search summary tbody td tfoot th thead tr".split())
-NEVER_SHOWN = set("audio canvas datalist head iframe noscript object script style svg template title video".split())
+NEVER_SHOWN = set("audio canvas datalist head iframe noembed noframes noscript object rp script style template title "
+                  "video".split())
+# Of a drawing, only the contents of these are text.
+DRAWN_TEXT, NOT_DRAWN = {"text", "foreignobject"}, set("clippath defs desc marker mask metadata pattern symbol".split())
 
 # Any other tag, and text, ends a head that was left open.
 HEAD_ONLY = set("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -40,7 +44,7 @@ IMPLIED_ENDS = {
 }
 PARAGRAPH_LIMITS = CELLS | {"table", "button", "caption", "object"}
 
-# Deeper elements become siblings, as in browsers.
+# Deeper elements become siblings, as in browsers; hidden ones stay hidden.
 MAX_DEPTH = 200
 # A column is padded to its widest cell up to this width.
 MAX_PADDED = 40
@@ -53,7 +57,7 @@ MARKUP = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"']++)))?""")
-USED_ATTRIBUTES = re.compile("hidden|style|open|start|colspan", re.IGNORECASE)
+USED_ATTRIBUTES = re.compile("hidden|style|open|start|value|span", re.IGNORECASE)
 RAW_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
             for tag in "iframe noembed noframes noscript script style textarea title xmp".split()}
 HIDING = re.compile(r"display\s*:\s*none")
@@ -81,6 +85,8 @@ class TreeBuilder:
     def __init__(self, html: str) -> None:
         self.root = Element("html")
         self.open = [self.root]
+        # Tags that are open in and from a hidden element below the greatest depth.
+        self.unseen: list[str] = []
         at = 0
         while markup := MARKUP.search(html, at):
             self.text(html[at:markup.start()])
@@ -118,6 +124,13 @@ class TreeBuilder:
         return inner in FOREIGN and not any(value[4] and value.end() == len(attributes) for value in ATTRIBUTE.finditer(attributes))
 
     def start_tag(self, tag: str, attributes: dict[str, str], closed: bool = False) -> None:
+        if self.unseen:
+            ends = IMPLIED_ENDS.get(tag, [set()])[0] | ({"p"} if tag in BLOCKS else set())
+            if len(self.unseen) > 1 or self.unseen[0] not in ends:
+                if not closed and tag not in VOID:
+                    self.unseen.append(tag)
+                return
+            self.unseen.clear()
         if tag in ("html", "body") and any(e.tag == tag for e in self.open):
             return
         if tag not in HEAD_ONLY:
@@ -132,10 +145,19 @@ class TreeBuilder:
 
     def add(self, element: Element, closed: bool = False) -> None:
         self.open[-1].children.append(element)
-        if not closed and element.tag not in VOID and len(self.open) < MAX_DEPTH:
+        if closed or element.tag in VOID:
+            return
+        if len(self.open) < MAX_DEPTH:
             self.open.append(element)
+        elif not shown(element, True):
+            self.unseen.append(element.tag)
 
     def end_tag(self, tag: str) -> None:
+        if self.unseen:
+            if tag in self.unseen:
+                while self.unseen.pop() != tag:
+                    pass
+            return
         limits = set() if tag in TABLES | {"html", "body"} else TABLES if tag in CELLS | SECTIONS | {"tr"} else CELLS | TABLES
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
@@ -150,7 +172,7 @@ class TreeBuilder:
             self.open.pop()
 
     def text(self, text: str) -> None:
-        if text:
+        if text and not self.unseen:
             text = unescape(text)
             if text.strip(BLANKS):
                 self.end_head()
@@ -192,6 +214,16 @@ def shown(element: Element, visible: bool) -> bool | None:
     return rule[1] == "visible" if rule else visible
 
 
+def texts_of_drawing(drawing: Element) -> Iterator[Element]:
+    """The outermost elements of a drawing that hold text."""
+    for child in drawing.children:
+        if isinstance(child, Element) and shown(child, True) and child.tag not in NOT_DRAWN:
+            if child.tag in DRAWN_TEXT:
+                yield child
+            else:
+                yield from texts_of_drawing(child)
+
+
 def render(element: Element, visible: bool, preformatted: bool = False) -> list[str]:
     """The lines of a block element."""
     out = Lines()
@@ -215,10 +247,16 @@ def render(element: Element, visible: bool, preformatted: bool = False) -> list[
                 continue
             if child.tag == "br":
                 out.text.append("\n")
+            elif child.tag == "svg":
+                for drawn in texts_of_drawing(child):
+                    out.text.append(" ")
+                    inline(drawn, seen, preformatted)
             elif child.tag in BLOCKS:
                 out.end_text()
                 pre = preformatted or child.tag == "pre"
                 lines = render_table(child, seen) if child.tag == "table" else render(child, seen, pre)
+                if child.tag == "li" and re.fullmatch(r"-?\d{1,9}", own := child.attributes.get("value", "")):
+                    number = int(own)
                 if child.tag == "li" and lines:
                     mark = f"{number}. " if element.tag == "ol" else "- "
                     number += element.tag == "ol"
@@ -245,16 +283,28 @@ def render_table(table: Element, visible: bool) -> list[str]:
     above: list[str] = []
     rows: list[list[tuple[int, list[str]]]] = []
 
+    def size(cell: Element, direction: str) -> int:
+        span = cell.attributes.get(direction) or ""
+        return min(int(span), 1000) if re.fullmatch(r"[1-9]\d{0,8}", span) else 1
+
+    # Columns that cells of rows above reach down into, and for how many more rows.
+    reached: dict[int, int] = {}
+
     def row_of(parent: Element, visible: bool) -> list[tuple[int, list[str]]]:
-        row, column = [], 0
+        row, column, below = [], 0, {at: rows - 1 for at, rows in reached.items() if rows > 1}
         for child in parent.children:
             if isinstance(child, str) and not child.strip():
                 continue
             cell = child if isinstance(child, Element) and child.tag in CELLS else Element("td", {}, [child])
             if (seen := shown(cell, visible)) is not None:
+                while column in reached:
+                    column += 1
                 row.append((column, render(cell, seen)))
-                span = cell.attributes.get("colspan") or ""
-                column += min(int(span), 1000) if re.fullmatch(r"[1-9]\d{0,8}", span) else 1
+                width, height = size(cell, "colspan"), size(cell, "rowspan")
+                below |= {at: height - 1 for at in range(column, column + width) if height > 1}
+                column += width
+        reached.clear()
+        reached.update(below)
         return row
 
     def collect(parent: Element, visible: bool) -> None:

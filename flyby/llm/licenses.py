@@ -228,10 +228,14 @@ public-domain | public domain | (dedicated|released) (in)?to the public domain
 
 # How a licence is named: priority, score, the words around the name, and the names
 # that may stand there.  Texts of SIGNATURES have priority 0 and score 1.  An SPDX
-# header may join several licences; each one after the first is found by itself.
+# header may join several licences; each one after the first follows a JOINT, which
+# takes the place of the "or" or "and" between them.
 SPDX = "spdx license identifier"
+JOINT = "\uE000"
+JOINED = (r"((?i:spdx-license-identifier:)|\G(?!\A))([ \t(]*+[A-Za-z0-9.+:-]++(?:[ \t]++(?i:with)[ \t]++[A-Za-z0-9.+-]++)?+"
+          r"[ \t)]*+)(?<=[ \t)])(?i:or|and)(?=[ \t(])")
 FORMS = (
-    (1, 1.0, f"({SPDX} |(?={{0}} )(?<={SPDX} [a-z0-9 ]{{{{1,80}}}} (or|and) )){{0}}",
+    (1, 1.0, f"({SPDX} |(?<= {JOINT} )){{0}}",
      LICENSES + ABBREVIATIONS + SHORT_NAMES + IDENTIFIERS.replace(" | ", f" | {SPDX} | ")),
     (2, 0.95, "(licensed|released|distributed|available|provided|published) under (the )?(terms of )?(the )?{0}",
      LICENSES + ABBREVIATIONS + SHORT_NAMES),
@@ -342,7 +346,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lower = F.lower(text)
     passes = reduce(lambda a, b: a | b, (F.contains(lower, F.lit(g)) for g in GATES)) | F.rlike(lower, F.lit(UNDER))
-    words = F.when(passes, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), NOT_WORD, " ")),
+    joined = F.when(F.contains(lower, F.lit("spdx")), F.regexp_replace(text, JOINED, f"$1$2{JOINT}")).otherwise(text)
+    words = F.when(passes, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(joined, UPPER, LOWER), NOT_WORD, " ")),
                                     F.lit(" ")))
     every_rule = F.from_json(F.lit(json.dumps(rules())), f"array<{RULE}>")
     # A generator of one row keeps the words from being worked out again for every rule.

@@ -295,3 +295,28 @@ def test_pipeline(spark, tmp_path):
     assert lang == {*range(100)}
     assert single == {i for i, (_, first) in plain.simhash_groups([*enumerate(clean)]).items() if i == first}
     assert 7 not in leaked and leaked <= single
+
+
+def test_licence_expressions(spark):
+    """Every licence that a header joins is found, and nothing that merely follows it."""
+    ids = {"MIT": "mit", "Apache-2.0": "apache-2.0", "ISC": "isc", "Artistic-2.0": "artistic-2.0", "MPL-2.0": "mpl-2.0",
+           "Ruby": "ruby", "Zlib": "zlib", "X11": "x11"}
+    many = [*ids] * 4
+    texts = {"# SPDX-License-Identifier: " + " OR ".join(many): [ids[i] for i in many],
+             "SPDX-License-Identifier: (MIT AND ISC) or (Ruby)": ["mit", "isc", "ruby"],
+             "SPDX-License-Identifier: MIT\nWritten in C and Ruby by J": ["mit"],
+             "SPDX-License-Identifier: MIT for all, and Ruby": ["mit"]}
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [d.label for d in sorted(r.detections)] for r in rows} == texts
+    assert all(r.n_words == len(plain.words(r.text)) for r in rows)
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div>" * 250 + "a<script>var x=1</script><p hidden>no<p>b<i>c</i><div style='display:none'><div>no</div>no</div>d", "a\nbcd"),
+    ("<table><tr><td rowspan=2>Apple<td>red<tr><td>round</table>", "Apple  red\n       round"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><g><text>in a drawing</text></g></svg>b", "a in a drawingb"),
+    ("<ol><li>one<li value=7>seven<li>eight</ol>", "1. one\n7. seven\n8. eight"),
+    ("<noframes>no</noframes>a<ruby>b<rp>(</rp><rt>c</rt><rp>)</rp></ruby><noembed>no</noembed>", "abc"),
+])
+def test_page_details(html, text):
+    assert html_text.visible_text(html) == text
