@@ -224,20 +224,16 @@ def stored_vs_feed_drift(stored: DataFrame, current: DataFrame, rel_tol: float =
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Undeclared record fields, named at their shallowest undeclared level.
 
-    Landed status-200 payloads are read once, each record as a map of raw
-    JSON text at every declared container level, so every key present is
-    seen and compared with the declared keys.  A document counts when its
-    feed map is an object of lists (or NULL) of objects (or NULL).
+    Records are those of good landed documents.  Each is read once more as a map of
+    raw JSON text at every declared container level, so every key present is
+    seen and compared with the declared keys.
     """
-    raw = F.from_json(F.col("body"), "struct<near_earth_objects:map<string,array<map<string,string>>>>",
-                      feed.FEED_JSON_OPTIONS)
-    rows = feed.distinct_payloads(
-        payloads.where((F.col("http_status") == 200) & F.col("landed_at").isNotNull())
-        .select("payload_id", "body"))
-    recs = (rows.select("payload_id", F.explode(F.array(raw)).alias("_raw"))
-            .where(F.col("_raw.near_earth_objects").isNotNull())
-            .select("payload_id", F.explode("_raw.near_earth_objects").alias("feed_date", "lst"))
-            .select("payload_id", F.posexplode("lst").alias("pos", "r"))
+    raw = F.get(F.from_json(feed.before_null(F.col("body")), "array<struct<near_earth_objects:map<string,array<string>>>>",
+                            feed.FEED_JSON_OPTIONS), 0)["near_earth_objects"]
+    recs = (feed.good_documents(payloads, keep_body=True)
+            .select("payload_id", F.explode(raw).alias("feed_date", "lst"))
+            .select("payload_id", F.explode("lst").alias("text"))
+            .select("payload_id", F.from_json("text", "map<string,string>", feed.FEED_JSON_OPTIONS).alias("r"))
             .where(F.col("r").isNotNull()))
 
     def sub_map(parent: Column) -> Column:

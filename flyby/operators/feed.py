@@ -20,6 +20,8 @@ rare repeated rows), never the bodies of unique payloads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ PAYLOAD_META = (
     "payload_id", "request_id", "run_date", "start_date", "end_date",
     "attempt", "http_status", "fetched_at", "landed_at",
 )
+# Record fields that hold texts.
+TEXT_FIELDS = ("id", "name", "close_approach_date", "kilometers_per_second", "orbiting_body")
+
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Keep one row per ``payload_id``; rows sharing an id are exact copies.
@@ -61,15 +66,32 @@ def before_null(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit(",null]"))
 
 
+def without_mistyped_texts(body: Column) -> Column:
+    """The body with the keys of text fields renamed where their value is no text, so that the parser doesn't find them.
+
+    Spark's parser would give a number or an object in a text field as its JSON
+    text.  The patterns start with fixed text, which is found fast; only bodies
+    with such a value are rewritten.
+    """
+    def patterns(keys: tuple[str, ...], starts: str) -> list[tuple[str, str]]:
+        return [(key, rf'"{key}"(\s*+:\s*+[{starts}])') for key in keys]
+
+    # "kilometers" is also the name of an object of diameters.
+    mistyped = patterns(TEXT_FIELDS, r"-0-9tf\[{") + patterns(("kilometers",), r"-0-9tf\[")
+    found = reduce(lambda a, b: a | b, (F.rlike(body, F.lit(pattern)) for _, pattern in mistyped))
+    renamed = reduce(lambda text, m: F.regexp_replace(text, m[1], f'"not text: {m[0]}"$1'), mistyped, body)
+    return F.when(found, renamed).otherwise(body)
+
+
 def parse_body(body: Column | str = "body") -> Column:
     """The body parsed with the declared document schema.
 
     The map is NULL unless the body is one JSON object with lists of records.
-    A list element that is no object gives a record of NULLs.  Spark reads a
-    number or an object in a text field as its JSON text.
+    A list element that is no object gives a record of NULLs, and a value of the
+    wrong JSON type a NULL.
     """
     body = F.col(body) if isinstance(body, str) else body
-    text = before_null(body)
+    text = before_null(without_mistyped_texts(body))
     loose = F.get(F.from_json(text, "array<struct<near_earth_objects:map<string,array<string>>>>",
                               FEED_JSON_OPTIONS), 0)["near_earth_objects"]
     by_element = F.transform_values(loose, lambda _, records: F.transform(
@@ -195,6 +217,17 @@ def classify_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return parsed.withColumn("reason", quarantine_reason())
 
 
+def judged_documents(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good landed documents and all rejected payloads, ``(documents, rejected)``, from one stored parse.
+
+    ``rejected`` has ``payload_id, reason, body``.  For jobs that publish both.
+    """
+    judged = stored(classify_payloads(payloads).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))),
+                    "judged-payloads")
+    return (judged.where("reason IS NULL AND landed_at IS NOT NULL").drop("reason", "body"),
+            judged.where("reason IS NOT NULL").select("payload_id", "reason", "body"))
+
+
 def quarantine_bad_documents(payloads: DataFrame) -> DataFrame:
     """``payload_id, reason, body`` for each payload that cannot yield records."""
     return (classify_payloads(payloads).where(F.col("reason").isNotNull())

@@ -107,19 +107,19 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- medallion
 
 def _medallion(spark: SparkSession, tables_dir: str) -> tuple[medallion.LayerTables, dict]:
-    payloads = _payloads(spark, tables_dir)
+    docs, rejected = feed.judged_documents(_payloads(spark, tables_dir))
     t = medallion.LayerTables.fresh(spark)
-    medallion.publish_rejected(payloads, t)
-    out = medallion.run_medallion(feed.good_documents(payloads), t)
+    medallion.publish_rejected(rejected, t)
+    out = medallion.run_medallion(docs, t)
     return t, out
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish bronze from every good landed document; return it read back by name."""
-    payloads = _payloads(spark, tables_dir)
+    docs, rejected = feed.judged_documents(_payloads(spark, tables_dir))
     t = medallion.LayerTables.fresh(spark, "bronze")
-    medallion.publish_rejected(payloads, t)
-    medallion.publish_bronze(feed.good_documents(payloads), t)
+    medallion.publish_rejected(rejected, t)
+    medallion.publish_bronze(docs, t)
     return spark.table(t.bronze)
 
 
@@ -150,13 +150,11 @@ def daily_medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_schema_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite a stored bronze table (with an extra legacy column) by silver rows."""
-    bronze = _bronze(spark, tables_dir)
     name = unique_table_name("layer")
     path = new_work_dir(spark, "layer")
-    table_sinks.publish_table(bronze.withColumn("legacy_note", F.lit(None).cast("string")),
-                              name, path)
-    silver = layers.to_silver(_bronze(spark, tables_dir))
-    return table_sinks.merge_schema_overwrite(silver, name, path)
+    bronze = stored(_bronze(spark, tables_dir), "bronze-rows")
+    table_sinks.publish_table(bronze.withColumn("legacy_note", F.lit(None).cast("string")), name, path)
+    return table_sinks.merge_schema_overwrite(layers.to_silver(bronze), name, path)
 
 
 def published_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +173,7 @@ def quarantine_bad_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every unusable response with its reason; return ``payload_id, reason``."""
     payloads = _payloads(spark, tables_dir)
     t = medallion.LayerTables.fresh(spark, "quarantine")
-    return medallion.publish_rejected(payloads, t).select("payload_id", "reason")
+    return medallion.publish_rejected(feed.quarantine_bad_documents(payloads), t).select("payload_id", "reason")
 
 
 # ---------------------------------------------------------------- local export

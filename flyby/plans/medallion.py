@@ -66,10 +66,9 @@ def publish_gold(spark: SparkSession, t: LayerTables, fmt: str = "parquet") -> d
     return {"risk_summary": risk, "daily_trends": daily}
 
 
-def publish_rejected(payloads: DataFrame, t: LayerTables, fmt: str = "parquet") -> DataFrame:
-    """Store every payload that is not a good document, raw body kept."""
-    return publish_table(feed.quarantine_bad_documents(payloads), t.quarantine,
-                         t.path(t.quarantine), fmt)
+def publish_rejected(rejected: DataFrame, t: LayerTables, fmt: str = "parquet") -> DataFrame:
+    """Store payloads that are no good documents (``payload_id, reason, body``)."""
+    return publish_table(rejected, t.quarantine, t.path(t.quarantine), fmt)
 
 
 def run_medallion(docs: DataFrame, t: LayerTables, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -13,37 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.config import stored
 from flyby.operators import feed
 
 
-def newest_per_run_date(good: DataFrame) -> DataFrame:
-    """The good response to land for each run date: latest fetch, then payload id."""
-    return (good.groupBy("run_date")
-            .agg(F.max_by(F.struct("payload_id", "fetched_at", "body"),
-                          F.struct("fetched_at", "payload_id")).alias("p"))
-            .select("run_date", "p.payload_id", "p.fetched_at", "p.body"))
-
-
 def land_raw(payloads: DataFrame, root: str) -> DataFrame:
     """Land good responses under ``root``; return what was refused.
 
     Responses with another status, or whose body is NULL or not a good
     document, are refused and returned as ``payload_id, reason`` (the body is
-    not returned).
+    not returned).  Bodies are parsed once, and only those of the newest
+    response of each run date are read again to be written.
     """
-    classified = feed.classify_payloads(payloads)
-    refused = classified.where(F.col("reason").isNotNull()).select("payload_id", "reason")
-    good = classified.where(F.col("reason").isNull()).select(
-        "payload_id", "run_date", "fetched_at", "body")
-    chosen = newest_per_run_date(good)
-    line = F.regexp_replace("body", r"\r\n|\r|\n", " ")
-    (chosen.select(line.alias("value"), "run_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").text(root))
-    (chosen.select("payload_id", "fetched_at", "run_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(f"{root}/_log"))
-    return refused
+    judged = stored(feed.classify_payloads(payloads).select("payload_id", "run_date", "fetched_at", "reason"), "judged-payloads")
+    newest = F.max_by(F.struct("payload_id", "fetched_at"), F.struct("fetched_at", "payload_id"))
+    chosen = stored(judged.where("reason IS NULL").groupBy("run_date").agg(newest.alias("p"))
+                    .select("p.payload_id", "p.fetched_at", "run_date"), "newest-payloads")
+    bodies = (payloads.select("payload_id", "body").join(chosen.select("payload_id", "run_date"), "payload_id")
+              .dropDuplicates(["payload_id"]))
+    (bodies.select(F.regexp_replace("body", r"\r\n|\r|\n", " ").alias("value"), "run_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").text(root))
+    (chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{root}/_log"))
+    return judged.where("reason IS NOT NULL").select("payload_id", "reason")
 
 
 def land_each(payloads: DataFrame, root: str) -> None:

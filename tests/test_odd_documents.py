@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flyby.config import new_work_dir, unique_table_name
-from flyby.operators import feed, history, layers
+from flyby.operators import audits, feed, history, layers
 from flyby.plans import ingest, local_export, medallion
 from flyby.sinks import landing
 from flyby.sinks.history import merge_into_history
@@ -62,6 +62,25 @@ def test_elements_that_are_no_objects_leave_the_others_whole(spark):
     assert rows[5]["velocity_kms"] == 7.5 and rows[5]["is_hazardous"] is False
 
 
+def test_text_fields_with_values_of_other_types_are_null(spark):
+    odd = record(2)
+    odd |= {"id": 5, "name": {"first": "x"}}
+    odd["close_approach_data"][0] |= {"orbiting_body": ["Earth"], "miss_distance": {"kilometers": 7.5},
+                                      "relative_velocity": {"kilometers_per_second": True}, "close_approach_date": 20240102}
+    named = record(3) | {"name": 'the "id": 5'}
+    docs = feed.good_documents(payloads(spark, [body(record(1), odd, named)]))
+    rows = layers.to_processed(feed.listings(docs), keep=("pos",)).orderBy("pos").collect()
+    assert [(r.id, r.name) for r in rows] == [("1", "object 1"), (None, None), ("3", 'the "id": 5')]
+    assert (rows[1].close_approach_date, rows[1].velocity_km_s, rows[1].miss_distance_km, rows[1].orbiting_body) == (None,) * 4
+    assert rows[1].est_diameter_km_min_avg == 0.2 and rows[0].miss_distance_km == "1000.5"
+
+
+def test_drift_counts_the_records_of_good_documents(spark):
+    new = {**record(1), "colour": "red"}
+    found = audits.schema_drift(payloads(spark, [body(new, 5, new), body(new) + " more", body(record(1))])).collect()
+    assert [tuple(r) for r in found] == [("colour", 2, 1)]
+
+
 def test_landed_files_feed_the_published_tables(spark):
     root = new_work_dir(spark, "landing")
     landing.land_raw(payloads(spark, [body(record(1), record(2)), body(record(3))]), root)
