@@ -4,6 +4,11 @@ A table is a sorted array of 64-bit hashes and arrays of values in the same
 order.  Large tables are cut into shards by the hash's leading bits; tasks
 write the shards as plain binary files into the shared folder, and workers
 map the files instead of loading them, so the table may outgrow memory.
+
+``HashArrays`` keeps whole hashes and finds a row's place.  ``CountArrays``
+serves counts that are mostly small, in about five bytes a row: a byte per count
+and the part of the hash that tells it from its neighbours.  It takes an absent
+hash for a present one about once in 300 million times.
 """
 
 from __future__ import annotations
@@ -17,6 +22,10 @@ from pyarrow import fs
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
+# Shards of one table that a worker keeps mapped; systems limit the maps of a process.
+MAX_OPEN = 2_000
+# Counts from here on don't fit the byte that others have.
+LARGE = 255
 
 
 def hash_of(*columns: np.ndarray) -> np.ndarray:
@@ -49,7 +58,7 @@ def write_shard(folder: str, table: str, shard: int, *columns: np.ndarray) -> No
     partial = f"{path}.{np.random.default_rng().integers(1 << 62)}"
     with store.open_output_stream(partial) as out:
         for values in columns:
-            out.write(np.ascontiguousarray(values).data.cast("B") if len(values) else b"")
+            out.write(np.ascontiguousarray(values).data.cast("B") if values.size else b"")
     store.move(partial, path)
 
 
@@ -68,23 +77,25 @@ def local_folder(folder: str) -> str:
     return copy
 
 
+def mapped(path: str) -> np.ndarray:
+    """The bytes of a file; none where it is missing or empty, as for a shard into which no row fell."""
+    return np.memmap(path, np.uint8, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, np.uint8)
+
+
 class HashArrays:
-    """A table written by ``write_shard``, mapped into memory."""
+    """A table written by ``write_shard``; shards are mapped into memory when they are first needed."""
 
     def __init__(self, folder: str, table: str, n_shards: int, *types: type):
-        root = local_folder(folder)
+        paths = [f"{local_folder(folder)}/{table}/{shard}" for shard in range(n_shards)]
         sizes = [np.dtype(kind).itemsize for kind in (np.uint64, *types)]
 
-        def mapped(shard: int) -> list[np.ndarray]:
-            path = f"{root}/{table}/{shard}"
-            # A shard into which no row fell has no file, or an empty one.
-            data = np.memmap(path, np.uint8, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, np.uint8)
+        def columns(shard: int) -> list[np.ndarray]:
+            data = mapped(paths[shard])
             parts = np.split(data, np.cumsum(sizes[:-1]) * (len(data) // sum(sizes)))
             return [part.view(kind) for part, kind in zip(parts, (np.uint64, *types))]
 
-        self.keys, *self.columns = zip(*map(mapped, range(n_shards)))
-        self.types = types
-        self.offsets = np.cumsum([0, *map(len, self.keys)])
+        self.columns, self.types = lru_cache(MAX_OPEN)(columns), types
+        self.offsets = np.cumsum([0, *(os.path.getsize(p) // sum(sizes) if os.path.exists(p) else 0 for p in paths)])
 
     def __len__(self) -> int:
         return int(self.offsets[-1])
@@ -97,14 +108,85 @@ class HashArrays:
         """
         rank = np.argsort(wanted)
         wanted = wanted[rank]
-        cuts = np.searchsorted(shard_of(wanted, len(self.keys)), np.arange(len(self.keys) + 1))
+        n_shards = len(self.offsets) - 1
+        cuts = np.searchsorted(shard_of(wanted, n_shards), np.arange(n_shards + 1))
         place = np.full(len(wanted), -1, np.int64)
         values = [np.zeros(len(wanted), kind) for kind in self.types]
-        for shard, keys in enumerate(self.keys):
+        for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
+            keys, *columns = self.columns(shard)
             at, known = find(keys, wanted[part])
             to, at = rank[part][known], at[known]
             place[to] = at + self.offsets[shard]
-            for out, column in zip(values, self.columns):
-                out[to] = column[shard][at]
+            for out, column in zip(values, columns):
+                out[to] = column[at]
         return [place, *values]
+
+
+def write_counts(folder: str, table: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+    """Write one shard of a ``CountArrays`` table: sorted hashes, and a row of ``counts`` per column.
+
+    The leading bits of a hash choose one of the buckets, which hold about twelve
+    hashes each; the next 32 bits are kept.  Counts from 255 on stand in a list
+    of their own.
+    """
+    bits = max(1, (len(hashes) // 16).bit_length())
+    starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    large = np.flatnonzero(counts.ravel() >= LARGE)
+    write_shard(folder, table, shard, np.array([len(hashes), bits, len(large)]), large, counts.ravel()[large],
+                starts.astype(np.uint32), (hashes >> np.uint64(32 - bits)).astype(np.uint32),
+                np.minimum(counts, LARGE).astype(np.uint8))
+
+
+class CountShard:
+    """One file of ``write_counts``."""
+
+    def __init__(self, path: str, n_columns: int):
+        data = mapped(path)
+        self.n, self.bits, n_large = map(int, data[:24].view(np.int64)) if len(data) else (0, 1, 0)
+        sizes = (24, 8 * n_large, 8 * n_large, 4 * ((1 << self.bits) + 1), 4 * self.n)
+        _, large, values, starts, rests, counts = np.split(data, np.cumsum(sizes))
+        self.large, self.values = large.view(np.int64), values.view(np.int64)
+        self.starts, self.rests, self.counts = starts.view(np.uint32), rests.view(np.uint32), counts.reshape(n_columns, -1)
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """A row of counts per column; 0 for absent hashes."""
+        out = np.zeros((len(self.counts), len(wanted)), np.int64)
+        if not self.n:
+            return out
+        bucket = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
+        rest = (wanted >> np.uint64(32 - self.bits)).astype(np.uint32)
+        low, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        # Halve all buckets at once until each has one place left.
+        high = end
+        for _ in range(int((end - low).max()).bit_length()):
+            middle = (low + high) >> 1
+            less = (self.rests[np.minimum(middle, self.n - 1)] < rest) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        known = np.flatnonzero(low < end)
+        known = known[self.rests[low[known]] == rest[known]]
+        for i, column in enumerate(self.counts):
+            count = column[low[known]].astype(np.int64)
+            large = np.flatnonzero(count == LARGE)
+            count[large] = self.values[np.searchsorted(self.large, low[known[large]] + i * self.n)]
+            out[i, known] = count
+        return out
+
+
+class CountArrays:
+    """A table written by ``write_counts``, with a shard named for each wanted hash."""
+
+    def __init__(self, folder: str, table: str, n_columns: int):
+        root = f"{local_folder(folder)}/{table}"
+        self.shard, self.n_columns = lru_cache(MAX_OPEN)(lambda shard: CountShard(f"{root}/{shard}", n_columns)), n_columns
+
+    def look_up(self, wanted: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """A row of counts per column; 0 for absent hashes."""
+        out = np.zeros((self.n_columns, len(wanted)), np.int64)
+        rank = np.argsort((shards.astype(np.uint64) << np.uint64(40)) | (wanted >> np.uint64(24)))
+        ordered = shards[rank]
+        cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(rank) else []
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            part = rank[start:stop]
+            out[:, part] = self.shard(int(ordered[start])).look_up(wanted[part])
+        return out

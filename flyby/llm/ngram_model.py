@@ -13,22 +13,28 @@ discounts (for counts of 1, 2 and more) and g the share that the discounts
 freed.  Below the highest order, a is the number of different words that come
 before the n-gram.  The empty context falls back on an equal share for each
 known word and one for all unknown words.
+
+N-grams are dealt to shards by their context, so the task that merges a shard
+has all words after a context and sums them up at once.  Contexts of common
+words alone have too many: their n-grams are dealt singly, and the sums of
+each task are merged in the next step.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyby.config import new_work_dir
-from flyby.llm.hash_arrays import HashArrays, hash_of, shard_of, write_shard
+from flyby.llm.hash_arrays import CountArrays, HashArrays, hash_of, shard_of, write_counts, write_shard
 from flyby.llm.storage import stored
 
 END = b"\n"  # no word can be this
@@ -36,12 +42,16 @@ TOKENS_AT_ONCE = 1_000_000
 MAX_REMEMBERED = 500_000
 # Bytes of training text per shard of a table; one task merges a shard.
 SHARD_BYTES = 8 << 20
-# Keys in one row of parts; readers hold whole rows in memory.
+# Columns in one row of parts.
 MAX_KEYS = 1 << 17
+# A word that occurs more often is common.
+COMMON = 1 << 20
 
-# Part of a table on its way to the task that merges its shard: the columns of
-# the integer matrix ``keys`` one after the other, and those of ``n`` likewise.
-PARTS = "table string, shard int, keys array<int>, n array<bigint>"
+# Part of a table on its way to the task that merges its shard: a compressed
+# integer matrix of ``size`` columns, or ``totals`` for the whole model.
+PARTS = "table string, shard int, size int, body binary, totals array<bigint>"
+PARTS_SCHEMA = pa.schema([("table", pa.string()), ("shard", pa.int32()), ("size", pa.int32()), ("body", pa.binary()),
+                          ("totals", pa.list_(pa.int64()))])
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -71,27 +81,42 @@ def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return ordered[starts], np.add.reduceat(n[..., rank], starts, axis=-1) if len(hashes) else n, rank[starts]
 
 
-def sharded(table: str, hashes: np.ndarray, keys: np.ndarray, n: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Rows for each shard with the columns of ``keys`` and ``n`` that belong there; ``hashes`` are in order."""
-    cuts = np.searchsorted(shard_of(hashes, n_shards), np.arange(n_shards + 1))
-    pieces = [(s, at, min(at + MAX_KEYS, cuts[s + 1]))
-              for s in np.flatnonzero(np.diff(cuts)) for at in range(cuts[s], cuts[s + 1], MAX_KEYS)]
+def packed(matrix: np.ndarray) -> bytes:
+    """A compressed matrix of integers.
+
+    The first row should ascend and is kept as differences.  Bytes of equal
+    weight stand together, so the many zeros cost next to nothing.
+    """
+    matrix = np.ascontiguousarray(np.concatenate([np.diff(matrix[:1], prepend=0), matrix[1:]]))
+    return pa.compress(matrix.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
 
-    def lists(values: np.ndarray, kind: type) -> pa.Array:
-        parts = [values[:, start:stop].astype(kind).ravel() for _, start, stop in pieces]
-        offsets = np.cumsum([0, *map(len, parts)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*parts, np.empty(0, kind)])))
+def unpacked(body: bytes, size: int, height: int) -> np.ndarray:
+    """The matrix of ``height`` rows and ``size`` columns that ``packed`` got."""
+    data = pa.decompress(body, size * height * 8, "zstd", asbytes=True)
+    matrix = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(height, size)
+    matrix[0] = np.cumsum(matrix[0])
+    return matrix
 
-    return pa.RecordBatch.from_arrays(
-        [pa.array([table] * len(pieces), pa.string()), pa.array([s for s, *_ in pieces], pa.int32()),
-         lists(keys, np.int32), lists(n, np.int64)], names=["table", "shard", "keys", "n"])
 
+def sharded(table: str, matrix: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """Rows for each shard with the columns of ``matrix`` that belong there, ordered by their first two values."""
+    rank = np.argsort(shards)
+    bounds = np.flatnonzero(np.diff(shards[rank], prepend=-1, append=-1))
+    pieces = []
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        own = matrix[:, rank[start:stop]]
+        order = np.argsort((own[0] << 32) + own[1]) if len(own) > 2 else np.argsort(own[0])
+        pieces += [(int(shards[rank[start]]), own[:, order[at:at + MAX_KEYS]]) for at in range(0, stop - start, MAX_KEYS)]
+    return pa.RecordBatch.from_pylist(
+        [{"table": table, "shard": shard, "size": own.shape[1], "body": packed(own)} for shard, own in pieces], PARTS_SCHEMA)
 
-def gathered(rows: pa.Table, height: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``keys`` (with ``height`` rows) and ``n`` of all parts of a shard."""
-    keys = [x.values.to_numpy().reshape(height, -1) for x in rows["keys"]]
-    n = [x.values.to_numpy().reshape(-1, k.shape[1]) for x, k in zip(rows["n"], keys)]
-    return np.concatenate(keys, axis=1), np.concatenate(n, axis=1)
+
+def gathered(rows: pa.Table, table: str, height: int) -> np.ndarray:
+    """The matrix of all parts of a table in one shard."""
+    rows = rows.filter(pc.equal(rows["table"], table))
+    parts = [unpacked(body.as_py(), size.as_py(), height) for body, size in zip(rows["body"], rows["size"])]
+    return np.concatenate([np.empty((height, 0), np.int64), *parts], axis=1)
 
 
 @dataclass(frozen=True)
@@ -106,6 +131,7 @@ class NgramModel:
     folder: str
     n_shards: int
     train_tokens: int
+    common: int = COMMON
     discounts: tuple[tuple[float, ...], ...] = ()
     unigram: tuple[float, float] = (1.0, 1.0)
 
@@ -113,13 +139,15 @@ class NgramModel:
 class Vocabulary:
     """Numbers and counts of words.
 
-    A training word's number is its place in the table of words; the number
-    after the last stands for the begin of a text, the next for unknown words.
+    A training word's number is twice its place in the table of words, plus one
+    if it is common.  The places after the last stand for the begin of a text,
+    which is common, and for unknown words, which are not.
     """
 
     def __init__(self, model: NgramModel):
         self.table = HashArrays(model.folder, "words", model.n_shards, np.int64)
-        self.begin, self.unknown = len(self.table), len(self.table) + 1
+        self.common, self.n_words = model.common, len(self.table)
+        self.begin, self.unknown = 2 * self.n_words + 1, 2 * self.n_words + 2
         self.slots: dict[bytes, int] = {}
         self.known = np.empty((0, 2), np.int64)
 
@@ -131,7 +159,8 @@ class Vocabulary:
         if new:
             place, count = self.table.look_up(np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)))
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.known = np.concatenate([self.known, np.stack([np.where(place < 0, self.unknown, place), count], 1)])
+            number = np.where(place < 0, self.unknown, 2 * place + (count > self.common))
+            self.known = np.concatenate([self.known, np.stack([number, count], 1)])
         return self.known[np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))].T
 
 
@@ -151,12 +180,11 @@ def count_words(texts: DataFrame, folder: str, n_shards: int) -> int:
             for tokens, _ in token_groups(batch.column(0)):
                 counts = Counter(tokens)
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
-                hashes, n, _ = summed(hashes, np.array([[*counts.values()]]))
-                yield sharded("words", hashes, hashes.view(np.int32).reshape(-1, 2).T, n, n_shards)
+                yield sharded("words", np.stack([hashes.view(np.int64), [*counts.values()]]), shard_of(hashes, n_shards))
 
     def write(rows: pa.Table) -> pa.Table:
-        keys, n = gathered(rows, 2)
-        hashes, n, _ = summed(np.ascontiguousarray(keys.T).view(np.uint64).ravel(), n)
+        keys, n = gathered(rows, "words", 2)
+        hashes, n, _ = summed(keys.view(np.uint64), n[None])
         write_shard(folder, "words", rows["shard"][0].as_py(), hashes, n[0])
         return pa.table({"tokens": [int(n.sum())]})
 
@@ -164,42 +192,60 @@ def count_words(texts: DataFrame, folder: str, n_shards: int) -> int:
     return written.agg(F.sum("tokens")).first()[0] or 0
 
 
+def shards_of(words: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each n-gram: its context's, or one of its own where all words of the context are common."""
+    context = words[:-1]
+    dealt = np.where((context & 1).all(axis=0), hash_of(*words), hash_of(*context))
+    return shard_of(hash_of(dealt), n_shards)
+
+
 def kinds_of(counts: np.ndarray) -> np.ndarray:
     """A column per count: the count, and whether it is 1, 2 or more."""
     return np.stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
 
 
 def merge_grams(parts: DataFrame, folder: str, order: int, n_shards: int) -> DataFrame:
-    """Write the table of n-grams of one order; return parts of the tables that follow from it.
+    """Write the tables of one order; return parts of those that follow from it.
 
-    These are ``contexts`` (counts after each context, by kind), ``grams`` of
-    the next lower order (each n-gram counts once for its last words) and
-    ``sizes`` (how many n-grams have counts 1 to 4).
+    ``grams`` has the count of each n-gram, ``contexts`` the sums of the counts
+    after a context and how many are 1, 2 and more.  A context that occurs once
+    is not stored: being an n-gram of the next lower order tells that much.
+
+    The parts are the n-grams of the next lower order (each n-gram counts once
+    for its last words), sums after common contexts, and ``totals``: how many n-grams
+    have counts 1 to 4, and the sums after the empty context.
     """
     def merge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys, n = gathered(rows, order)
-        hashes, n, at = summed(hash_of(*keys), n)
-        keys, counts = keys[:, at], n[0]
-        write_shard(folder, f"grams{order}", rows["shard"][0].as_py(), hashes, counts.astype(np.float32))
-        sizes = np.array([[(counts == i).sum()] for i in range(1, 5)])
-        yield sharded("sizes", np.zeros(1, np.uint64), np.zeros((1, 1)), sizes, n_shards)
-        for table, words, numbers in (("contexts", keys[:-1], kinds_of(counts)),
-                                      ("grams", keys[1:], np.ones((1, len(counts)), np.int64))):
-            if len(words) or table == "contexts":
-                words = words if len(words) else np.zeros((1, len(counts)), np.int32)
-                hashes, numbers, at = summed(hash_of(*words), numbers)
-                yield sharded(table, hashes, words[:, at], numbers, n_shards)
+        shard = rows["shard"][0].as_py()
+        yield from rows.filter(pc.is_valid(rows["totals"])).to_batches()
+        above = gathered(rows, "common", order + 4)
+        if above.size:
+            hashes, sums, _ = summed(hash_of(*above[:-4]), above[-4:])
+            write_counts(folder, f"common{order + 1}", shard, hashes, sums)
+        grams = gathered(rows, "grams", order + 1)
+        if not grams.size:
+            return
+        hashes, n, at = summed(hash_of(*grams[:-1]), grams[-1:])
+        words, counts = grams[:-1, at], n[0]
+        write_counts(folder, f"grams{order}", shard, hashes, n)
+        totals = [int((counts == i).sum()) for i in range(1, 5)] + kinds_of(counts).sum(axis=1).tolist()
+        yield pa.RecordBatch.from_pylist([{"table": f"totals{order}", "shard": shard, "totals": totals}], PARTS_SCHEMA)
+        if order == 1:
+            return
+        _, n, at = summed(hash_of(*words[1:]), np.ones((1, len(counts)), np.int64))
+        tails = words[1:, at]
+        yield sharded("grams", np.concatenate([tails, n]), shards_of(tails, n_shards))
+        hashes, sums, at = summed(hash_of(*words[:-1]), kinds_of(counts))
+        contexts = words[:-1, at]
+        common = (contexts & 1).all(axis=0)
+        stays = ~common & (sums[0] > 1)
+        write_counts(folder, f"contexts{order}", shard, hashes[stays], sums[:, stays])
+        yield sharded("common", np.concatenate([contexts, sums])[:, common], shard_of(hash_of(hashes[common]), n_shards))
 
     def merged(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(merge(rows))
-
-    return stored(parts.groupBy("shard").applyInArrow(merged, PARTS), "gram-parts")
+        return pa.concat_tables([PARTS_SCHEMA.empty_table(), *(pa.Table.from_batches([b]).cast(PARTS_SCHEMA) for b in merge(rows))])
 
-
-def totals(parts: DataFrame, table: str) -> list[int]:
-    """The four sums over all parts of a table whose parts have one column."""
-    return [x or 0 for x in parts.where(F.col("table") == table)
-            .agg(*(F.sum(F.col("n")[i]) for i in range(4))).first()]
+    return parts.groupBy("shard").applyInArrow(merged, PARTS)
 
 
 def discounts_of(sizes: list[int]) -> tuple[float, ...]:
@@ -213,47 +259,36 @@ def discounts_of(sizes: list[int]) -> tuple[float, ...]:
     return (0.0, *(min(max(d, 0.1 * i), 0.95 * i) for i, d in enumerate(found, 1)))
 
 
-def write_contexts(parts: DataFrame, folder: str, order: int, discounts: tuple[float, ...]) -> None:
-    """Write the table of contexts of one order: sums of counts, and shares that the discounts free."""
-    def write(rows: pa.Table) -> pa.Table:
-        keys, n = gathered(rows, order - 1)
-        hashes, n, _ = summed(hash_of(*keys), n)
-        write_shard(folder, f"contexts{order}", rows["shard"][0].as_py(), hashes,
-                    n[0].astype(np.float64), np.array(discounts[1:]) @ n[1:] / n[0])
-        return pa.table({"contexts": [len(hashes)]})
-
-    stored(parts.where("table = 'contexts'").groupBy("shard").applyInArrow(write, "contexts bigint"), "context-totals")
-
-
-def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 3) -> NgramModel:
+def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 3, common: int = COMMON) -> NgramModel:
     """Count a model of ``order`` words (2 or more) over the texts of ``docs``.
 
     NULL and empty texts count as texts of one end token.  Without any row,
-    every word is unknown to the model.
+    every word is unknown to the model.  ``common`` changes how the work is
+    dealt, not the model.
     """
     folder = new_work_dir(docs.sparkSession, "ngram-model")
     texts = docs.select(F.col(text_col).alias("text"))
     n_shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
-    model = NgramModel(folder, n_shards, count_words(texts, folder, n_shards))
+    model = NgramModel(folder, n_shards, count_words(texts, folder, n_shards), common)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
         for batch in batches:
             for tokens, lengths in token_groups(batch.column(0)):
                 words = windows(vocabulary.look_up(tokens)[0], lengths, vocabulary.begin, order)
-                hashes, n, at = summed(hash_of(*words), np.ones((1, len(tokens)), np.int64))
-                yield sharded("grams", hashes, words[:, at], n, n_shards)
+                _, n, at = summed(hash_of(*words), np.ones((1, len(tokens)), np.int64))
+                yield sharded("grams", np.concatenate([words[:, at], n]), shards_of(words[:, at], n_shards))
 
     parts = texts.mapInArrow(grams, PARTS)
-    discounts: list[tuple[float, ...]] = []
     for k in range(order, 0, -1):
-        parts = merge_grams(parts.where("table = 'grams'"), folder, k, n_shards)
-        discounts.insert(0, discounts_of(totals(parts, "sizes")))
-        if k > 1:
-            write_contexts(parts, folder, k, discounts[0])
-    total, *kinds = totals(parts, "contexts")
+        parts = merge_grams(parts, folder, k, n_shards)
+    sums = {row[0]: row[1:] for row in stored(parts, "model-totals").groupBy("table")
+            .agg(*(F.sum(F.col("totals")[i]) for i in range(8))).collect()}
+    totals = [sums.get(f"totals{k}", [0] * 8) for k in range(1, order + 1)]
+    discounts = tuple(discounts_of(row[:4]) for row in totals)
+    total, *kinds = totals[0][4:]
     freed = float(np.dot(discounts[0][1:], kinds) / total) if total else 1.0
-    return NgramModel(folder, n_shards, model.train_tokens, tuple(discounts), (float(total or 1), freed))
+    return replace(model, discounts=discounts, unigram=(float(total or 1), freed))
 
 
 class Scorer:
@@ -262,25 +297,47 @@ class Scorer:
     def __init__(self, model: NgramModel):
         self.model, self.vocabulary = model, Vocabulary(model)
         orders = range(1, len(model.discounts) + 1)
-        self.grams = [HashArrays(model.folder, f"grams{k}", model.n_shards, np.float32) for k in orders]
-        self.contexts = [HashArrays(model.folder, f"contexts{k}", model.n_shards, np.float64, np.float64) for k in orders]
+        self.grams = [CountArrays(model.folder, f"grams{k}", 1) for k in orders]
+        self.contexts = [CountArrays(model.folder, f"contexts{k}", 4) for k in orders]
+        self.common = [CountArrays(model.folder, f"common{k}", 4) for k in orders]
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """The count of each n-gram, a column of word numbers."""
+        return self.grams[len(words) - 1].look_up(hash_of(*words), shards_of(words, self.model.n_shards))[0]
+
+    def sums_after(self, context: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The sum of the counts after each context, and how many are 1, 2 and more.
+
+        ``count`` is that of one n-gram with this context.
+        """
+        hashes, common = hash_of(*context), (context & 1).all(axis=0)
+        shards = shard_of(hash_of(hashes), self.model.n_shards)
+        sums = np.empty((4, len(hashes)), np.int64)
+        for tables, own in ((self.common, common), (self.contexts, ~common)):
+            sums[:, own] = tables[len(context)].look_up(hashes[own], shards[own])
+        once = ~common & (sums[0] == 0)
+        unsure = np.flatnonzero(once & (count == 0))
+        once[unsure] = self.counts(context[:, unsure]) > 0
+        sums[:2, once] = 1
+        return sums
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
-        """P(last word | the others) for each column of word numbers."""
-        p = np.full(words.shape[1], 1 / (self.vocabulary.begin + 1))
-        for k, (grams, contexts) in enumerate(zip(self.grams, self.contexts), 1):
-            _, count = grams.look_up(hash_of(*words[-k:]))
+        """P(last word | the others) for each column of word numbers; no text goes on after its end token."""
+        p = np.full(words.shape[1], 1 / (self.vocabulary.n_words + 1))
+        for k, discounts in enumerate(map(np.array, self.model.discounts), 1):
+            count = self.counts(words[-k:])
             if k == 1:
                 total, freed = self.model.unigram
             else:
-                _, total, freed = contexts.look_up(hash_of(*words[-k:-1]))
-            kept = count - np.array(self.model.discounts[k - 1])[np.minimum(count, 3).astype(np.int64)]
+                total, *kinds = self.sums_after(words[-k:-1], count)
+                freed = discounts[1:] @ kinds / np.maximum(total, 1)
+            kept = count - discounts[np.minimum(count, 3)]
             p = np.where(total > 0, kept / np.maximum(total, 1) + freed * p, p)
         return p
 
     def score(self, texts: Iterable[pa.Scalar]) -> Iterator[np.ndarray]:
         """Columns per text: tokens, known tokens, log10 P of the model and of smoothed word frequencies."""
-        all_tokens, n_words = self.model.train_tokens, self.vocabulary.begin
+        all_tokens, n_words = self.model.train_tokens, self.vocabulary.n_words
         for tokens, lengths in token_groups(texts):
             numbers, counts = self.vocabulary.look_up(tokens)
             p = self.probabilities(windows(numbers, lengths, self.vocabulary.begin, len(self.grams)))

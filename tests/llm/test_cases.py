@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import corpus_pipeline
 from flyby.llm import (decontamination, embeddings, html_text, language, licenses, mixing, ngram_model, queries, simhash,
                        tokens, toxicity)
 from flyby.llm.components import connected_components
-from flyby.llm.hash_arrays import hash_of
+from flyby.llm.hash_arrays import CountArrays, hash_of, write_counts
 from tests.llm import plain
 
 LONG = " ".join(f"word{i % 977}" for i in range(150_000))
@@ -101,6 +103,57 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.find_benchmark_passages(docs.limit(0), table).isEmpty()
 
 
+def plain_probabilities(texts: list[str | None], order: int) -> dict[tuple, dict]:
+    """P(word | context) for every context of ``order - 1`` words in ``texts`` and every known word; None: unknown."""
+    lines = [[*["<"] * (order - 1), *plain.SPACED.findall(plain.lower(t)), ">"] for t in texts]
+    grams = Counter(tuple(line[i:i + order]) for line in lines for i in range(len(line) - order + 1))
+    levels = [grams]
+    for _ in range(order - 1):
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+    words = [*(gram[0] for gram in levels[0]), None]
+    p = {(): dict.fromkeys(words, 1 / len(words))}
+    for level in levels:
+        discount = ngram_model.discounts_of([sum(n == i for n in level.values()) for i in range(1, 5)])
+        after = defaultdict(dict)
+        for gram, n in level.items():
+            after[gram[:-1]][gram[-1]] = n
+        p |= {context: {w: (own.get(w, 0) - discount[min(own.get(w, 0), 3)]
+                            + sum(discount[min(n, 3)] for n in own.values()) * p[context[1:]][w]) / sum(own.values())
+                        for w in words} for context, own in after.items()}
+    return p
+
+
+@pytest.mark.parametrize(("order", "common"), [(2, 1), (3, 1), (3, 1 << 20), (4, 3)])
+def test_ngrams_match_a_plain_model(spark, order, common):
+    texts = ["a b c a b d", "a b c", "b c a", None, "x y x y x y a b", "a b c a b d", "A B e", *["c c c"] * 300]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = ngram_model.fit_ngrams(rows, order=order, common=common)
+    p = plain_probabilities(texts, order)
+    for text in ["a b c a b d", "x y a", "c b a unknown", "unknown a b e", "", "c c c c"]:
+        line = [*["<"] * (order - 1), *text.split(), ">"]
+        expected = 0.0
+        for i in range(order - 1, len(line)):
+            context = tuple(w if w in p[()] or w == "<" else None for w in line[i - order + 1:i])
+            while context not in p:
+                context = context[1:]
+            expected += log10(p[context][line[i] if line[i] in p[()] else None])
+        found = ngram_model.score_texts(spark.createDataFrame([(text,)], "text string"), model).first().scored
+        assert found.log10_probability == pytest.approx(expected)
+
+
+def test_counts_in_few_bytes(tmp_path):
+    """Large counts and all hashes come back; absent ones give 0."""
+    hashes = np.unique(hash_of(np.arange(100_000)))
+    counts = np.stack([np.arange(len(hashes)) % 700, np.arange(len(hashes))])
+    for shard in (0, 2):
+        write_counts(str(tmp_path), "t", shard, hashes, counts)
+    write_counts(str(tmp_path), "t", 1, hashes[:0], counts[:, :0])
+    table = CountArrays(str(tmp_path), "t", 2)
+    assert (table.look_up(hashes[::-1], np.arange(len(hashes)) % 2 * 2) == counts[:, ::-1]).all()
+    assert not table.look_up(hashes + np.uint64(1 << 20), np.full(len(hashes), 2)).any()
+    assert not table.look_up(hashes, np.arange(len(hashes)) % 2 * 2 + 1).any()
+
+
 def test_ngrams(spark, docs):
     for order in (2, 3):
         model = ngram_model.fit_ngrams(docs, order=order)
@@ -109,9 +162,11 @@ def test_ngrams(spark, docs):
         assert all(r.scored.n_tokens == r.scored.n_known and r.scored.log10_probability < 0 for r in scored)
         # After any context, the chances of all words and the unknown one add up to 1.
         scorer = ngram_model.Scorer(model)
-        words = np.array([*range(scorer.vocabulary.begin), scorer.vocabulary.unknown])
-        for context in ([scorer.vocabulary.begin] * (order - 1), [0] * (order - 1), [3] * (order - 1)):
-            columns = np.stack([*(np.full(len(words), c) for c in context), words])
+        known = sorted({w for text in TEXTS for w in ngram_model.tokens_of(text)} - {ngram_model.END})
+        numbers = scorer.vocabulary.look_up([*known, ngram_model.END, b"never seen"])[0]
+        assert len(numbers) == scorer.vocabulary.n_words + 1
+        for context in (scorer.vocabulary.begin, *numbers[:4], numbers[-1]):
+            columns = np.stack([*(np.full(len(numbers), context) for _ in range(order - 1)), numbers])
             assert scorer.probabilities(columns).sum() == pytest.approx(1, abs=1e-5)
     empty = ngram_model.fit_ngrams(docs.limit(0))
     assert ngram_model.score_texts(docs, empty).agg(F.max("scored.n_known")).first()[0] == 0
@@ -127,11 +182,10 @@ def test_scores_depend_on_two_words_before(spark, tmp_path):
 
 
 def test_long_parts_are_cut():
-    keys = np.arange(300_000).reshape(1, -1)
-    hashes = np.sort(hash_of(*keys))
-    rows = pa.Table.from_batches([ngram_model.sharded("grams", hashes, keys, keys + 1, 2)])
-    assert max(len(x) for x in rows["keys"]) <= ngram_model.MAX_KEYS
-    assert [x.tolist() for x in ngram_model.gathered(rows, 1)] == [keys.tolist(), (keys + 1).tolist()]
+    matrix = np.stack([np.arange(300_000), np.arange(300_000) * 7 % 1000, np.arange(300_000)])
+    rows = pa.Table.from_batches([ngram_model.sharded("grams", matrix, np.zeros(300_000, np.int64))])
+    assert max(rows["size"].to_pylist()) <= ngram_model.MAX_KEYS
+    assert (ngram_model.gathered(rows, "grams", 3) == matrix).all()
 
 
 def test_languages(spark, docs):
