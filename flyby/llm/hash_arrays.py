@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +51,15 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
 
 
+def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, and where."""
+    # Few bytes a number make the stable sort a fast one.
+    rank = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    cuts = np.flatnonzero(np.diff(shards[rank], prepend=-1, append=-1))
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        yield int(shards[rank[start]]), rank[start:stop]
+
+
 def write_shard(folder: str, table: str, shard: int, *columns: np.ndarray) -> None:
     """Write one shard's hashes and values one after the other; a repeated task replaces the file by an equal one."""
     store, root = fs.FileSystem.from_uri(folder)
@@ -79,7 +89,7 @@ def local_folder(folder: str) -> str:
 
 def mapped(path: str) -> np.ndarray:
     """The bytes of a file; none where it is missing or empty, as for a shard into which no row fell."""
-    return np.memmap(path, np.uint8, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, np.uint8)
+    return np.asarray(np.memmap(path, np.uint8, "r")) if os.path.exists(path) and os.path.getsize(path) else np.empty(0, np.uint8)
 
 
 class HashArrays:
@@ -182,11 +192,7 @@ class CountArrays:
 
     def look_up(self, wanted: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """A row of counts per column; 0 for absent hashes."""
-        out = np.zeros((self.n_columns, len(wanted)), np.int64)
-        rank = np.argsort((shards.astype(np.uint64) << np.uint64(40)) | (wanted >> np.uint64(24)))
-        ordered = shards[rank]
-        cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(rank) else []
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            part = rank[start:stop]
-            out[:, part] = self.shard(int(ordered[start])).look_up(wanted[part])
+        out = np.empty((self.n_columns, len(wanted)), np.int64)
+        for shard, places in by_shard(shards):
+            out[:, places] = self.shard(shard).look_up(wanted[places])
         return out

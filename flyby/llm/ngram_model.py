@@ -22,7 +22,6 @@ each task are merged in the next step.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -34,11 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyby.config import new_work_dir
-from flyby.llm.hash_arrays import CountArrays, HashArrays, hash_of, shard_of, write_counts, write_shard
+from flyby.llm.hash_arrays import CountArrays, HashArrays, by_shard, hash_of, shard_of, write_counts, write_shard
 from flyby.llm.storage import stored
 
 END = b"\n"  # no word can be this
-TOKENS_AT_ONCE = 1_000_000
+END_BETWEEN_SPACES = b" " + END + b" "
+IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+LETTERS_AT_ONCE = 6_000_000
 MAX_REMEMBERED = 500_000
 # Bytes of training text per shard of a table; one task merges a shard.
 SHARD_BYTES = 8 << 20
@@ -54,23 +55,31 @@ PARTS_SCHEMA = pa.schema([("table", pa.string()), ("shard", pa.int32()), ("size"
                           ("totals", pa.list_(pa.int64()))])
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """The words of a text and the end token."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens_of(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The tokens of texts, one after the other, and each text's number of tokens."""
+    parts = [text.encode().lower() + END_BETWEEN_SPACES for text in texts]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    inside = ~IS_SPACE[data]
+    ends = np.cumsum([len(part) for part in parts]) - 2
+    inside[ends] = True
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, stops = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)]).astype(np.int32)
+    tokens = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    return tokens, np.diff(np.searchsorted(starts, ends), prepend=-1)
 
 
-def token_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[bytes], list[int]]]:
-    """Tokens of consecutive texts, about ``TOKENS_AT_ONCE`` together, and each text's number of tokens."""
-    tokens, lengths = [], []
+def token_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[pa.BinaryArray, np.ndarray]]:
+    """Tokens of consecutive texts, about ``LETTERS_AT_ONCE`` together, and each text's number of tokens."""
+    group, size = [], 0
     for text in texts:
-        own = tokens_of(text.as_py())
-        tokens += own
-        lengths.append(len(own))
-        if len(tokens) >= TOKENS_AT_ONCE:
-            yield tokens, lengths
-            tokens, lengths = [], []
-    if lengths:
-        yield tokens, lengths
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= LETTERS_AT_ONCE:
+            yield tokens_of(group)
+            group, size = [], 0
+    if group:
+        yield tokens_of(group)
 
 
 def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +87,7 @@ def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     rank = np.argsort(hashes)
     ordered = hashes[rank]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(hashes) else rank
-    return ordered[starts], np.add.reduceat(n[..., rank], starts, axis=-1) if len(hashes) else n, rank[starts]
+    return ordered[starts], np.add.reduceat(np.take(n, rank, axis=-1), starts, axis=-1) if len(hashes) else n, rank[starts]
 
 
 def packed(matrix: np.ndarray) -> bytes:
@@ -87,27 +96,27 @@ def packed(matrix: np.ndarray) -> bytes:
     The first row should ascend and is kept as differences.  Bytes of equal
     weight stand together, so the many zeros cost next to nothing.
     """
-    matrix = np.ascontiguousarray(np.concatenate([np.diff(matrix[:1], prepend=0), matrix[1:]]))
-    return pa.compress(matrix.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    matrix = np.concatenate([np.diff(matrix[:1], prepend=0), matrix[1:]])
+    return pa.compress(np.stack([(matrix >> 8 * i).astype(np.uint8) for i in range(8)]).tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(body: bytes, size: int, height: int) -> np.ndarray:
     """The matrix of ``height`` rows and ``size`` columns that ``packed`` got."""
     data = pa.decompress(body, size * height * 8, "zstd", asbytes=True)
-    matrix = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(height, size)
+    matrix = np.zeros((height, size), np.int64)
+    for i, part in enumerate(np.frombuffer(data, np.uint8).reshape(8, height, size)):
+        matrix |= part.astype(np.int64) << 8 * i
     matrix[0] = np.cumsum(matrix[0])
     return matrix
 
 
 def sharded(table: str, matrix: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """Rows for each shard with the columns of ``matrix`` that belong there, ordered by their first two values."""
-    rank = np.argsort(shards)
-    bounds = np.flatnonzero(np.diff(shards[rank], prepend=-1, append=-1))
     pieces = []
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        own = matrix[:, rank[start:stop]]
-        order = np.argsort((own[0] << 32) + own[1]) if len(own) > 2 else np.argsort(own[0])
-        pieces += [(int(shards[rank[start]]), own[:, order[at:at + MAX_KEYS]]) for at in range(0, stop - start, MAX_KEYS)]
+    for shard, places in by_shard(shards):
+        own = np.take(matrix, places, axis=1)
+        rank = np.argsort((own[0] << 32) + own[1]) if len(own) > 2 else np.argsort(own[0])
+        pieces += [(shard, np.take(own, rank[at:at + MAX_KEYS], axis=1)) for at in range(0, len(rank), MAX_KEYS)]
     return pa.RecordBatch.from_pylist(
         [{"table": table, "shard": shard, "size": own.shape[1], "body": packed(own)} for shard, own in pieces], PARTS_SCHEMA)
 
@@ -151,20 +160,23 @@ class Vocabulary:
         self.slots: dict[bytes, int] = {}
         self.known = np.empty((0, 2), np.int64)
 
-    def look_up(self, words: list[bytes]) -> np.ndarray:
+    def look_up(self, words: pa.BinaryArray) -> np.ndarray:
         """The number and the training count of each word, as two rows."""
-        new = list(set(words).difference(self.slots))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.slots]
         if len(self.slots) + len(new) > MAX_REMEMBERED:
-            self.slots, self.known, new = {}, self.known[:0], list(set(words))
+            self.slots, self.known, new = {}, self.known[:0], distinct
         if new:
             place, count = self.table.look_up(np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)))
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             number = np.where(place < 0, self.unknown, 2 * place + (count > self.common))
             self.known = np.concatenate([self.known, np.stack([number, count], 1)])
-        return self.known[np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))].T
+        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+        return np.take(self.known[slots].T, coded.indices.to_numpy(), axis=1)
 
 
-def windows(numbers: np.ndarray, lengths: list[int], begin: int, order: int) -> np.ndarray:
+def windows(numbers: np.ndarray, lengths: np.ndarray, begin: int, order: int) -> np.ndarray:
     """For each token the ``order`` word numbers that end with it, as columns; texts are padded with ``begin``."""
     pad = order - 1
     at = np.arange(len(numbers)) + pad * np.repeat(np.arange(1, len(lengths) + 1), lengths)
@@ -178,9 +190,9 @@ def count_words(texts: DataFrame, folder: str, n_shards: int) -> int:
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, _ in token_groups(batch.column(0)):
-                counts = Counter(tokens)
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
-                yield sharded("words", np.stack([hashes.view(np.int64), [*counts.values()]]), shard_of(hashes, n_shards))
+                words, counts = tokens.value_counts().flatten()
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+                yield sharded("words", np.stack([hashes.view(np.int64), counts.to_numpy()]), shard_of(hashes, n_shards))
 
     def write(rows: pa.Table) -> pa.Table:
         keys, n = gathered(rows, "words", 2)
@@ -226,17 +238,17 @@ def merge_grams(parts: DataFrame, folder: str, order: int, n_shards: int) -> Dat
         if not grams.size:
             return
         hashes, n, at = summed(hash_of(*grams[:-1]), grams[-1:])
-        words, counts = grams[:-1, at], n[0]
+        words, counts = np.take(grams[:-1], at, axis=1), n[0]
         write_counts(folder, f"grams{order}", shard, hashes, n)
         totals = [int((counts == i).sum()) for i in range(1, 5)] + kinds_of(counts).sum(axis=1).tolist()
         yield pa.RecordBatch.from_pylist([{"table": f"totals{order}", "shard": shard, "totals": totals}], PARTS_SCHEMA)
         if order == 1:
             return
         _, n, at = summed(hash_of(*words[1:]), np.ones((1, len(counts)), np.int64))
-        tails = words[1:, at]
+        tails = np.take(words[1:], at, axis=1)
         yield sharded("grams", np.concatenate([tails, n]), shards_of(tails, n_shards))
         hashes, sums, at = summed(hash_of(*words[:-1]), kinds_of(counts))
-        contexts = words[:-1, at]
+        contexts = np.take(words[:-1], at, axis=1)
         common = (contexts & 1).all(axis=0)
         stays = ~common & (sums[0] > 1)
         write_counts(folder, f"contexts{order}", shard, hashes[stays], sums[:, stays])
@@ -277,7 +289,8 @@ def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 3, common:
             for tokens, lengths in token_groups(batch.column(0)):
                 words = windows(vocabulary.look_up(tokens)[0], lengths, vocabulary.begin, order)
                 _, n, at = summed(hash_of(*words), np.ones((1, len(tokens)), np.int64))
-                yield sharded("grams", np.concatenate([words[:, at], n]), shards_of(words[:, at], n_shards))
+                words = np.take(words, at, axis=1)
+                yield sharded("grams", np.concatenate([words, n]), shards_of(words, n_shards))
 
     parts = texts.mapInArrow(grams, PARTS)
     for k in range(order, 0, -1):
@@ -291,6 +304,12 @@ def fit_ngrams(docs: DataFrame, text_col: str = "text", order: int = 3, common:
     return replace(model, discounts=discounts, unigram=(float(total or 1), freed))
 
 
+def distinct_columns(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers of a single row, and where each stands among them."""
+    coded = pa.array(words[0]).dictionary_encode()
+    return coded.dictionary.to_numpy()[None], coded.indices.to_numpy()
+
+
 class Scorer:
     """A model's tables, mapped into a worker's memory."""
 
@@ -303,24 +322,34 @@ class Scorer:
 
     def counts(self, words: np.ndarray) -> np.ndarray:
         """The count of each n-gram, a column of word numbers."""
-        return self.grams[len(words) - 1].look_up(hash_of(*words), shards_of(words, self.model.n_shards))[0]
+        if len(words) == 1:
+            words, at = distinct_columns(words)
+        found = self.grams[len(words) - 1].look_up(hash_of(*words), shards_of(words, self.model.n_shards))[0]
+        return found if len(words) > 1 else found[at]
 
     def sums_after(self, context: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The sum of the counts after each context, and how many are 1, 2 and more.
 
         ``count`` is that of one n-gram with this context.
         """
-        hashes, common = hash_of(*context), (context & 1).all(axis=0)
-        shards = shard_of(hash_of(hashes), self.model.n_shards)
-        sums = np.empty((4, len(hashes)), np.int64)
-        for tables, own in ((self.common, common), (self.contexts, ~common)):
-            sums[:, own] = tables[len(context)].look_up(hashes[own], shards[own])
-        once = ~common & (sums[0] == 0)
+        sums = self.stored_sums(context)
+        once = (sums[0] == 0) & ~(context & 1).all(axis=0)
         unsure = np.flatnonzero(once & (count == 0))
         once[unsure] = self.counts(context[:, unsure]) > 0
         sums[:2, once] = 1
         return sums
 
+    def stored_sums(self, context: np.ndarray) -> np.ndarray:
+        """The same as far as the tables of contexts tell; 0 for other contexts."""
+        if len(context) == 1:
+            context, at = distinct_columns(context)
+        hashes, common = hash_of(*context), (context & 1).all(axis=0)
+        shards = shard_of(hash_of(hashes), self.model.n_shards)
+        sums = np.empty((4, len(hashes)), np.int64)
+        for tables, own in ((self.common, np.flatnonzero(common)), (self.contexts, np.flatnonzero(~common))):
+            sums[:, own] = tables[len(context)].look_up(hashes[own], shards[own])
+        return sums if len(context) > 1 else np.take(sums, at, axis=1)
+
     def probabilities(self, words: np.ndarray) -> np.ndarray:
         """P(last word | the others) for each column of word numbers; no text goes on after its end token."""
         p = np.full(words.shape[1], 1 / (self.vocabulary.n_words + 1))
@@ -343,7 +372,7 @@ class Scorer:
             p = self.probabilities(windows(numbers, lengths, self.vocabulary.begin, len(self.grams)))
             frequency = np.log10((counts + 1) / (all_tokens + n_words + 1))
             starts = np.cumsum([0, *lengths[:-1]])
-            yield np.stack([np.array(lengths), *(np.add.reduceat(x, starts) for x in (
+            yield np.stack([lengths, *(np.add.reduceat(x, starts) for x in (
                 (counts > 0).astype(np.int64), np.log10(p), frequency))])
 
 

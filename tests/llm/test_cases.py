@@ -141,6 +141,14 @@ def test_ngrams_match_a_plain_model(spark, order, common):
         assert found.log10_probability == pytest.approx(expected)
 
 
+def test_model_tokens():
+    texts = ["", " a\tB\n", "\x1c\x85\u00a0 \u00c9A", "\n\n", "x" * 7_000_000, None, "a"]
+    expected = [[*(w.encode() for w in plain.SPACED.findall(plain.lower(t))), ngram_model.END] for t in texts]
+    groups = [*ngram_model.token_groups(pa.array(texts))]
+    assert [n for _, lengths in groups for n in lengths] == [*map(len, expected)]
+    assert [w for tokens, _ in groups for w in tokens.to_pylist()] == sum(expected, [])
+
+
 def test_counts_in_few_bytes(tmp_path):
     """Large counts and all hashes come back; absent ones give 0."""
     hashes = np.unique(hash_of(np.arange(100_000)))
@@ -162,8 +170,8 @@ def test_ngrams(spark, docs):
         assert all(r.scored.n_tokens == r.scored.n_known and r.scored.log10_probability < 0 for r in scored)
         # After any context, the chances of all words and the unknown one add up to 1.
         scorer = ngram_model.Scorer(model)
-        known = sorted({w for text in TEXTS for w in ngram_model.tokens_of(text)} - {ngram_model.END})
-        numbers = scorer.vocabulary.look_up([*known, ngram_model.END, b"never seen"])[0]
+        known = sorted({w.encode() for text in TEXTS for w in plain.SPACED.findall(plain.lower(text))})
+        numbers = scorer.vocabulary.look_up(pa.array([*known, ngram_model.END, b"never seen"], pa.binary()))[0]
         assert len(numbers) == scorer.vocabulary.n_words + 1
         for context in (scorer.vocabulary.begin, *numbers[:4], numbers[-1]):
             columns = np.stack([*(np.full(len(numbers), context) for _ in range(order - 1)), numbers])
