@@ -225,11 +225,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows without a language are ignored, as are texts without letters.
     Without any labelled text the model knows no language.
     """
-    place = F.xxhash64(id_col)
     ids = (docs.where(F.col(lang_col).isNotNull())
-           .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), place.alias("place")))
+           .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place")))
+    # Only ids with a low hash can be chosen.  The bound lets through half as many again as needed,
+    # far beyond the error of the estimate, so that ranking never gathers a whole language.
+    sizes = ids.groupBy("lang").agg(F.greatest(F.approx_count_distinct("id"), F.lit(1)).alias("n"))
+    low = F.col("place") / F.lit(2.0 ** 64) + 0.5 < 1.5 * (docs_per_language + 100) / F.col("n")
+    candidates = ids.join(sizes, "lang").where(low).select("id", "lang", "place").distinct()
     per_language = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
-    chosen = stored(ids.withColumn("rank", per_language).where(F.col("rank") <= docs_per_language)
+    chosen = stored(candidates.withColumn("rank", per_language).where(F.col("rank") <= docs_per_language)
                     .select("id", "lang", "rank"), "language-sample")
     texts = stored(docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("text"), F.col(lang_col).alias("l"))
                    .join(chosen, (F.col("i") == F.col("id")) & (F.col("l") == F.col("lang")))
