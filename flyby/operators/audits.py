@@ -103,25 +103,32 @@ def late_landings(payloads: DataFrame) -> DataFrame:
     """Landed snapshots that landed after a snapshot of a later run date.
 
     For each landed row, the greatest run date among rows that landed strictly
-    earlier is a running maximum in landing order.  It is computed per landing
-    day (a window over one day's landings) plus a running maximum over the
-    per-day maxima (one row per day), so no task sees all landings.
+    earlier is a running maximum in landing order.  Landing times are reduced to
+    one row each first, then to one per minute and per day, so even a bulk load
+    of a whole day is spread over many tasks.
     """
     landed = (feed.distinct_payloads(
         payloads.where(F.col("landed_at").isNotNull())
         .select("payload_id", "run_date", "fetched_at", "landed_at"))
-        .withColumn("t", F.unix_micros("landed_at"))
-        .withColumn("day", F.to_date("landed_at")))
-    in_day = Window.partitionBy("day").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    landed = landed.withColumn("earlier_same_day", F.max("run_date").over(in_day))
-    per_day = landed.groupBy("day").agg(F.max("run_date").alias("day_max"))
-    before = per_day.withColumn(
-        "earlier_days",
-        F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
-    newest = F.greatest("earlier_same_day", "earlier_days")
-    micros_per_day = 86_400_000_000
-    return (landed.join(before.select("day", "earlier_days"), "day")
-            .withColumn("newer_run_date", newest)
+        .withColumn("t", F.unix_micros("landed_at")))
+    micros_per_minute, micros_per_day = 60_000_000, 86_400_000_000
+
+    def before(times: DataFrame, unit: str, within: list[str], name: str) -> DataFrame:
+        """``times`` with the greatest run date of earlier units ``within`` the same larger one."""
+        earlier = (Window.partitionBy(*within) if within else Window).orderBy(unit)
+        return times.withColumn(name, F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+
+    times = (landed.groupBy("t").agg(F.max("run_date").alias("newest"))
+             .withColumn("minute", F.floor(F.col("t") / micros_per_minute))
+             .withColumn("day", F.floor(F.col("t") / micros_per_day)))
+    minutes = times.groupBy("day", "minute").agg(F.max("newest").alias("newest"))
+    days = minutes.groupBy("day").agg(F.max("newest").alias("newest"))
+    earlier = (before(times, "t", ["minute"], "in_minute").drop("newest")
+               .join(before(minutes, "minute", ["day"], "in_day").select("minute", "in_day"), "minute")
+               .join(before(days, "day", [], "on_days").select("day", "on_days"), "day"))
+    newest = F.greatest("in_minute", "in_day", "on_days")
+    return (landed.join(earlier.select("t", newest.alias("newest")), "t")
+            .withColumnRenamed("newest", "newer_run_date")
             .where(F.col("newer_run_date") > F.col("run_date"))
             .select("payload_id", "run_date", "landed_at", "newer_run_date",
                     F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at"))
