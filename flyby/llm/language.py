@@ -229,7 +229,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
            .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place")))
     # Only ids with a low hash can be chosen.  The bound lets through half as many again as needed,
     # far beyond the error of the estimate, so that ranking never gathers a whole language.
-    sizes = ids.groupBy("lang").agg(F.greatest(F.approx_count_distinct("id"), F.lit(1)).alias("n"))
+    # The sizes are stored for Spark to see how few they are: it then joins without dealing ids by language.
+    sizes = stored(ids.groupBy("lang").agg(F.greatest(F.approx_count_distinct("id"), F.lit(1)).alias("n")), "language-sizes")
     low = F.col("place") / F.lit(2.0 ** 64) + 0.5 < 1.5 * (docs_per_language + 100) / F.col("n")
     candidates = ids.join(sizes, "lang").where(low).select("id", "lang", "place").distinct()
     per_language = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
