@@ -99,7 +99,7 @@ class TreeBuilder:
                 self.end_tag(tag)
                 continue
             closed = attributes.endswith("/") and self.closes_itself(tag, attributes)
-            self.start_tag(tag, attributes_of(attributes) if USED_ATTRIBUTES.search(attributes) else {}, closed)
+            self.start_tag(tag, attributes_of(attributes) if tag == "foreignobject" or USED_ATTRIBUTES.search(attributes) else {}, closed)
             if tag in RAW_TEXT and not closed:
                 end = RAW_TEXT[tag].search(html, at).start()
                 self.text(html[at:end])
@@ -214,12 +214,20 @@ def shown(element: Element, visible: bool) -> bool | None:
     return rule[1] == "visible" if rule else visible
 
 
+def has_room(element: Element) -> bool:
+    """Whether an element of a drawing is drawn at all: a foreignObject needs a width and a height."""
+    own = element.attributes
+    return element.tag != "foreignobject" or all(
+        own.get(side, "0") != "0" or re.search(rf"(?<![\w-]){side}\s*:", own.get("style", "")) for side in ("width", "height"))
+
+
 def texts_of_drawing(drawing: Element) -> Iterator[Element]:
     """The outermost elements of a drawing that hold text."""
     for child in drawing.children:
         if isinstance(child, Element) and shown(child, True) and child.tag not in NOT_DRAWN:
             if child.tag in DRAWN_TEXT:
-                yield child
+                if has_room(child):
+                    yield child
             else:
                 yield from texts_of_drawing(child)
 

@@ -328,6 +328,7 @@ def test_open_heads_end(html, text):
     ('<p><svg class="i"/> Text</p>', "Text"), ("<body><svg/>a<p>b", "a\n\nb"), ("<svg width=1 />a", "a"),
     ('<svg><style/><path d="a=b"/></svg>a', "a"), ("<svg class=i/>no</svg>a", "a"), ("<math/>a<div/>b", "a\nb"),
     ("<svg><foreignObject><div/>no</div></foreignObject></svg>a", "a"),
+    ("<svg><foreignObject width=90 height=20><div/>yes</div></foreignObject></svg>a", "yes\na"),
 ])
 def test_text_after_closed_drawings(html, text):
     assert html_text.visible_text(html) == text
