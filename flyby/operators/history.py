@@ -26,6 +26,7 @@ CURRENT_COLUMNS = (
     "is_hazardous", "velocity_kms", "miss_distance_km", "orbiting_body", "payload_id",
     "fetched_at",
 )
+DOCUMENT_COLUMNS = ("payload_id", "fetched_at", "landed_at", "run_date", "start_date", "end_date")
 ATTRIBUTES = ("asteroid_name", "absolute_magnitude", "avg_diameter_km", "is_hazardous")
 
 
@@ -40,15 +41,14 @@ def document_order() -> Column:
     return F.struct(F.col("feed_date").alias("d"), F.col("pos").alias("i"))
 
 
-def silver_listings(docs: DataFrame, outer: bool = False) -> DataFrame:
+def silver_listings(docs: DataFrame, outer: bool = False, keep: tuple[str, ...] = DOCUMENT_COLUMNS) -> DataFrame:
     """Silver rows of good documents, with document metadata and list place.
 
-    Columns: payload_id, fetched_at, landed_at, run_date, start_date, end_date,
-    feed_date, pos, the silver columns, and orbiting_body of the first approach.
+    Columns: those of ``keep``, feed_date, pos, the silver columns, and
+    orbiting_body of the first approach.
     With ``outer``, documents and date keys listing nothing keep a placeholder
     row (``pos`` NULL, silver columns NULL).
     """
-    keep = ("payload_id", "fetched_at", "landed_at", "run_date", "start_date", "end_date")
     rows = feed.listings(docs, keep=keep, outer=outer)
     bronze = rows.select(*keep, "feed_date", "pos", *layers.bronze_columns("rec"),
                          layers.first_approach("rec").getField("orbiting_body").alias("orbiting_body"))

@@ -8,6 +8,9 @@ which a batch has at hand anyway; nothing else of the history is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,10 @@ from flyby.operators import feed, history
 from flyby.sinks.monthly import MonthlyStore, month_of
 from flyby.streaming.common import run_available, write_batch
 
-FILES_PER_BATCH = 1_000
+# Each batch rewrites the months it touches, so a backlog is merged in few large ones.
+FILES_PER_BATCH = 10_000
+FILE_COLUMNS = ("source_file", "payload_id", "fetched_at", "http_status")
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # What the figures are made from.
 DATED = "close_approach_date string, is_hazardous boolean, velocity_kms double, avg_diameter_km double"
 
@@ -30,10 +36,22 @@ def daily_figures(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_approaches"), mean("velocity_kms").alias("avg_velocity"), mean("avg_diameter_km").alias("avg_diameter"))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let each task list many folders; by default Spark starts one per folder, which takes longer than reading the files."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def landed_files(spark: SparkSession, landing_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Whole files as a stream, with the payload id and fetch time that ``land_each`` put into their paths."""
-    files = (spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", files_per_batch).text(landing_root))
+    with few_listing_tasks(spark):
+        files = (spark.readStream.option("recursiveFileLookup", "true")
+                 .option("maxFilesPerTrigger", files_per_batch).text(landing_root, wholetext=True))
     path = F.col("_metadata.file_path")
     return files.select(
         F.col("value").alias("body"), path.alias("source_file"), F.lit(200).alias("http_status"),
@@ -62,14 +80,14 @@ def live_history(files: DataFrame, store: MonthlyStore, checkpoint: str):
     """Merge every file of a ``landed_files`` stream; files without a good document go to ``unusable`` with the reason."""
     def process(batch: DataFrame, number: int) -> None:
         apply_required_conf(batch.sparkSession)
-        parsed = stored(batch.select("source_file", "payload_id", "fetched_at", "http_status", "body",
-                                     F.explode(F.array(feed.parse_body("body"))).alias("parsed"))
-                        .withColumn("neo", F.col("parsed.near_earth_objects"))
-                        .withColumn("reason", feed.quarantine_reason()).drop("body", "parsed"), "parsed-files")
-        write_batch(parsed.where("reason IS NOT NULL").select("source_file", "reason"), f"{store.root}/unusable", number)
-        unknown = (F.lit(None).cast(kind).alias(name) for name, kind in
-                   (("landed_at", "timestamp"), ("run_date", "date"), ("start_date", "string"), ("end_date", "string")))
-        docs = parsed.where("reason IS NULL").select("payload_id", "fetched_at", "neo", *unknown)
-        merge_listings(history.silver_listings(docs), store, number)
-
-    return run_available(files.writeStream.foreachBatch(process), checkpoint)
+        neo = F.col("parsed.near_earth_objects")
+        # Of a good document only its listings are stored, of any other one its body.
+        docs = (batch.select(*FILE_COLUMNS, "body", F.explode(F.array(feed.parse_body("body"))).alias("parsed"))
+                .select(*FILE_COLUMNS, F.when(neo.isNull(), F.col("body")).alias("body"), neo.alias("neo")))
+        listed = stored(history.silver_listings(docs, outer=True, keep=(*FILE_COLUMNS, "body")), "listings")
+        unusable = listed.where("body IS NOT NULL").withColumn("neo", F.lit(None)).withColumn("reason", feed.quarantine_reason())
+        write_batch(unusable.select("source_file", "reason"), f"{store.root}/unusable", number)
+        merge_listings(listed, store, number)
+
+    with few_listing_tasks(files.sparkSession):
+        return run_available(files.writeStream.foreachBatch(process), checkpoint)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 from flyby.config import new_work_dir
@@ -53,3 +54,16 @@ def test_arrival_in_pieces(spark):
             (r["id"], r["close_approach_date"], r["payload_id"]) for r in current}
         unusable = spark.read.parquet(f"{store.root}/unusable").collect()
         assert [r.reason for r in unusable] == ["not_json"] and "payload_id=4/" in unusable[0].source_file
+
+
+def test_documents_over_many_lines(spark):
+    """A pretty-printed file is one document; a cut one (on purpose) is recorded once, not once per line."""
+    text = json.dumps(g.golden(), indent=2)
+    rows = [g.payload(1, text, fetched="2026-04-22 02:00:00"), g.payload(2, text[:-9], fetched="2026-04-23 02:00:00")]
+    root, store = new_work_dir(spark, "landing"), MonthlyStore(new_work_dir(spark, "live"))
+    landing.land_each(g.payload_frame(spark, rows), root)
+    live_history.live_history(live_history.landed_files(spark, root), store, new_work_dir(spark, "checkpoint"))
+    current = model.current_approaches([{"payload_id": 1, "fetched_at": rows[0][7], "neo": model.feed_map(text)}])
+    assert current
+    assert_same_rows(rows_of(store.read(spark, "figures")), _figures(current))
+    assert [r.reason for r in spark.read.parquet(f"{store.root}/unusable").collect()] == ["not_json"]
