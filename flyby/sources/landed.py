read_landed_feed: parse each landed file once

Symptom: Every landed file was listed twice, parsed three times and scanned once more for its name.
Evidence: Besides writing the files, the three parses took most of the time: 11 to 12 s of tasks each over 1256 documents. The report of unreadable documents, the counts and the list of documents each started from the files.
Fix: read_feed can reduce documents to what the caller uses before it stores them, here to one row with the number of records. Both results come from these rows. Files of no bytes are looked for only if some file gave no row.
Effect: at 1 GB of input CPU 1497 -> 1245 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 6.65 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5959 -> 3561 s, shuffle 0.15 -> 0.14 GB, spill 1.35 -> 1.35 GB, read 83.09 -> 39.74 GB, longest task 111 -> 99 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1497 -> 947 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 6.65 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,6 +12,8 @@ files of no bytes, in which Spark's text reader finds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ def empty_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.join(met, "source_file", "left_anti")
 
 
-def read_feed(spark: SparkSession, path: str, layout: str, one_pass: bool = False) -> tuple[DataFrame, DataFrame]:
+def read_feed(spark: SparkSession, path: str, layout: str, one_pass: bool = False,
+              needed: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse landed files into ``(documents, unreadable)``.
 
     ``documents`` has the partition columns, ``source_file``, ``element_count``
@@ -58,7 +61,10 @@ def read_feed(spark: SparkSession, path: str, layout: str, one_pass: bool = Fals
     columns, ``source_file`` and ``reason`` of every document that is not one;
     for files of no bytes, which have no partition columns, these are NULL.
     With ``one_pass``, what was parsed is stored in the shared folder, so that
-    using both doesn't parse the files twice.
+    using both doesn't parse the files twice.  Whole documents cost about as much
+    to store as to parse, so ``needed`` may first reduce them to what the caller uses.
+    It gets good and other documents and returns one row for each, with all columns
+    besides ``element_count`` and ``neo`` kept.
     """
     raw = read_documents(spark, path, layout)
     keep = [c for c in raw.columns if c != "body"]
@@ -67,8 +73,12 @@ def read_feed(spark: SparkSession, path: str, layout: str, one_pass: bool = Fals
                       F.col("_parsed.element_count").alias("element_count"),
                       F.col("_parsed.near_earth_objects").alias("neo")))
     parsed = parsed.withColumn("reason", feed.quarantine_reason()).drop("body", "http_status")
-    parsed = stored(parsed, "parsed-files") if one_pass else parsed
-    docs = parsed.where(F.col("neo").isNotNull()).drop("reason")
-    bad = parsed.where(F.col("neo").isNull()).select(*keep, "reason")
+    good = F.col("neo").isNotNull()
+    if one_pass:
+        parsed = stored(needed(parsed) if needed else parsed, "parsed-files")
+        good = F.col("reason").isNull()  # the same, without reading the documents
+    docs, bad = parsed.where(good).drop("reason"), parsed.where(~good).select(*keep, "reason")
+    if one_pass and parsed.select("source_file").distinct().count() == len(raw.inputFiles()):
+        return docs, bad  # every file gave a row, so none is empty
     empty = empty_files(spark, path).withColumn("reason", F.lit("empty_file"))
     return docs, bad.unionByName(empty, allowMissingColumns=True)
