@@ -166,19 +166,18 @@ class CountShard:
             return out
         bucket = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
         rest = (wanted >> np.uint64(32 - self.bits)).astype(np.uint32)
-        low, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
-        # Halve all buckets at once until each has one place left.
-        high = end
-        for _ in range(int((end - low).max()).bit_length()):
-            middle = (low + high) >> 1
-            less = (self.rests[np.minimum(middle, self.n - 1)] < rest) & (low < high)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        known = np.flatnonzero(low < end)
-        known = known[self.rests[low[known]] == rest[known]]
+        first, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        # Search all buckets at once: pass over ever shorter stretches of smaller hashes.
+        at = first
+        for i in reversed(range(int((end - first).max()).bit_length())):
+            last = at + ((1 << i) - 1)
+            at = at + (((last < end) & (self.rests.take(last, mode="clip") < rest)).astype(np.int64) << i)
+        known = np.flatnonzero((at < end) & (self.rests.take(at, mode="clip") == rest))
+        at = at[known]
         for i, column in enumerate(self.counts):
-            count = column[low[known]].astype(np.int64)
+            count = column[at].astype(np.int64)
             large = np.flatnonzero(count == LARGE)
-            count[large] = self.values[np.searchsorted(self.large, low[known[large]] + i * self.n)]
+            count[large] = self.values[np.searchsorted(self.large, at[large] + i * self.n)]
             out[i, known] = count
         return out
 

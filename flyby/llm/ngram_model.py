@@ -40,7 +40,6 @@ END = b"\n"  # no word can be this
 END_BETWEEN_SPACES = b" " + END + b" "
 IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 LETTERS_AT_ONCE = 6_000_000
-MAX_REMEMBERED = 500_000
 # Bytes of training text per shard of a table; one task merges a shard.
 SHARD_BYTES = 8 << 20
 # Columns in one row of parts.
@@ -157,23 +156,14 @@ class Vocabulary:
         self.table = HashArrays(model.folder, "words", model.n_shards, np.int64)
         self.common, self.n_words = model.common, len(self.table)
         self.begin, self.unknown = 2 * self.n_words + 1, 2 * self.n_words + 2
-        self.slots: dict[bytes, int] = {}
-        self.known = np.empty((0, 2), np.int64)
 
     def look_up(self, words: pa.BinaryArray) -> np.ndarray:
         """The number and the training count of each word, as two rows."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.slots]
-        if len(self.slots) + len(new) > MAX_REMEMBERED:
-            self.slots, self.known, new = {}, self.known[:0], distinct
-        if new:
-            place, count = self.table.look_up(np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)))
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            number = np.where(place < 0, self.unknown, 2 * place + (count > self.common))
-            self.known = np.concatenate([self.known, np.stack([number, count], 1)])
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        return np.take(self.known[slots].T, coded.indices.to_numpy(), axis=1)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        place, count = self.table.look_up(np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)))
+        number = np.where(place < 0, self.unknown, 2 * place + (count > self.common))
+        return np.take(np.stack([number, count]), coded.indices.to_numpy(), axis=1)
 
 
 def windows(numbers: np.ndarray, lengths: np.ndarray, begin: int, order: int) -> np.ndarray:

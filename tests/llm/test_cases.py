@@ -162,6 +162,26 @@ def test_counts_in_few_bytes(tmp_path):
     assert not table.look_up(hashes, np.arange(len(hashes)) % 2 * 2 + 1).any()
 
 
+def test_counts_of_crowded_hashes(tmp_path):
+    """All places of a crowded bucket are found, and neither the gaps in it nor hashes beside it."""
+    hashes = np.append(np.arange(1, 2001, 2, dtype=np.uint64) << np.uint64(33), np.uint64(2 ** 64 - 1))
+    write_counts(str(tmp_path), "t", 0, hashes, np.arange(1, 1002)[None])
+    table = CountArrays(str(tmp_path), "t", 1)
+    assert table.look_up(hashes, np.zeros(1001, int))[0].tolist() == [*range(1, 1002)]
+    assert not table.look_up(hashes - np.uint64(1 << 33), np.zeros(1001, int)).any()
+
+
+def test_words_keep_their_numbers(spark):
+    """Looking words up again, among others or repeated, leaves nothing behind in the worker."""
+    vocabulary = ngram_model.Vocabulary(ngram_model.fit_ngrams(spark.createDataFrame([("a b a",), (None,)], "text string")))
+    held = {name: repr(value) for name, value in vars(vocabulary).items()}
+    numbers, counts = vocabulary.look_up(pa.array([b"a", b"b", b"new", ngram_model.END, b"a"], pa.binary()))
+    assert counts.tolist() == [2, 1, 0, 2, 2] and numbers[2] == vocabulary.unknown
+    again = vocabulary.look_up(pa.array([b"other", b"b", b"a"], pa.binary()))[0]
+    assert again.tolist() == [vocabulary.unknown, numbers[1], numbers[0]]
+    assert held == {name: repr(value) for name, value in vars(vocabulary).items()}
+
+
 def test_ngrams(spark, docs):
     for order in (2, 3):
         model = ngram_model.fit_ngrams(docs, order=order)
