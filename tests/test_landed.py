@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -49,16 +48,16 @@ def test_layout_must_be_named(spark):
         landed.read_feed(spark, "/nowhere", "guess")
 
 
-def test_one_pass_tells_the_same_without_reading_the_files_again(spark):
+def test_one_pass_tells_the_same_without_reading_the_files_again(spark, tmp_path):
     """Two lines of one file and a file of no bytes are damaged on purpose."""
     def told(one_pass):
         docs, bad = landed.read_feed(spark, root, "lines", one_pass=one_pass)
         return docs, bad, _count(docs), sorted((str(r.doc), r.reason) for r in bad.select("doc", "reason").collect())
 
-    root, line = new_work_dir(spark, "lines"), json.dumps(g.golden())
+    root, line = str(tmp_path / "lines"), json.dumps(g.golden())
     _write(spark, root, [line, "{\n{\n" + line, '{"near_earth_objects": {}}'])
     docs, bad, *found = told(True)
     assert found == [8, [("1", "not_json"), ("1", "not_json")]] == [*told(False)[2:]]
     assert not [name for frame in (docs, bad) for name in frame.inputFiles() if root in name]
-    Path(root, "doc=0", "empty.txt").touch()
+    (tmp_path / "lines" / "doc=0" / "empty.txt").touch()
     assert [*told(True)[2:]] == [8, [("1", "not_json"), ("1", "not_json"), ("None", "empty_file")]] == [*told(False)[2:]]
